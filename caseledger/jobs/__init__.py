@@ -1,5 +1,6 @@
 """Jobs that change a database or write files.
 
-Each job takes a ``Database`` and DataFrames. Beside it stands a trial run of ``(spark, folder)``,
-which applies the job to a working copy of the folder's tables and returns what readers then find.
+A job that changes tables takes an open ``Transaction``, so the caller decides what is published
+together. Beside it stands a trial run of ``(spark, folder)``, which applies the job to a working
+copy of the folder's tables and returns what readers then find; the folder itself is only read.
 """

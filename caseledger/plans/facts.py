@@ -92,11 +92,8 @@ def inhabited_districts(tables: Tables) -> DataFrame:
 
 
 def in_stored_districts(district_sums: DataFrame, tables: Tables) -> DataFrame:
-    """The sums of districts that ``kreis`` holds.
-
-    Spark would move a semi join below the aggregate, onto the skewed rows; an inner join stays.
-    """
-    return district_sums.join(tables["kreis"].select("krs"), "krs")
+    """The sums of districts that ``kreis`` holds."""
+    return district_sums.join(tables["kreis"], "krs", "left_semi")
 
 
 def population_cells(tables: Tables) -> DataFrame:

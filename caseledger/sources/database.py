@@ -9,12 +9,13 @@ import dataclasses
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.schema import DELIVERIES, TABLES, Table
+from caseledger.session import run_together
 from caseledger.sources.files import Folder
 from caseledger.sources.scratch import scratch_folder
 from caseledger.sources.versions import VersionLog, unique_name
@@ -30,9 +31,9 @@ class TableFiles:
     """Where a table's rows lie, oldest folder first."""
 
     ddl: str
-    folders: Sequence[str] = ()
+    folders: list[str] = dataclasses.field(default_factory=list)
     partitioned: bool = False
-    upsert_key: Sequence[str] = ()
+    upsert_key: list[str] = dataclasses.field(default_factory=list)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.partitioned and self.folders:
@@ -109,6 +110,10 @@ class Transaction(Snapshot):
         self.files[name] = self._write(name, rows)
         return self[name]
 
+    def replace_all(self, tables: Tables) -> None:
+        """Replace several tables, writing them side by side."""
+        run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing table, matching columns by position; return them as written."""
         stored = self[name]
@@ -140,8 +145,7 @@ class Transaction(Snapshot):
             kept = [folder for folder in stored if posixpath.basename(folder) not in replaced]
         base = self._new_folder(name)
         rows.write.partitionBy(column).parquet(base)
-        names = Folder(self.spark, base).names()
-        written = [f"{base}/{part}" for part in names if part.startswith(f"{column}=")]
+        written = [f"{base}/{part}" for part in Folder(self.spark, base).names(f"{column}=*")]
         self.files[name] = TableFiles(_ddl(rows), [*kept, *written], partitioned=True)
 
     def commit(self) -> None:
@@ -207,7 +211,7 @@ class Database:
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
     def _plain_files(self) -> dict[str, TableFiles]:
-        present = self._log.folder.names()
+        present = self._log.folder.names("*.parquet")
         return {
             name: TableFiles(table.ddl, [f"{self.root}/{name}.parquet"])
             for name, table in (TABLES | DELIVERIES).items()

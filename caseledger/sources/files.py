@@ -9,8 +9,7 @@ class Folder:
     """A folder on the file system that its path names (local, HDFS, an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
@@ -18,20 +17,18 @@ class Folder:
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
-    def _list(self, name: str):
-        path = self._resolve(name)
-        return self._fs.listStatus(path) if self._fs.exists(path) else []
+    def _matching(self, pattern: str):
+        """Hadoop returns the matches sorted by name."""
+        return self._fs.globStatus(self._resolve(pattern)) or []
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The names in the folder or in one of its subfolders; none if it does not exist."""
-        return sorted(status.getPath().getName() for status in self._list(subfolder))
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order; none if the folder does not exist."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
 
-    def greatest_name(self, subfolder: str) -> str | None:
+    def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, found without fetching all of them from the JVM."""
-        statuses, java_util = self._list(subfolder), self._jvm.java.util
-        if not len(statuses):
-            return None
-        return java_util.Collections.max(java_util.Arrays.asList(statuses)).getPath().getName()
+        matches = self._matching(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -27,7 +27,7 @@ class VersionLog:
         self.folder = Folder(spark, root)
 
     def latest(self) -> int:
-        name = self.folder.greatest_name(_MANIFESTS)
+        name = self.folder.last_name(f"{_MANIFESTS}/*.json")
         return int(name.removesuffix(".json")) if name else 0
 
     def read(self, version: int) -> dict:
