@@ -7,6 +7,7 @@ from functools import partial, reduce
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseledger.operators.changes import stack
 from caseledger.operators.constraints import Admission, admit
@@ -75,6 +76,22 @@ def build_database(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(database.snapshot(), [table.name for table in (*DIMENSIONS, *FACTS)])
 
 
+def describe_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the tables that a database lacks, and list all with their columns, key and rows."""
+    with working_copy(open_tables(spark, folder)).transaction() as changes:
+        changes.create(*TABLES.values())
+
+    def describe(name: str) -> DataFrame:
+        rows = changes[name]
+        return rows.select(
+            F.lit(", ".join(map(" ".join, rows.dtypes))).alias("column_types"),
+            F.lit(", ".join(TABLES[name].key)).alias("key_columns"),
+            F.count("*").alias("row_count"),
+        )
+
+    return stack({name: describe(name) for name in TABLES})
+
+
 def load_geography(spark: SparkSession, folder: str) -> DataFrame:
     """The states, districts, postcodes and links that the postcode file gives an empty database."""
     raw = open_tables(spark, folder)

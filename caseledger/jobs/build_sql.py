@@ -32,6 +32,24 @@ UNION ALL SELECT 'bev_gruppe', count(*) FROM new_groups
 UNION ALL SELECT 'bevoelkerung', count(*) FROM new_population
 UNION ALL SELECT unnest(['meldung', 'fall', 'todesfall', 'genesen']), 0"""
 
+DATABASE_DESCRIPTION = """
+SELECT 'land' AS table_name, 'land string, land_name string' AS column_types, 'land' AS key_columns,
+       count(*) AS row_count FROM land
+UNION ALL SELECT 'kreis', 'krs bigint, land string, kreis_name string', 'krs', count(*) FROM kreis
+UNION ALL SELECT 'gebiet', 'plz bigint', 'plz', 0
+UNION ALL SELECT 'kreis_2_gebiet', 'krs bigint, plz bigint', 'krs, plz', 0
+UNION ALL SELECT 'bev_gruppe', 'bev string, geschlecht string, alter_von int, alter_bis int', 'bev',
+       count(*) FROM bev_gruppe
+UNION ALL SELECT 'bevoelkerung', 'krs bigint, bev string, anzahl bigint', 'krs, bev',
+       count(*) FROM bevoelkerung
+UNION ALL SELECT 'meldung', 'ref bigint, krs bigint, bev string, datum date', 'ref',
+       count(*) FROM meldung
+UNION ALL SELECT 'fall', 'ref bigint, anzahl bigint', 'ref', count(*) FROM fall
+UNION ALL SELECT 'todesfall', 'ref bigint, anzahl bigint', 'ref', count(*) FROM todesfall
+UNION ALL SELECT 'genesen', 'ref bigint, anzahl bigint', 'ref', count(*) FROM genesen
+UNION ALL SELECT 'krankenhaeuser', 'file_name string, krs bigint, anzahl bigint, betten bigint',
+       'file_name, krs', 0"""
+
 LOADED_GEOGRAPHY = f"""
 WITH {BUILT}
 SELECT 'land' AS table_name, land, NULL::BIGINT AS krs, NULL::BIGINT AS plz, land_name AS label

@@ -83,6 +83,14 @@ def append_feed_stored_wins(spark: SparkSession, folder: str) -> DataFrame:
         return stack(append_feed(changes, stored["case_feed"]))
 
 
+def cases_after_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole case table, stored and appended rows together, after appending the feed."""
+    stored = open_tables(spark, folder)
+    with working_copy(stored).transaction() as changes:
+        append_feed(changes, stored["case_feed"])
+    return changes["fall"]
+
+
 def merge_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that merging the folder's feed inserts, updates or deletes."""
     stored = open_tables(spark, folder)

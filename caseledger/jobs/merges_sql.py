@@ -15,6 +15,9 @@ FROM loaded ANTI JOIN meldung USING (ref)
 UNION ALL SELECT table_name, ref, NULL, NULL, NULL, anzahl
 FROM loaded_counts ANTI JOIN stored_counts USING (table_name, ref)"""
 
+CASES_AFTER_APPEND = f"""
+SELECT ref, anzahl FROM ({APPENDED_ROWS}) WHERE table_name = 'fall' UNION ALL FROM fall"""
+
 REPORT_CHANGES = f"""
 WITH {FEED}, {FACTS},
 previous AS (SELECT ref, krs, bev, datum, faelle, todesfaelle, genesen FROM facts)

@@ -98,9 +98,9 @@ def number_runs(
     return opened.withColumn("run", F.sum("run").over(to_date))
 
 
-def as_arrays(sums: DataFrame, key: str, measure: str, calendar: Calendar) -> DataFrame:
-    """One row per key, with ``measure`` as an array that has an element for every period."""
-    by_position = F.map_from_entries(F.collect_list(F.struct(calendar.position(), measure)))
-    zeros = F.array_repeat(F.lit(0), len(calendar))
-    filled = F.transform(zeros, lambda zero, at: F.coalesce(F.col(measure)[at], zero))
-    return sums.groupBy(key).agg(by_position.alias(measure)).withColumn(measure, filled)
+def as_arrays(steps: DataFrame, key: str, measure: str, calendar: Calendar) -> DataFrame:
+    """One row per key, with the steps' ``measure`` as an array that has an element per period."""
+    periods = (F.datediff("until", calendar.column) / calendar.step).cast("int") + 1
+    stretch = F.struct(calendar.column, F.array_repeat(measure, periods).alias("values"))
+    in_order = F.sort_array(F.collect_list(stretch))["values"]
+    return steps.groupBy(key).agg(F.flatten(in_order).alias(measure))

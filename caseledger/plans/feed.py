@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,14 @@ from caseledger.sources.database import Tables
 MALFORMED = "malformed"
 
 
-def parse_lines(feed: DataFrame) -> DataFrame:
-    """``line_no``, the report's columns and the three measures; what does not parse is null."""
+def parse_lines(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``line_no``, the fields to ``keep``, the report's columns and the three measures.
+
+    What does not parse is null.
+    """
     return feed.select(
         "line_no",
+        *keep,
         parse_integer(F.col("fid")).alias("ref"),
         district_key(parse_integer(F.col("idlandkreis"))).alias("krs"),
         group_code(F.col("geschlecht"), F.col("altersgruppe")).alias("bev"),
@@ -39,12 +44,12 @@ def is_readable() -> Column:
     return F.isnotnull("ref") & ~_malformed()
 
 
-def check_lines(feed: DataFrame, tables: Tables) -> DataFrame:
+def check_lines(feed: DataFrame, tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """The parsed lines, each with the first ``reason`` that bars it from being a report, or null.
 
     Every line is checked on its own, so ``feed`` may be a stream.
     """
-    parsed = parse_lines(feed)
+    parsed = parse_lines(feed, keep)
     lines = flag_known(parsed, tables["kreis"], "krs", "known_district", "line_no")
     lines = flag_known(lines, tables["bev_gruppe"], "bev", "known_group", "line_no")
     reason = (

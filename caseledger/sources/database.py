@@ -115,7 +115,8 @@ class Transaction(Snapshot):
         run_together(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an existing table, matching columns by position; return them as written."""
+        """Add rows to a table, matching columns by position; return them as written."""
+        self.files.setdefault(name, TableFiles(_ddl(rows)))
         stored = self[name]
         return self._add(name, self.files[name], rows.toDF(*stored.columns).to(stored.schema))
 

@@ -52,10 +52,22 @@ def read_groups(spark: SparkSession, path: str, csv: CsvFormat = STANDARD) -> Da
     return numbered(scan, fields_in_order(scan, list(GROUPS.columns)))
 
 
-def read_hospital_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Headerless hospital files, one unparsed line per row. Each file name is one delivery."""
+def read_hospital_lines(spark: SparkSession, path: str, csv: CsvFormat = STANDARD) -> DataFrame:
+    """Headerless hospital files, one unparsed line per row. Each file name is one delivery.
+
+    Their separator is always a semicolon, so only the format's encoding applies.
+    """
     # Spark gives file names in their URL form, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    line_text = F.decode(F.col("value").cast("binary"), encoding)
+    line_text = F.decode(F.col("value").cast("binary"), csv.encoding)
     fields = [file_name.alias("file_name"), line_text.alias("line_text")]
     return numbered(spark.read.text(str(path)), fields)
+
+
+READERS = {
+    "case_feed": read_feed,
+    "postcode_file": read_postcodes,
+    "population_wide": read_population,
+    "bev_gruppe": read_groups,
+    "hospital_lines": read_hospital_lines,
+}

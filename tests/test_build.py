@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
 @each_query(
     {
         build.build_database: build_sql.BUILT_ROW_COUNTS,
+        build.describe_database: build_sql.DATABASE_DESCRIPTION,
         build.load_geography: build_sql.LOADED_GEOGRAPHY,
         build.load_population: build_sql.LOADED_POPULATION,
         build.load_demographics: build_sql.LOADED_DEMOGRAPHICS,

@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, each_query, rows_of
 @each_query(
     {
         merges.append_feed_stored_wins: merges_sql.APPENDED_ROWS,
+        merges.cases_after_append: merges_sql.CASES_AFTER_APPEND,
         merges.merge_snapshot_changes: merges_sql.REPORT_CHANGES,
         merges.upsert_population: merges_sql.MERGED_POPULATION,
     }
