@@ -34,5 +34,6 @@ def semicolon_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A CSV field without its enclosing double quotes, doubled inner quotes made single."""
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"?(.*)', at) for at in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -24,8 +24,11 @@ def with_latest_so_far(lines: DataFrame) -> DataFrame:
     falling = Window.orderBy(F.desc("latest"))
     overtaken = F.min("from_line").over(falling.rowsBetween(Window.unboundedPreceding, -1))
     everything = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    to_line = F.coalesce(overtaken - 1, F.max("last_line").over(everything)).alias("to_line")
-    ranges = materialize(dates.select("latest", "from_line", to_line).where("from_line <= to_line"))
+    ranges = materialize(
+        dates.withColumns({"overtaken": overtaken, "end": F.max("last_line").over(everything)})
+        .where("overtaken IS NULL OR from_line < overtaken")
+        .selectExpr("latest", "from_line", "coalesce(overtaken - 1, end) AS to_line")
+    )
 
     low, high = ranges.agg(F.min("from_line"), F.max("to_line")).first()
     width = 1 if low is None else (high - low) // _BLOCKS + 1
