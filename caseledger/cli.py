@@ -18,6 +18,7 @@ from caseledger.jobs.build import build
 from caseledger.jobs.cube import publish_cube
 from caseledger.jobs.deletions import delete, unlisted_districts
 from caseledger.jobs.hospitals import VERDICTS, add_hospitals
+from caseledger.jobs.layout import bucket_facts
 from caseledger.jobs.merges import append_feed, merge_feed, merge_population
 from caseledger.jobs.refresh import MalformedFeed, refresh
 from caseledger.jobs.routines import daily_update, install
@@ -117,6 +118,10 @@ class Commands:
         with self.database.transaction() as changes:
             changes.replace_all({name: self._read(name) for name in given})
 
+    def bucket(self) -> None:
+        """Store the facts in buckets by report id, so that reports join them without a shuffle."""
+        self._change(bucket_facts, self.args.buckets)
+
     def cube(self) -> None:
         """Publish daily totals per district and group, for all months or for one."""
         self._change(publish_cube, self.args.month)
@@ -238,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     add("hospitals", "hospital_lines")
     add("prune", "postcode_file")
     add("receive", *DELIVERIES, required=False)
+    add("bucket").add_argument("buckets", type=int)
     add("cube").add_argument("--month", type=date.fromisoformat, help="any date in the month")
 
     report, day, age = add("report", target="export"), _or_blank(date.fromisoformat), _or_blank(int)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseledger.schema import AGE_BANDS
+from caseledger.schema import AGE_BANDS, AGE_LABELS
 
 # The capital reports by borough, under these ids, but is stored as one district.
 CAPITAL = 11000
@@ -27,7 +27,9 @@ def group_code(sex: Column, age_label: Column) -> Column:
     band = F.when(F.size(numbers) == 2, F.array_join(numbers, "_")).when(
         F.size(numbers) == 1, AGE_BANDS[-1]
     )
-    return F.concat(F.lower(sex), band)
+    # Nearly all lines have a standard label, and comparing is much cheaper than searching.
+    standard = [F.when(age_label == label, known) for label, known in zip(AGE_LABELS, AGE_BANDS)]
+    return F.concat(F.lower(sex), F.coalesce(*standard, band))
 
 
 def district_key(district_id: Column) -> Column:

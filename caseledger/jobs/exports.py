@@ -90,7 +90,7 @@ def user_sql_export(spark: SparkSession, folder: str, target: str | None = None)
 
 def archive_feed(feed: DataFrame, target: str, csv: CsvFormat = STANDARD) -> None:
     """Write the raw feed to a new folder of CSV files, the id first and ``line_no`` last."""
-    between = [name for name in feed.columns if name not in ("fid", "line_no")]
+    between = feed.drop("fid", "line_no").columns
     write_csv(feed.select("fid", *between, "line_no"), target, csv)
 
 
@@ -111,20 +111,18 @@ def feed_csv_round_trip(
 
 
 def store_distinct_lines(changes: Transaction, feed: DataFrame) -> DataFrame:
-    """Store as ``distinct_feed_lines`` the first of each set of word-for-word copies.
-
-    ``copies`` counts the set's lines, and ``versions`` the different lines with the same id text.
-    """
-    fields = [name for name in feed.columns if name != "line_no"]
-    lines = feed.groupBy(*fields).agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
-    counted = over_group(lines, ["fid"], "line_no", versions=(F.sum, F.lit(1)))
-    versions = F.when(F.isnull("fid"), 1).otherwise(F.col("versions")).alias("versions")
-    return changes.replace(DISTINCT_LINES, counted.select("line_no", *fields, "copies", versions))
+    """Store as ``distinct_feed_lines`` the first of each set of word-for-word ``copies``."""
+    fields = feed.drop("line_no").columns
+    firsts = F.min("line_no").alias("line_no"), F.count("*").alias("copies")
+    lines = feed.groupBy(*fields).agg(*firsts).select("line_no", *fields, "copies")
+    return changes.replace(DISTINCT_LINES, lines)
 
 
 def feed_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Collapse the feed's repeated lines, and show which ids still stand for several lines."""
+    """Collapse the feed's repeated lines, and count the ``versions`` that each id text keeps."""
     stored = open_tables(spark, folder)
     with working_copy(stored, names=[]).transaction() as changes:
         lines = store_distinct_lines(changes, stored["case_feed"])
-    return lines.select("line_no", "fid", "copies", "versions")
+    counted = over_group(lines, ["fid"], "line_no", versions=(F.sum, F.lit(1)))
+    versions = F.when(F.isnull("fid"), 1).otherwise(F.col("versions")).alias("versions")
+    return counted.select("line_no", "fid", "copies", versions)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from caseledger.plans.dimensions import population_offers
 from caseledger.plans.facts import with_counts
 from caseledger.plans.feed import fact_tables, feed_reports
 from caseledger.schema import POPULATION, REPORTS
-from caseledger.session import run_together
 from caseledger.sources.database import Tables, Transaction, open_tables, working_copy
 from caseledger.sources.scratch import materialize
 
@@ -28,11 +26,8 @@ def append_feed(changes: Transaction, feed: DataFrame) -> Tables:
     The tables decide separately, so a stored report can gain a count that it did not have.
     """
     offers = fact_tables(materialize(feed_reports(feed, changes)))
-    appends = [
-        partial(changes.append, name, rows.join(changes[name], "ref", "left_anti"))
-        for name, rows in offers.items()
-    ]
-    return dict(zip(offers, run_together(changes.spark, appends)))
+    new = {name: rows.join(changes[name], "ref", "left_anti") for name, rows in offers.items()}
+    return changes.append_all(new)
 
 
 def merge_feed(changes: Transaction, feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from caseledger.operators.changes import stack
 from caseledger.plans.facts import with_counts
 from caseledger.plans.feed import (
     MALFORMED,
-    check_lines,
+    check_keeping_invalid,
     fact_tables,
     feed_reports,
     rejected_lines,
@@ -42,17 +42,18 @@ def refresh(changes: Transaction, feed: DataFrame, strict: bool = True) -> None:
     If ``strict``, a malformed line raises ``MalformedFeed`` before any table is written, as it
     suggests a damaged file. Bad or repeated ids and unknown districts or groups never do.
     """
-    lines = materialize(check_lines(feed, changes))
+    lines = materialize(check_keeping_invalid(feed, changes))
     if strict:
         malformed = lines.where(F.col("reason") == MALFORMED)
         count, first_line_no = malformed.agg(F.count("*"), F.min("line_no")).first()
         if count:
             raise MalformedFeed(count, first_line_no)
+    reports = materialize(resolve_reports(lines, changes))
     run_together(
         changes.spark,
         [
-            lambda: changes.replace_all(fact_tables(materialize(resolve_reports(lines)))),
-            lambda: changes.replace(REJECTED_LINES, rejected_lines(feed, lines)),
+            lambda: changes.replace_all(fact_tables(reports)),
+            lambda: changes.replace(REJECTED_LINES, rejected_lines(feed, lines, reports, changes)),
         ],
     )
 
@@ -105,8 +106,9 @@ def refresh_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     stored = open_tables(spark, folder)
     feed = stored["case_feed"]
     with working_copy(stored).transaction() as changes:
-        lines = materialize(check_lines(feed, changes).select("line_no", "ref", "reason"))
-        log = changes.replace(REJECTED_LINES, rejected_lines(feed, lines))
+        lines = materialize(check_keeping_invalid(feed, changes))
+        rejected = rejected_lines(feed, lines, resolve_reports(lines, changes), changes)
+        log = changes.replace(REJECTED_LINES, rejected)
     return log.select("line_no", "fid", "reason", "kept_line_no")
 
 

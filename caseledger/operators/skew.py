@@ -31,7 +31,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
-    """Join many ``rows``, at rest or streaming, to a dimension with one row per key.
+    """Join many ``rows``, at rest or streaming, to a dimension with few rows per key.
 
     A small dimension is broadcast. Otherwise the rows of each key are spread by ``spread_by``, a
     column with many values, over copies of the dimension. ``how`` must not keep unmatched
@@ -63,15 +63,12 @@ def over_group(
     slices of the group are aggregated first, and only their results meet. The function must
     therefore be one that can be applied to its own results: ``F.min``, ``F.max`` or ``F.sum``.
     """
-    sliced = rows.withColumn("_slice", F.struct(*keys, _salt(spread_by, GROUP_SLICES)))
-    group = Window.partitionBy(*[f"_slice.{key}" for key in keys])
-    per_slice = sliced.groupBy("_slice").agg(
-        *[combine(value).alias(name) for name, (combine, value) in values.items()]
+    sliced = rows.withColumn("_salt", _salt(spread_by, GROUP_SLICES))
+    group = Window.partitionBy(*keys)
+    per_slice = sliced.groupBy(*keys, "_salt").agg(
+        *[fold(fold(value)).over(group).alias(name) for name, (fold, value) in values.items()]
     )
-    per_group = per_slice.withColumns(
-        {name: combine(name).over(group) for name, (combine, _) in values.items()}
-    )
-    return sliced.join(per_group, "_slice").drop("_slice")
+    return _join_back(sliced, per_slice, [*keys, "_salt"]).drop("_salt")
 
 
 def sums_before(
@@ -84,20 +81,26 @@ def sums_before(
     no ties within a group.
     """
     ranges = rows.repartitionByRange(*keys, *order)
-    part = F.struct(*keys, F.spark_partition_id().alias("_range"))
-    parted = materialize(ranges.withColumns({**values, "_part": part}))
-
-    def before(window):
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    parted = materialize(ranges.withColumns({**values, "_range": F.spark_partition_id()}))
 
-    earlier_parts = before(Window.partitionBy(*[f"_part.{key}" for key in keys]).orderBy("_part"))
-    earlier_rows = before(Window.partitionBy("_part").orderBy(*order))
-    offsets = parted.groupBy("_part").agg(
-        *[or_zero(F.sum(F.sum(name)).over(earlier_parts)).alias(f"_{name}") for name in values]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = earlier.partitionBy(*keys).orderBy("_range")
+    earlier_rows = earlier.partitionBy(*keys, "_range").orderBy(*order)
+    offsets = parted.groupBy(*keys, "_range").agg(
+        *[or_zero(F.sum(F.sum(name)).over(earlier_ranges)).alias(f"_{name}") for name in values]
     )
-    sums = {name: F.col(f"_{name}") + or_zero(F.sum(name).over(earlier_rows)) for name in values}
-    return parted.join(offsets, "_part").withColumns(sums).drop(*offsets.columns)
+    sums = [
+        (F.col(f"_{name}") + or_zero(F.sum(name).over(earlier_rows))).alias(name) for name in values
+    ]
+    return _join_back(parted, offsets, [*keys, "_range"]).select(*rows.columns, *sums)
 
 
 def _salt(column: str, ways: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(ways)).cast("int").alias("_salt")
+    return F.pmod(F.xxhash64(column), F.lit(ways)).cast("int")
+
+
+def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to their own aggregate by ``keys``, among which a null is a value like others."""
+    copies = {key: f"_of_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()]
+    return rows.join(summary.withColumnsRenamed(copies), same).drop(*copies.values())

@@ -83,7 +83,7 @@ def feed_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("line_count"), F.sum("faelle").alias("feed_faelle")
     )
     loaded = (
-        resolve_reports(lines)
+        resolve_reports(lines, tables)
         .groupBy("krs")
         .agg(F.count("*").alias("reports"), F.sum("faelle").alias("loaded_faelle"))
     )

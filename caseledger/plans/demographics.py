@@ -13,12 +13,9 @@ from caseledger.functions.parsing import parse_integer
 from caseledger.operators.constraints import first_per_key
 from caseledger.operators.skew import lookup, over_group, sums_before
 from caseledger.plans.cohorts import AGED_60_PLUS, CHILDREN, WOMEN
-from caseledger.schema import SEXES
+from caseledger.schema import AGE_LABELS, SEXES
 from caseledger.sources.database import Tables, open_tables
 
-# The age bands as the feed labels them.
-AGE_LABELS = ("A00-A04", "A05-A14", "A15-A34", "A35-A59", "A60-A79", "A80+")
-
 
 def district_age_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's shares of children, elderly and women, and its rank by elderly in its state.

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from caseledger.functions.arithmetic import or_zero
 from caseledger.functions.codes import district_key, group_code
 from caseledger.functions.parsing import parse_date, parse_integer
-from caseledger.operators.skew import flag_known, over_group
+from caseledger.operators.skew import flag_known, lookup
 from caseledger.schema import MEASURE_FIELDS, MEASURE_TABLES, MEASURES, REPORTS
 from caseledger.sources.database import Tables
+from caseledger.sources.scratch import materialize
 
 MALFORMED = "malformed"
 
@@ -61,46 +62,72 @@ def check_lines(feed: DataFrame, tables: Tables, keep: Sequence[str] = ()) -> Da
     return lines.select(*parsed.columns, reason.alias("reason"))
 
 
-def resolve_reports(lines: DataFrame) -> DataFrame:
+def check_keeping_invalid(feed: DataFrame, tables: Tables) -> DataFrame:
+    """``check_lines``, where the few lines with a reason also carry their ``original`` fields."""
+    fields = feed.drop("line_no").columns
+    original = F.when(F.isnotnull("reason"), F.struct("line_no", *fields))
+    return check_lines(feed, tables, fields).withColumn("original", original).drop(*fields)
+
+
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The original fields and ``reason`` of the invalid lines of ``check_keeping_invalid``."""
+    return lines.where(F.isnotnull("reason")).select("original.*", "reason")
+
+
+def resolve_reports(lines: DataFrame, tables: Tables) -> DataFrame:
     """One report per id, with its measures, from checked lines at rest or streaming.
 
-    The id's first line without a reason is the report. Each measure is the id's first positive
-    count on any readable line, or 0: corrections are dropped rather than netted, and a repeat can
-    supply a count that the report itself lacks.
+    The id's first line without a reason is the report; where there are more, ``kept_line_no``
+    names it. Each measure is the id's first positive count on any readable line, or 0: corrections
+    are dropped rather than netted, and a repeat can supply a count that the report itself lacks.
     """
-    line_no = F.col("line_no")
-    report = F.min_by(F.struct("krs", "bev", "datum"), F.when(F.isnull("reason"), line_no))
-    counts = [
-        or_zero(F.min_by(name, F.when(F.col(name) > 0, line_no))).alias(name) for name in MEASURES
-    ]
-    # A filter on readable lines would be moved below the parsing and repeat it. They are gathered
-    # under a null id instead, which has no report.
-    return (
-        lines.groupBy(F.when(is_readable(), F.col("ref")).alias("ref"))
-        .agg(report.alias("report"), *counts)
-        .where(F.isnotnull("report"))
-        .select("ref", "report.*", *MEASURES)
+
+    def first(value: Column, condition: Column) -> Column:
+        return F.min_by(value, F.when(condition, F.col("line_no")))
+
+    valid = F.isnull("reason")
+    # The group passes through as its hash: with text in it, an aggregate has to sort its input.
+    report = {"krs": F.col("krs"), "group_hash": F.xxhash64("bev"), "datum": F.col("datum")}
+    groups = tables["bev_gruppe"].select("bev", report["group_hash"].alias("group_hash"))
+    # A filter on readable lines would be moved below the parsing and repeat it. The others are
+    # gathered under a null id instead, which has no report.
+    ids = lines.groupBy(F.when(is_readable(), F.col("ref")).alias("ref")).agg(
+        *[first(value, valid).alias(name) for name, value in report.items()],
+        *[or_zero(first(F.col(name), F.col(name) > 0)).alias(name) for name in MEASURES],
+        F.when(F.count_if(valid) > 1, F.min(F.when(valid, F.col("line_no")))).alias("kept_line_no"),
     )
+    reports = lookup(ids, groups, ["group_hash"], "inner", "ref")
+    return reports.select(*REPORTS.columns, *MEASURES, "kept_line_no")
 
 
 def feed_reports(feed: DataFrame, tables: Tables) -> DataFrame:
     """The reports that a load of ``feed`` yields, with their measures."""
-    return resolve_reports(check_lines(feed, tables))
+    return resolve_reports(check_lines(feed, tables), tables).drop("kept_line_no")
 
 
-def rejected_lines(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The original fields of every checked line that is no report, with its ``reason``.
+def rejected_lines(
+    feed: DataFrame, lines: DataFrame, reports: DataFrame, tables: Tables
+) -> DataFrame:
+    """The original fields and ``reason`` of every line that is not one of the resolved reports.
 
-    A line that only lost to an earlier one of its id is a duplicate and names the ``kept_line_no``.
+    A valid line that lost to an earlier one of its id is a duplicate and names the
+    ``kept_line_no``. Only the later lines of repeated ids are checked again to find those.
     """
-    valid = lines.where(F.isnull("reason")).select("line_no", "ref")
+    # As a stored table, the repeated ids are broadcast if they are few. Otherwise both sides of
+    # the join are plain scans, so that adaptive execution can split the lines of a hot id.
+    repeated = materialize(reports.select("ref", "kept_line_no").dropna())
+    later = (
+        feed.withColumn("ref", parse_integer(F.col("fid")))
+        .join(repeated, "ref")
+        .where("line_no > kept_line_no")
+    )
+    fields = feed.drop("line_no").columns
     duplicates = (
-        over_group(valid, ["ref"], "line_no", kept_line_no=(F.min, "line_no"), uses=(F.sum, F.lit(1)))
-        .where("uses > 1 AND line_no > kept_line_no")
-        .select("line_no", F.lit("duplicate").alias("reason"), "kept_line_no")
+        check_lines(later, tables, [*fields, "kept_line_no"])
+        .where(F.isnull("reason"))
+        .select("line_no", *fields, F.lit("duplicate").alias("reason"), "kept_line_no")
     )
-    invalid = lines.where(F.isnotnull("reason")).select("line_no", "reason")
-    return feed.join(duplicates.unionByName(invalid, allowMissingColumns=True), "line_no")
+    return duplicates.unionByName(invalid_lines(lines), allowMissingColumns=True)
 
 
 def fact_tables(reports: DataFrame) -> dict[str, DataFrame]:

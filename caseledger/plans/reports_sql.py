@@ -54,6 +54,7 @@ NATION_CUMULATIVE = case_report(NATION)
 NATION_COHORT_DAILY = case_report(
     NATION, "alter_von > 59 AND geschlecht = 'm'", "datum >= '2020-10-01'", daily=True
 )
+DISTRICT_CUMULATIVE = case_report(DISTRICT)
 DISTRICT_DAILY = case_report(DISTRICT, daily=True)
 DISTRICT_COHORT_CUMULATIVE = case_report(DISTRICT, "alter_bis < 35 AND geschlecht = 'w'")
 

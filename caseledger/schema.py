@@ -31,7 +31,8 @@ class Table:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
 
-# The age bands as group codes spell them, youngest first, and the sexes that are counted by band.
+# The age bands as the feed and the group codes spell them, and the sexes that are counted by band.
+AGE_LABELS = ("A00-A04", "A05-A14", "A15-A34", "A35-A59", "A60-A79", "A80+")
 AGE_BANDS = ("00_04", "05_14", "15_34", "35_59", "60_79", "80_pl")
 SEXES = ("m", "w")
 

@@ -11,13 +11,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.schema import DELIVERIES, TABLES, Table
 from caseledger.session import run_together
 from caseledger.sources.files import Folder
 from caseledger.sources.scratch import scratch_folder
+from caseledger.sources.table_files import TableFiles, ddl_of
 from caseledger.sources.versions import VersionLog, unique_name
 
 Tables = Mapping[str, DataFrame]
@@ -26,42 +27,6 @@ Tables = Mapping[str, DataFrame]
 MAX_UPSERT_FOLDERS = 16
 
 
-@dataclasses.dataclass(frozen=True)
-class TableFiles:
-    """Where a table's rows lie, oldest folder first."""
-
-    ddl: str
-    folders: list[str] = dataclasses.field(default_factory=list)
-    partitioned: bool = False
-    upsert_key: list[str] = dataclasses.field(default_factory=list)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if self.partitioned and self.folders:
-            return self._read_partitions(spark)
-        if self.upsert_key and len(self.folders) > 1:
-            return self._read_newest(spark)
-        return spark.read.schema(self.ddl).parquet(*self.folders)
-
-    def _read_partitions(self, spark: SparkSession) -> DataFrame:
-        by_write: dict[str, list[str]] = {}
-        for folder in self.folders:
-            by_write.setdefault(posixpath.dirname(folder), []).append(folder)
-        parts = (
-            spark.read.schema(self.ddl).option("basePath", base).parquet(*folders)
-            for base, folders in by_write.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
-
-    def _read_newest(self, spark: SparkSession) -> DataFrame:
-        parts = (
-            spark.read.schema(self.ddl).parquet(folder).withColumn("_write", F.lit(position))
-            for position, folder in enumerate(self.folders)
-        )
-        newest_first = Window.partitionBy(*self.upsert_key).orderBy(F.desc("_write"))
-        ranked = reduce(DataFrame.unionByName, parts).withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_write", "_age")
-
-
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version by name. Later changes to the database do not show in it."""
 
@@ -116,16 +81,30 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by position; return them as written."""
-        self.files.setdefault(name, TableFiles(_ddl(rows)))
+        self.files.setdefault(name, TableFiles(ddl_of(rows)))
         stored = self[name]
         return self._add(name, self.files[name], rows.toDF(*stored.columns).to(stored.schema))
 
+    def append_all(self, tables: Tables) -> Tables:
+        """Append to several tables side by side, and return the written rows by table."""
+        appends = [partial(self.append, *table) for table in tables.items()]
+        return dict(zip(tables, run_together(self.spark, appends)))
+
+    def bucket(self, name: str, column: str, buckets: int) -> None:
+        """Rewrite a table in buckets by ``column``. Later replaces keep to them.
+
+        After an append, readers have no use of the buckets until the table is next replaced.
+        """
+        rows = self[name]
+        self.files[name] = TableFiles(ddl_of(rows), bucket_column=column, buckets=buckets)
+        self.replace(name, rows)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` supersede all stored rows with the same ``key``; return them as written.
 
         Only the new rows are written, so frequent small changes do not rewrite a large table.
         """
-        files = self.files.get(name, TableFiles(_ddl(rows)))
+        files = self.files.get(name, TableFiles(ddl_of(rows)))
         if len(files.folders) >= MAX_UPSERT_FOLDERS:
             files = self._write(name, self[name])
         return self._add(name, dataclasses.replace(files, upsert_key=list(key)), rows)
@@ -147,7 +126,7 @@ class Transaction(Snapshot):
         base = self._new_folder(name)
         rows.write.partitionBy(column).parquet(base)
         written = [f"{base}/{part}" for part in Folder(self.spark, base).names(f"{column}=*")]
-        self.files[name] = TableFiles(_ddl(rows), [*kept, *written], partitioned=True)
+        self.files[name] = TableFiles(ddl_of(rows), [*kept, *written], partitioned=True)
 
     def commit(self) -> None:
         """Publish all changes as the next version. Without changes, nothing is published."""
@@ -164,9 +143,8 @@ class Transaction(Snapshot):
         return f"{self._log.folder.path}/{name}/{unique_name(self.version)}"
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
-        folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        return TableFiles(_ddl(rows), [folder])
+        layout = self.files.get(name) or TableFiles(ddl_of(rows))
+        return layout.write(rows, self._new_folder(name))
 
     def _add(self, name: str, files: TableFiles, rows: DataFrame) -> DataFrame:
         new_files = self._write(name, rows)
@@ -244,7 +222,3 @@ def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
         for name in names
     )
     return reduce(DataFrame.unionByName, counts)
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import total
-from caseledger.plans.feed import check_lines, feed_reports
+from caseledger.plans.feed import check_keeping_invalid, check_lines, feed_reports, invalid_lines
 from caseledger.schema import MEASURES, REPORTS
-from caseledger.session import run_together
 from caseledger.sources.database import Tables, Transaction, open_tables
 from caseledger.sources.scratch import materialize
 from caseledger.streaming.runner import StreamJob, replay, trial_run
@@ -23,21 +22,16 @@ def ingest_lines(feed: DataFrame, tables: Tables) -> StreamJob:
     The quarantine keeps a line's original fields and its reason. Repeated ids are valid here.
     """
     counts = [F.greatest(name, F.lit(0)).alias(name) for name in MEASURES]
-    original = F.when(F.isnotnull("reason"), F.struct(*feed.columns)).alias("original")
-    fields = [name for name in feed.columns if name != "line_no"]
-    lines = check_lines(feed, tables, keep=fields)
 
     def write(changes: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        clean = batch.where(F.isnull("reason")).drop("original", "reason")
-        rejected = batch.where(F.isnotnull("reason")).select("original.*", "reason")
-        run_together(
-            changes.spark,
-            [lambda: changes.append(CLEAN_LINES, clean), lambda: changes.append(QUARANTINE, rejected)],
-        )
-
-    typed = lines.select("line_no", *REPORTS.columns, *counts, original, "reason")
-    return StreamJob(CLEAN_LINES, typed, write)
+        lines = materialize(batch)
+        parts = {
+            CLEAN_LINES: lines.where(F.isnull("reason")).select("line_no", *REPORTS.columns, *counts),
+            QUARANTINE: invalid_lines(lines),
+        }
+        changes.append_all(parts)
+
+    return StreamJob(CLEAN_LINES, check_keeping_invalid(feed, tables), write)
 
 
 def upsert_reports(feed: DataFrame, tables: Tables) -> StreamJob:

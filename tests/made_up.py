@@ -5,11 +5,10 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
-from caseledger.schema import AGE_BANDS
+from caseledger.schema import AGE_BANDS, AGE_LABELS
 
 AGES = dict(zip(AGE_BANDS, [(0, 4), (5, 14), (15, 34), (35, 59), (60, 79), (80, 125)]))
 GROUPS = [(sex + band, sex, *ages) for sex in "mw" for band, ages in AGES.items()]
-AGE_LABELS = ["A00-A04", "A05-A14", "A15-A34", "A35-A59", "A60-A79", "A80+"]
 
 NO_INTEGERS = [None, "", " ", "-", "+", "3.0", "1e2", "k.A.", "1 2", "\t4", "5\n", "٣", "9" * 20]
 NO_DATES = [None, "", "2020-04-01", "1.4.2020", "2020/02/30", "2020/4/1 00:00", "20/04/01", "2020/4"]

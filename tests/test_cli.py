@@ -120,6 +120,7 @@ def test_a_database_through_its_life(spark, files, tmp_path, capsys):
         return dict(open_tables(spark, database)["fall"].collect())
 
     assert main(["build", database, *options(files, "postcodes", "population", "groups")]) == 0
+    assert main(["bucket", database, "2"]) == 0
     assert main(["daily", database, str(tmp_path / "export"), *options(files, "feed")]) == 0
     loaded = {1: 2, 2: 3, 3: 4, 4: 1, 5: 5}
     assert cases() == loaded
