@@ -31,6 +31,7 @@ from caseledger.sources import deliveries
 from caseledger.sources.catalog import NotReadOnly, run_query
 from caseledger.sources.csv_files import CsvFormat, export_csv
 from caseledger.sources.database import Database
+from caseledger.sources.scratch import clear_scratch
 from caseledger.streaming import feed as feed_streams
 from caseledger.streaming import reports as report_streams
 from caseledger.streaming.runner import arrivals
@@ -157,7 +158,8 @@ class Commands:
         ]
         if "tables" in inspect.signature(job).parameters:
             inputs.append(self.database.snapshot())
-        job(*inputs).start(Database(self.spark, self.args.target), self.args.every).awaitTermination()
+        target = Database(self.spark, self.args.target)
+        job(*inputs).start(target, self.args.every).awaitTermination()
 
     def _read(self, name: str) -> DataFrame:
         csv = CsvFormat(self.args.separator, self.args.encoding, not self.args.one_line_records)
@@ -181,8 +183,8 @@ def _report_refused(verdicts: DataFrame) -> int:
 
 
 def _report_request(args: argparse.Namespace) -> ReportRequest:
-    cohort = Cohort(args.older_than, args.younger_than, args.sex)
-    return ReportRequest(args.level or Level.NATION, args.date_from, args.date_to, cohort, args.daily)
+    level, cohort = args.level or Level.NATION, Cohort(args.older_than, args.younger_than, args.sex)
+    return ReportRequest(level, args.date_from, args.date_to, cohort, args.daily)
 
 
 def _or_blank(parse: Callable[[str], object]) -> Callable[[str], object]:
@@ -220,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         if target:
             command.add_argument("target", help=f"the folder of the {target}")
         for table in inputs:
-            command.add_argument(_INPUT_OPTIONS[table], dest=table, metavar="CSV", required=required)
+            option = _INPUT_OPTIONS[table]
+            command.add_argument(option, dest=table, metavar="CSV", required=required)
         if inputs:
             command.add_argument("--separator", default=",", help="of files with a header")
             command.add_argument("--encoding", default="UTF-8")
@@ -289,3 +292,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (MalformedFeed, NotReadOnly) as refusal:
         print(refusal, file=sys.stderr)
         return 1
+    finally:
+        if spark := SparkSession.getActiveSession():
+            clear_scratch(spark)

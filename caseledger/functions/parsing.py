@@ -11,7 +11,10 @@ _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer: ASCII digits, with a sign, leading zeros and outer spaces allowed."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    # The cast alone would also forgive tabs and other control characters. Most texts are spelled
+    # exactly as their number is, which spares them the slower pattern.
+    number = text.try_cast("bigint")
+    return F.when((number.cast("string") == text) | text.rlike(_INTEGER), number)
 
 
 def parse_date(text: Column) -> Column:
@@ -20,7 +23,8 @@ def parse_date(text: Column) -> Column:
     Whatever follows, such as a time and its zone, has no effect on the date.
     """
     day = F.substring(text, 1, 10)
-    return F.when(day.rlike(_YEAR_MONTH_DAY), F.replace(day, F.lit("/"), F.lit("-")).try_cast("date"))
+    iso_day = F.replace(day, F.lit("/"), F.lit("-"))
+    return F.when(day.rlike(_YEAR_MONTH_DAY), iso_day.try_cast("date"))
 
 
 def semicolon_fields(line: Column) -> Column:

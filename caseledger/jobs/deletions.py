@@ -36,7 +36,7 @@ def cascade_delete_districts(spark: SparkSession, folder: str) -> DataFrame:
 
     def remainder(rows: DataFrame) -> DataFrame:
         count = "anzahl" if "anzahl" in rows.columns else F.lit(0)
-        return rows.agg(F.count("*").alias("remaining_rows"), total(count).alias("remaining_anzahl"))
+        return rows.agg(F.count("*"), total(count)).toDF("remaining_rows", "remaining_anzahl")
 
     deleted = (F.col("row_count") - F.col("remaining_rows")).alias("deleted_rows")
     return (

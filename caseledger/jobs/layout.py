@@ -25,7 +25,7 @@ def bucket_facts(changes: Transaction, buckets: int) -> None:
 
 
 def bucket_then_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket the facts, one bucket per shuffle partition, and report districts' totals from them."""
+    """Put the facts in a bucket per shuffle partition, and report districts' totals from them."""
     database = working_copy(open_tables(spark, folder))
     with database.transaction() as changes:
         bucket_facts(changes, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -36,6 +36,7 @@ def with_latest_so_far(lines: DataFrame) -> DataFrame:
     def block(line_no: str) -> Column:
         return F.expr(f"{line_no} DIV {width}")
 
-    blocks = ranges.withColumn("_block", F.explode(F.sequence(block("from_line"), block("to_line"))))
-    located = lookup(lines.withColumn("_block", block("line_no")), blocks, ["_block"], "inner", "line_no")
+    touched = F.explode(F.sequence(block("from_line"), block("to_line")))
+    placed = lines.withColumn("_block", block("line_no"))
+    located = lookup(placed, ranges.withColumn("_block", touched), ["_block"], "inner", "line_no")
     return located.where("line_no BETWEEN from_line AND to_line").select(*lines.columns, "latest")

@@ -13,7 +13,7 @@ from caseledger.sources.scratch import materialize
 
 
 def cluster(points: DataFrame, key: str, vector: str, clusters: int, seed: int = 1) -> DataFrame:
-    """Add ``cluster_id``, the cluster's smallest key, and the ``distance`` to the cluster's mean."""
+    """Add ``cluster_id``, the cluster's smallest key, and the ``distance`` to its mean."""
     points = materialize(points)
     assigned = points.withColumn("cluster", F.lit(0))
     if clusters > 1 and not points.isEmpty():

@@ -6,10 +6,10 @@ the districts of such a postcode, and nothing leaves them out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.operators.skew import lookup, over_group
@@ -18,6 +18,8 @@ from caseledger.sources.scratch import materialize
 # A postcode with more districts than this is crowded.
 CROWD = 32
 
+_DISTRICTS_PER_TASK = 100_000
+
 
 def shared_links(links: DataFrame) -> DataFrame:
     """The links whose postcode has several districts, with their number in ``districts``."""
@@ -30,11 +32,29 @@ def spanning_edges(members: DataFrame, key: str, group: Sequence[str]) -> DataFr
     return anchored.where(F.col(key) != F.col("smallest")).select(key, "smallest")
 
 
-def greatest_nearby(links: DataFrame, values: DataFrame, by: str, column: str) -> DataFrame:
+def _through_postcodes(
+    links: DataFrame, values: DataFrame, fold: Callable[[str], Column], column: str
+) -> DataFrame:
+    """Fold ``column`` from districts into their postcodes and back, per the other value columns.
+
+    A postcode's result is copied once for every task's worth of districts that it goes back to.
+    """
+    by, folded = values.drop("krs", column).columns, fold(column).alias(column)
+    slices = F.ceil(F.col("districts") / _DISTRICTS_PER_TASK)
+    postcodes = (
+        links.join(values, "krs")
+        .groupBy("plz", "districts", *by)
+        .agg(folded)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    )
+    sliced = links.select("krs", "plz", F.pmod(F.xxhash64("krs"), slices).alias("slice"))
+    return sliced.join(postcodes, ["plz", "slice"]).groupBy("krs", *by).agg(folded)
+
+
+def greatest_nearby(shared: DataFrame, values: DataFrame, by: str, column: str) -> DataFrame:
     """Per district and ``by``, the greatest ``column`` of the district and its neighbours."""
-    per_postcode = links.join(values, "krs").groupBy("plz", by).agg(F.max(column).alias(column))
-    offered = links.join(per_postcode, "plz").select("krs", by, column)
-    candidates = offered.union(values.select("krs", by, column))
+    values = values.select("krs", by, column)
+    candidates = _through_postcodes(shared, values, F.max, column).union(values)
     return candidates.groupBy("krs", by).agg(F.max(column).alias(column))
 
 
@@ -44,12 +64,10 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     Of equally near sources the smallest wins. The search advances one hop per pass; a neighbour of
     the newest layer is new unless it lies in that layer or the one before.
     """
-    links = materialize(shared_links(links).select("krs", "plz"))
+    links = materialize(shared_links(links))
     layers = [materialize(sources.select("krs", F.col("krs").alias("source")))]
-    smallest = F.min("source").alias("source")
     while not layers[-1].isEmpty():
-        postcodes = links.join(layers[-1], "krs").groupBy("plz").agg(smallest)
-        reached = links.join(postcodes, "plz").groupBy("krs").agg(smallest)
+        reached = _through_postcodes(links, layers[-1], F.min, "source")
         known = reduce(DataFrame.union, layers[-2:])
         layers.append(materialize(reached.join(known, "krs", "left_anti")))
     numbered = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
@@ -88,7 +106,8 @@ class Neighbours:
         """The rows of districts with neighbours, plus each ``name="column"`` summed over these.
 
         ``values`` needs one row for every linked district and ``by``. The result also counts the
-        district's ``neighbours``.
+        district's ``neighbours``. Where ``values`` is stored, adaptive execution can split the
+        join for a district that has very many.
         """
         own = [name for name in values.columns if name not in ("krs", *by)]
         values, sums = values.withColumn("_one", F.lit(1)), {**sums, "neighbours": "_one"}

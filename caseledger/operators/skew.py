@@ -45,7 +45,9 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, spread_by: str) -> DataFrame:
+def flag_known(
+    rows: DataFrame, parent: DataFrame, key: str, flag: str, spread_by: str
+) -> DataFrame:
     """Add the boolean ``flag``: whether ``parent``, which holds no key twice, has the row's key."""
     known = parent.select(key, F.lit(True).alias(flag))
     return lookup(rows, known, [key], "left", spread_by).withColumn(flag, F.col(flag).isNotNull())

@@ -11,7 +11,7 @@ from caseledger.functions.arithmetic import or_zero, rate, total
 from caseledger.functions.codes import district_key
 from caseledger.functions.parsing import parse_integer
 from caseledger.operators.constraints import first_per_key
-from caseledger.operators.skew import lookup, over_group, sums_before
+from caseledger.operators.skew import flag_known, over_group, sums_before
 from caseledger.plans.cohorts import AGED_60_PLUS, CHILDREN, WOMEN
 from caseledger.schema import AGE_LABELS, SEXES
 from caseledger.sources.database import Tables, open_tables
@@ -24,7 +24,8 @@ def district_age_structure(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = open_tables(spark, folder)
     cohorts = {"young_share": CHILDREN, "old_share": AGED_60_PLUS, "women_share": WOMEN}
-    heads = [total(F.when(who.holds(), F.col("anzahl"))).alias(name) for name, who in cohorts.items()]
+    count = F.col("anzahl")
+    heads = [total(F.when(cohort.holds(), count)).alias(name) for name, cohort in cohorts.items()]
     districts = (
         tables["bevoelkerung"]
         .join(tables["bev_gruppe"], "bev", "left")
@@ -95,9 +96,10 @@ def _cases_by_what_is_known(tables: Tables) -> DataFrame:
         number(F.col("altersgruppe"), AGE_LABELS).alias("age"),
         parse_integer(F.col("anzahlfall")).alias("faelle"),
     )
-    counted = lines.where("ref IS NOT NULL AND faelle > 0")
-    usable = lookup(counted, tables["kreis"].select("krs"), ["krs"], "left_semi", "line_no")
-    firsts = first_per_key(usable, ["ref"])
+    # Unusable lines lose their number instead of being filtered, which would repeat the parsing.
+    usable = F.when(F.expr("known AND ref IS NOT NULL AND faelle > 0"), F.col("line_no"))
+    lines = flag_known(lines, tables["kreis"], "krs", "known", "line_no")
+    firsts = first_per_key(lines.withColumn("line_no", usable), ["ref"]).dropna(subset="line_no")
     return firsts.groupBy("krs", "sex", "age").agg(F.sum("faelle").alias("faelle"))
 
 

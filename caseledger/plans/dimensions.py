@@ -28,7 +28,9 @@ def geography_offers(postcodes: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def population_offers(wide: DataFrame, columns: Mapping[str, str] = POPULATION_COLUMNS) -> DataFrame:
+def population_offers(
+    wide: DataFrame, columns: Mapping[str, str] = POPULATION_COLUMNS
+) -> DataFrame:
     """One ``(line_no, krs, bev, anzahl)`` per cell; ``columns`` gives each column's group."""
     cells = [F.col(column).alias(group) for column, group in columns.items()]
     return wide.unpivot(["line_no", "krs"], cells, "bev", "anzahl")

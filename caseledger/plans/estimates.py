@@ -130,7 +130,8 @@ def approx_state_totals_from_sample(
     """
     tables = open_tables(spark, folder)
     drawn = F.xxhash64("ref") <= -(2**63) + (2**64 - 1) // one_in
-    sample = with_counts(tables["meldung"].where(drawn), {"fall": tables["fall"].where(drawn)}, CASES)
+    samples = {name: tables[name].where(drawn) for name in ("meldung", "fall")}
+    sample = with_counts(samples["meldung"], samples, CASES)
     sums = sample.groupBy("krs").agg(
         F.count("*").alias("sampled"), *totals("faelle"), total(F.pow("faelle", 2)).alias("squares")
     )

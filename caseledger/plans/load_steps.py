@@ -77,7 +77,8 @@ def line_reports(spark: SparkSession, folder: str) -> DataFrame:
 def positive_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts that lines offer: those above zero, one row per line and measure."""
     lines = parse_lines(open_tables(spark, folder)["case_feed"])
-    return lines.unpivot(["line_no", "ref"], list(MEASURES), "measure", "anzahl").where("anzahl > 0")
+    counts = lines.unpivot(["line_no", "ref"], list(MEASURES), "measure", "anzahl")
+    return counts.where("anzahl > 0")
 
 
 def first_line_per_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from caseledger.plans.hospitals_sql import HOSPITAL_LINES
 def _of_lines(columns: str) -> str:
     return f"""
 WITH {FEED}
-SELECT line_no, {columns} FROM case_feed JOIN (SELECT * EXCLUDE (fid) FROM parsed) USING (line_no)"""
+SELECT line_no, {columns}
+FROM case_feed JOIN (SELECT * EXCLUDE (fid) FROM parsed) USING (line_no)"""
 
 
 FEED_WITH_NAMED_ID = "SELECT fid AS objectid, * EXCLUDE (line_no, fid), line_no FROM case_feed"
@@ -64,6 +65,7 @@ GROUP BY outcome"""
 
 HOSPITAL_FIELDS = f"""
 WITH {HOSPITAL_LINES}
-SELECT line_no, file_name, fields[2] AS krs, fields[4] AS anzahl, fields[5] AS betten FROM records"""
+SELECT line_no, file_name, fields[2] AS krs, fields[4] AS anzahl, fields[5] AS betten
+FROM records"""
 
 HOSPITAL_LINES_TO_LOAD = f"{HOSPITAL_FIELDS} WHERE anzahl IS DISTINCT FROM '-'"

@@ -69,7 +69,7 @@ def case_rate_model(
         if all(abs(correction - 1) <= tolerance for correction in corrections.values()):
             break
     else:
-        warnings.warn(f"The rates have not settled after {max_iterations} iterations.", stacklevel=2)
+        warnings.warn(f"The rates did not settle in {max_iterations} iterations.", stacklevel=2)
     excess = F.try_divide("faelle", "expected_faelle")
     return _expected_cases(districts, factors).withColumn("excess_ratio", excess)
 

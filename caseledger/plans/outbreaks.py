@@ -121,7 +121,8 @@ def _turns(days: Column, factor: float, margin: float) -> Column:
         low, high = F.least(level, extreme), F.greatest(level, extreme)
         clear = (high >= factor * low) & (F.sqrt(high) - F.sqrt(low) >= margin)
         further = F.when(rising, level > extreme).otherwise(level <= extreme)
-        starts = F.when(rising, last["starts"]).otherwise(F.array_append(last["starts"], last["day"]))
+        with_trough = F.array_append(last["starts"], last["day"])
+        starts = F.when(rising, last["starts"]).otherwise(with_trough)
         return (
             F.when(further, state(rising, level, today["datum"], last["starts"]))
             .when(clear, state(~rising, level, today["datum"], starts))
@@ -148,7 +149,7 @@ def space_time_scan(
     tables = open_tables(spark, folder)
     weeks = report_weeks(tables)
     neighbours = Neighbours(postcode_links(tables, inhabited_districts(tables)))
-    alone = materialize(every_district_week(tables, weeks))
+    alone = every_district_week(tables, weeks)
     together = neighbours.with_sums(alone, ["week_start"], cases="faelle", heads="population")
     areas = alone.withColumn("districts", F.lit(1)).unionByName(
         together.selectExpr(
@@ -208,7 +209,7 @@ def _unbeaten(findings: DataFrame, links: DataFrame, weeks: Calendar) -> DataFra
     )
     on_district = materialize(on_district)
     on_area = greatest_nearby(links, on_district, "week_start", "best")
-    best = on_district.withColumn("wide", F.lit(False)).union(on_area.withColumn("wide", F.lit(True)))
+    best = on_district.selectExpr("*", "false AS wide").union(on_area.selectExpr("*", "true"))
     beaten = (
         claims.withColumn("wide", wide)
         .join(best, ["krs", "week_start", "wide"])

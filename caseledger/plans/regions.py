@@ -16,7 +16,7 @@ from caseledger.operators.calendar import Calendar, month_of
 from caseledger.operators.components import label_components
 from caseledger.operators.neighbours import Neighbours, nearest_source, spanning_edges
 from caseledger.operators.series import dense_series
-from caseledger.operators.skew import over_group
+from caseledger.operators.skew import lookup, over_group
 from caseledger.plans.facts import (
     CASES,
     dated_reports,
@@ -45,13 +45,15 @@ def postcode_links(tables: Tables, districts: DataFrame | None = None) -> DataFr
         links = tables[POSTCODE_FILE.name].select(numbers).toDF("krs", "plz").dropna().distinct()
     else:
         links = tables[DISTRICT_POSTCODES.name]
-    return links if districts is None else links.join(districts, "krs", "left_semi")
+    if districts is None:
+        return links
+    return lookup(links, districts.select("krs"), ["krs"], "left_semi", "plz")
 
 
 def every_district_week(tables: Tables, weeks: Calendar) -> DataFrame:
-    """``(krs, population, week_start, faelle)`` for every inhabited district and week."""
+    """``(krs, population, week_start, faelle)`` for every inhabited district and week, stored."""
     cases = district_cases(tables, weeks)
-    return dense_series(cases, inhabited_districts(tables), ["krs"], CASES, weeks)
+    return materialize(dense_series(cases, inhabited_districts(tables), ["krs"], CASES, weeks))
 
 
 def postcode_monthly_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +91,9 @@ def smooth_incidence_over_neighbours(
     """
     tables = open_tables(spark, folder)
     neighbours = Neighbours(postcode_links(tables, inhabited_districts(tables)))
-    weekly = every_district_week(tables, report_weeks(tables))
-    start = materialize(weekly.select("krs", "week_start", incidence().alias("incidence")))
-    start = start.withColumn("smoothed", F.col("incidence"))
+    start = every_district_week(tables, report_weeks(tables)).select(
+        "krs", "week_start", incidence().alias("incidence"), incidence().alias("smoothed")
+    )
 
     def with_residual(state: DataFrame) -> DataFrame:
         blend = (F.col("incidence") + F.col("nearby") / F.col("neighbours")) / 2
@@ -112,7 +114,8 @@ def smooth_incidence_over_neighbours(
         state = advance(with_residual(state), size)
         if done % _STEPS_PER_CHECKPOINT == 0 and done < len(sizes):
             state = materialize(state)
-    return state.unionByName(start.join(neighbours.links.select("krs").distinct(), "krs", "left_anti"))
+    isolated = start.join(neighbours.links.select("krs").distinct(), "krs", "left_anti")
+    return state.unionByName(isolated)
 
 
 def _chebyshev_steps(shrink_by: float) -> list[float]:

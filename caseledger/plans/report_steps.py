@@ -76,7 +76,8 @@ def cohort_reports(spark: SparkSession, folder: str, cohort: Cohort = AGED_15_TO
 def located_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that count, with their district's name, state and population."""
     tables = open_tables(spark, folder)
-    return lookup(tables["meldung"], materialize(reported_districts(tables)), ["krs"], "inner", "ref")
+    districts = materialize(reported_districts(tables))
+    return lookup(tables["meldung"], districts, ["krs"], "inner", "ref")
 
 
 def reports_with_cases(spark: SparkSession, folder: str) -> DataFrame:

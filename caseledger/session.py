@@ -18,8 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once all partitions have proved to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every column makes plans several times slower to build.
+    # These three cut the fixed cost of building a plan and compiling its stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -27,7 +29,7 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("caseledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("caseledger").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -34,6 +34,6 @@ def run_query(
         parser.parseQuery(sql)
     except ParseException:
         parser.parsePlan(sql)
-        raise NotReadOnly("Only queries are allowed, not statements that change anything.") from None
+        raise NotReadOnly("Only queries are allowed, not commands or changes.") from None
     register_views(tables)
     return tables.spark.sql(sql, args=dict(parameters or {}))

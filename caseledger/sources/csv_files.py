@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caseledger.operators.skew import lookup
 from caseledger.sources.scratch import materialize
 from caseledger.sources.versions import VersionLog, unique_name
 
@@ -101,7 +102,8 @@ def numbered(scan: DataFrame, fields: Sequence[Column]) -> DataFrame:
         .select("_piece", (F.sum("lines").over(so_far) - F.col("last_row")).alias("_shift"))
     )
     line_no = (F.col("_row") + F.col("_shift")).alias("line_no")
-    return rows.join(shifts, "_piece").select(line_no, *rows.columns[: len(fields)])
+    shifted = lookup(rows, materialize(shifts), ["_piece"], "inner", "_row")
+    return shifted.select(line_no, *rows.columns[: len(fields)])
 
 
 def export_csv(rows: DataFrame, target: str, csv: CsvFormat = STANDARD) -> str:

@@ -1,4 +1,4 @@
-"""Readers for the raw files. Each takes a file, folder or pattern and gives text plus ``line_no``."""
+"""Readers for the raw files: from a file, folder or pattern to text fields and a ``line_no``."""
 
 from __future__ import annotations
 

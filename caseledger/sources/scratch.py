@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_own_folders: list[str] = []
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -26,7 +28,16 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, grouped by application."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/caseledger-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/caseledger-{application}/{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folders that this process has made, once no result needs them any more."""
+    while _own_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ class TableFiles:
     def _read_buckets(self, spark: SparkSession, folder: str) -> DataFrame:
         with _catalog_entry(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({self.ddl}) USING parquet "
-                f"CLUSTERED BY (`{self.bucket_column}`) INTO {self.buckets} BUCKETS LOCATION :folder",
+                f"CREATE TABLE {name} ({self.ddl}) USING parquet LOCATION :folder "
+                f"CLUSTERED BY (`{self.bucket_column}`) INTO {self.buckets} BUCKETS",
                 args={"folder": folder},
             )
             return spark.table(name)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.functions.arithmetic import total
+from caseledger.functions.arithmetic import totals
 from caseledger.plans.feed import check_keeping_invalid, check_lines, feed_reports, invalid_lines
 from caseledger.schema import MEASURES, REPORTS
 from caseledger.sources.database import Tables, Transaction, open_tables
-from caseledger.sources.scratch import materialize
 from caseledger.streaming.runner import StreamJob, replay, trial_run
 
 CLEAN_LINES = "clean_feed_lines"
@@ -23,13 +22,13 @@ def ingest_lines(feed: DataFrame, tables: Tables) -> StreamJob:
     """
     counts = [F.greatest(name, F.lit(0)).alias(name) for name in MEASURES]
 
-    def write(changes: Transaction, batch: DataFrame) -> None:
-        lines = materialize(batch)
-        parts = {
-            CLEAN_LINES: lines.where(F.isnull("reason")).select("line_no", *REPORTS.columns, *counts),
-            QUARANTINE: invalid_lines(lines),
-        }
-        changes.append_all(parts)
+    def write(changes: Transaction, lines: DataFrame) -> None:
+        lines.persist()
+        try:
+            clean = lines.where(F.isnull("reason")).select("line_no", *REPORTS.columns, *counts)
+            changes.append_all({CLEAN_LINES: clean, QUARANTINE: invalid_lines(lines)})
+        finally:
+            lines.unpersist()
 
     return StreamJob(CLEAN_LINES, check_keeping_invalid(feed, tables), write)
 
@@ -40,17 +39,35 @@ def upsert_reports(feed: DataFrame, tables: Tables) -> StreamJob:
 
 
 def count_district_days(feed: DataFrame, tables: Tables) -> StreamJob:
-    """Keep totals per district and day, in which a line that is delivered again counts once."""
-    positive = [total(F.greatest(name, F.lit(0))).alias(name) for name in MEASURES]
-    sums = (
+    """Keep totals per district and day, in which a line that is delivered again counts once.
+
+    Spark's state notes when each different line first and last came; it is new while both are the
+    time of the current batch. Unlike ``dropDuplicates``, this merges a line's copies in every task
+    before the shuffle, so that a flood of them does not meet in one.
+    """
+    table, key = "district_day_totals", ["krs", "datum"]
+    counts = [F.greatest(name, F.lit(0)).alias(name) for name in MEASURES]
+    new_lines = (
         check_lines(feed, tables)
         .where(F.isnull("reason"))
-        .select(*REPORTS.columns, *MEASURES)
-        .distinct()
-        .groupBy("krs", "datum")
-        .agg(F.count("*").alias("line_count"), *positive)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*REPORTS.columns, *MEASURES)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*key, F.lit(1).alias("line_count"), *counts)
     )
-    return StreamJob.upserting("district_day_totals", sums, ["krs", "datum"])
+
+    def write(changes: Transaction, lines: DataFrame) -> None:
+        sums = added = lines.groupBy(*key).agg(*totals("line_count", *MEASURES)).persist()
+        try:
+            if table in changes:
+                both = changes[table].join(added, key, "left_semi").unionByName(added)
+                sums = both.groupBy(*key).agg(*totals("line_count", *MEASURES))
+            changes.upsert(table, sums, key)
+        finally:
+            added.unpersist()
+
+    return StreamJob(table, new_lines, write)
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,7 @@ class StreamJob:
 
 
 def arrivals(spark: SparkSession, path: str, ddl: str, batch_bytes: int = 2**36) -> DataFrame:
-    """The Parquet files that appear at ``path``, a backlog being taken ``batch_bytes`` at a time."""
+    """The Parquet files that appear at ``path``, at most about ``batch_bytes`` at a time."""
     return spark.readStream.schema(ddl).option("maxBytesPerTrigger", batch_bytes).parquet(str(path))
 
 

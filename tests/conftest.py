@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from caseledger.session import start_session
+from caseledger.session import run_together, start_session
 from tests import made_up
-from tests.support import write_tables
+from tests.support import assert_matches_sql, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -57,6 +59,20 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def compare(spark, sample, awkward, undated):
+    """Compare a query with its SQL on all three folders, side by side to save time."""
+
+    def on_folder(query, sql, ordered, folder):
+        assert_matches_sql(query(spark, folder), sql, folder, ordered)
+
+    def on_all_folders(query, sql, ordered=False):
+        folders = sample, awkward, undated
+        run_together(spark, [partial(on_folder, query, sql, ordered, at) for at in folders])
+
+    return on_all_folders
+
+
 @pytest.fixture
 def spread_out(spark):
     """Plan as for tables too large to broadcast or to gather in one partition."""

@@ -11,14 +11,21 @@ AGES = dict(zip(AGE_BANDS, [(0, 4), (5, 14), (15, 34), (35, 59), (60, 79), (80,
 GROUPS = [(sex + band, sex, *ages) for sex in "mw" for band, ages in AGES.items()]
 
 NO_INTEGERS = [None, "", " ", "-", "+", "3.0", "1e2", "k.A.", "1 2", "\t4", "5\n", "٣", "9" * 20]
-NO_DATES = [None, "", "2020-04-01", "1.4.2020", "2020/02/30", "2020/4/1 00:00", "20/04/01", "2020/4"]
+NO_DATES = [None, "", "2020-04-01", "1.4.2020", "2020/02/30", "2020/4/1 00:00", "20/4/1", "2020/4"]
 
 
 def feed_line(
-    line_no, fid, district="1001", sex="M", age="A15-A34", day="2020/03/01", counts=(1, 0, 0), note=None
+    line_no,
+    fid,
+    district="1001",
+    sex="M",
+    age="A15-A34",
+    day="2020/03/01",
+    counts=(1, 0, 0),
+    note=None,
 ):
     cases, deaths, recoveries = (count if count is None else str(count) for count in counts)
-    return (line_no, fid, "State", "District", age, sex, cases, deaths, day, district, recoveries, note)
+    return (line_no, fid, "Land", "Ort", age, sex, cases, deaths, day, district, recoveries, note)
 
 
 def postcode_line(line_no, postcode, district, state="SH", name="District"):
@@ -187,8 +194,9 @@ def _awkward_postcodes(draw: random.Random, districts: list[int]) -> list[tuple]
 
 
 def _awkward_population(draw: random.Random, districts: list[int]) -> list[tuple]:
+    counts = [-1, 0, 50, 110]
     return [
-        (_spelled(draw, krs), *[_spelled(draw, draw.choice([-1, 0, 50, 110]), 0.2) for _ in range(12)])
+        (_spelled(draw, krs), *[_spelled(draw, draw.choice(counts), 0.2) for _ in range(12)])
         for krs in [*districts[5:], *districts[5:25], 5001, 5003, 7777]
     ]
 

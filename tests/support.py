@@ -85,10 +85,12 @@ def in_fixed_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(rows, key=sort_key)
 
 
-def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], tolerance=1e-9) -> None:
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+def assert_same_rows(
+    actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-9, place: str = ""
+) -> None:
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} {place}"
     for found, wanted in zip(actual, expected):
-        assert found == wanted or _close(found, wanted, tolerance), f"{found} != {wanted}"
+        assert found == wanted or _close(found, wanted, tolerance), f"{found} != {wanted} {place}"
 
 
 def _close(found: object, wanted: object, tolerance: float) -> bool:
@@ -104,9 +106,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ordered: bool =
     types, expected = run_sql(sql, folder)
     assert frame.dtypes == types, f"{frame.dtypes} != {types}"
     if ordered:
-        assert_same_rows([tuple(row) for row in frame.collect()], expected)
+        assert_same_rows([tuple(row) for row in frame.collect()], expected, place=folder)
     else:
-        assert_same_rows(rows_of(frame), in_fixed_order(expected))
+        assert_same_rows(rows_of(frame), in_fixed_order(expected), place=folder)
 
 
 def each_query(statements: dict):

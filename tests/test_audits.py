@@ -1,7 +1,7 @@
 from caseledger import Database, open_tables
 from caseledger.jobs.routines import install
 from caseledger.plans import audits, audits_sql, revisions, revisions_sql
-from tests.support import assert_matches_sql, each_query
+from tests.support import each_query
 
 
 @each_query(
@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, each_query
         revisions.nowcast_recent_days: revisions_sql.NOWCAST,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_an_installation_from_dirty_files_has_no_orphans(spark, awkward, tmp_path):

@@ -18,8 +18,8 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
         build.rerun_build_on_stored: build_sql.ADDED_DIMENSION_ROWS,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_parents_too_large_to_broadcast_give_the_same_tables(spread_out, awkward):
@@ -55,7 +55,8 @@ def test_every_offer_is_either_stored_or_logged(spark, database, awkward):
 
     tables = database.snapshot()
     rejected = dict(tables[build.REJECTED_ROWS].groupBy("table_name").count().collect())
-    offered = dict.fromkeys(["land", "kreis", "gebiet", "kreis_2_gebiet"], raw["postcode_file"].count())
+    places = raw["postcode_file"].count()
+    offered = dict.fromkeys(["land", "kreis", "gebiet", "kreis_2_gebiet"], places)
     offered["bevoelkerung"] = 12 * raw["population_wide"].count()
     assert {name: tables[name].count() + rejected[name] for name in offered} == offered
 

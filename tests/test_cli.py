@@ -11,7 +11,7 @@ from tests import made_up
 from tests.support import rows_of, write_csv_file, write_rows
 
 FEED_HEADER = (
-    "﻿AnyName,Bundesland,Landkreis,Altersgruppe,Geschlecht,AnzahlFall,AnzahlTodesfall,"
+    "\ufeffAnyName,Bundesland,Landkreis,Altersgruppe,Geschlecht,AnzahlFall,AnzahlTodesfall,"
     "Meldedatum,IdLandkreis,AnzahlGenesen,Hinweis"
 ).split(",")
 
@@ -143,8 +143,8 @@ def test_a_database_through_its_life(spark, files, tmp_path, capsys):
     assert main(["recount", database, *options(files, "population")]) == 0
     assert main(["receive", database, *options(files, "feed")]) == 0
     assert main(["cube", database, "--month=2020-03-15"]) == 0
-    tables = open_tables(spark, database)
-    assert [tables[name].count() for name in ("bevoelkerung", "case_feed", "daily_cube")] == [12, 10, 2]
+    sizes = {"bevoelkerung": 12, "case_feed": 10, "daily_cube": 2}
+    assert {name: open_tables(spark, database)[name].count() for name in sizes} == sizes
 
 
 def test_a_stream_catches_up_with_its_arrivals(spark, installed, tmp_path):

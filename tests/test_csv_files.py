@@ -65,9 +65,10 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
 
 
 def test_hospital_files_keep_their_names_and_encoding(spark, tmp_path):
-    (tmp_path / "betten 2019+.csv").write_bytes("1;Süd\r\n\n2;Nord".encode("latin-1"))
+    name = "betten 2019+.csv"
+    (tmp_path / name).write_bytes("1;Süd\r\n\n2;Nord".encode("latin-1"))
     lines = rows_of(read_hospital_lines(spark, tmp_path, CsvFormat(encoding="ISO-8859-1")))
-    assert lines == [(at + 1, "betten 2019+.csv", t) for at, t in enumerate(["1;Süd", "", "2;Nord"])]
+    assert lines == [(1, name, "1;Süd"), (2, name, ""), (3, name, "2;Nord")]
 
 
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):

@@ -25,7 +25,7 @@ def assert_nearly_the_best(found, vectors):
     assert (by_key >= np.sort(cosines)[:, [-wanted]] - 0.01).mean() >= 0.9
 
 
-@pytest.fixture(params=["large_sample", "awkward", "undated"])
+@pytest.fixture(params=["large_sample", "sample", "awkward", "undated"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -1,4 +1,5 @@
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from caseledger import Database, open_tables
 from caseledger.schema import POSTCODES, STATES
 from caseledger.sources import database as database_module
 from caseledger.sources.database import working_copy
-from caseledger.sources.scratch import scratch_folder
+from caseledger.sources.scratch import clear_scratch, materialize, scratch_folder
 from caseledger.sources.versions import ConcurrentChange
 from tests.support import rows_of, write_tables
 
@@ -87,3 +88,11 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_clearing_scratch_space_spares_what_others_put_there(spark):
+    own = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:")).parent
+    other = own.with_name("someone-elses")
+    other.mkdir()
+    clear_scratch(spark)
+    assert other.exists() and not own.exists()

@@ -15,8 +15,8 @@ RESULTS = {
 
 
 @each_query(RESULTS)
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 @each_query(RESULTS)

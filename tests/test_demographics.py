@@ -10,8 +10,8 @@ from tests.support import assert_matches_sql, each_query, rows_of
         all_cohorts.report_all_cohorts: all_cohorts_sql.ALL_COHORTS,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_ranks_hold_when_a_state_spans_many_partitions(spread_out, awkward):

@@ -3,7 +3,7 @@ from caseledger.jobs import hospitals, hospitals_sql
 from caseledger.plans.hospitals import hospital_delivery_verdicts, latest_beds
 from caseledger.plans.hospitals_sql import DELIVERY_VERDICTS
 from caseledger.schema import HOSPITAL_LINES
-from tests.support import assert_matches_sql, each_query, rows_of, write_tables
+from tests.support import each_query, rows_of, write_tables
 
 
 @each_query(
@@ -13,8 +13,8 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
         hospitals.hospital_load_summary: hospitals_sql.LOAD_SUMMARY,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_a_delivery_is_replaced_only_by_a_sound_one(spark, tmp_path):
@@ -27,7 +27,7 @@ def test_a_delivery_is_replaced_only_by_a_sound_one(spark, tmp_path):
         return rows_of(database.snapshot()["krankenhaeuser"])
 
     first = [("a", 1, 2, 30), ("b", 1, 3, 40)]
-    assert deliver(("a", "2018;1;One;2;30"), ("a", "2018;2;Two;-;-"), ("b", "2019;1;;3;40")) == first
+    assert deliver(("a", "2018;1;One;2;30"), ("a", "2018;2;;-;-"), ("b", "2019;1;;3;40")) == first
     assert deliver(("a", "2018;1;One;9;90"), ("a", "2018;2;Two;1;-")) == first
     assert not database.snapshot()[hospitals.VERDICTS].first().accepted
     assert deliver(("a", "2018;2;Two;1;10")) == [("a", 2, 1, 10), ("b", 1, 3, 40)]

@@ -6,7 +6,7 @@ import pytest
 
 from caseledger.plans import incidence, incidence_sql
 from tests import made_up
-from tests.support import assert_matches_sql, each_query, write_tables
+from tests.support import each_query, write_tables
 
 
 @each_query(
@@ -19,8 +19,8 @@ from tests.support import assert_matches_sql, each_query, write_tables
         incidence.case_concentration_weekly: incidence_sql.WEEKLY_CONCENTRATION,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def gini_of_one_week(spark, folder, districts):

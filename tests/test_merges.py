@@ -3,7 +3,7 @@ from caseledger.jobs import merges, merges_sql
 from caseledger.jobs.refresh import refresh
 from caseledger.schema import FACTS
 from caseledger.sources.database import working_copy
-from tests.support import assert_matches_sql, each_query, rows_of
+from tests.support import each_query, rows_of
 
 
 @each_query(
@@ -14,8 +14,8 @@ from tests.support import assert_matches_sql, each_query, rows_of
         merges.upsert_population: merges_sql.MERGED_POPULATION,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_appending_keeps_stored_rows_and_adds_nothing_twice(spark, sample):

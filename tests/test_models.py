@@ -43,7 +43,8 @@ def test_held_out_deaths_do_not_move_the_risks(spark, awkward, tmp_path):
     tables = made_up.awkward_tables()
     tables["todesfall"] = [(ref, count) for ref, count in tables["todesfall"] if ref % 5]
     before = models.fatality_risk_model(spark, awkward).select("ref", "risk")
-    after = models.fatality_risk_model(spark, write_tables(tmp_path, **tables)).select("ref", "risk")
+    changed = write_tables(tmp_path, **tables)
+    after = models.fatality_risk_model(spark, changed).select("ref", "risk")
     assert_same_rows(rows_of(after.join(before, "ref", "left_semi")), rows_of(before))
 
 

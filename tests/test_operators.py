@@ -102,7 +102,7 @@ def test_sums_before_carry_over_from_range_to_range(spread_out):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spread_out, how):
     rows = frame(spread_out, SKEWED, "id bigint, key bigint, n bigint")
-    dimension = frame(spread_out, [(1, "hot"), (3, None), (50, "unused")], "key bigint, name string")
+    dimension = frame(spread_out, [(1, "hot"), (3, None), (50, "idle")], "key bigint, name string")
     joined = lookup(rows, dimension, ["key"], how, "id")
     assert "Broadcast" not in physical_plan(joined)
     assert rows_of(joined) == in_fixed_order(rows.join(dimension, "key", how).collect())

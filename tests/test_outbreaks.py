@@ -8,7 +8,6 @@ from caseledger.plans import outbreaks, outbreaks_sql
 from caseledger.plans.facts_sql import DISTRICT_DAYS
 from tests import made_up
 from tests.support import (
-    assert_matches_sql,
     assert_same_rows,
     each_query,
     rows_of,
@@ -25,8 +24,8 @@ MONDAY = date(2020, 3, 2)
         outbreaks.space_time_scan: outbreaks_sql.SIGNIFICANT_EXCESSES,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def waves_by_hand(days, cases):
@@ -46,7 +45,8 @@ def waves_by_hand(days, cases):
         if active := [at for at in range(start, end) if cases[at]]:
             peak = max(active, key=levels.__getitem__)
             dates = days[active[0]], days[peak], days[active[-1]]
-            yield wave, *dates, sum(cases[start:end]), levels[peak] / 21, rising and end == len(days)
+            ongoing = rising and end == len(days)
+            yield wave, *dates, sum(cases[start:end]), levels[peak] / 21, ongoing
 
 
 def test_waves_match_a_day_by_day_walk(spark, folder):

@@ -1,5 +1,5 @@
 from caseledger.plans import outcomes, outcomes_sql
-from tests.support import assert_matches_sql, each_query
+from tests.support import each_query
 
 
 @each_query(
@@ -10,5 +10,5 @@ from tests.support import assert_matches_sql, each_query
         outcomes.weekly_bed_pressure: outcomes_sql.WEEKLY_BED_PRESSURE,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)

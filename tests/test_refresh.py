@@ -25,8 +25,8 @@ ROW_LEVEL_RESULTS = {
         refresh.refresh_restart_after_stop: refresh_sql.ROW_COUNTS_AROUND_RESTART,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 @each_query(ROW_LEVEL_RESULTS)

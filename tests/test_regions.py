@@ -23,8 +23,8 @@ RESULTS = {
 
 
 @each_query(RESULTS)
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 @each_query(RESULTS)
@@ -71,7 +71,8 @@ def test_each_neighbour_counts_once_whichever_postcodes_are_pooled(spark, crowd)
     assert rows_of(neighbours.with_sums(frame, [], nearby="value")) == expected
 
 
-def test_the_smaller_of_two_equally_near_sources_wins(spark):
+def test_the_smaller_of_two_equally_near_sources_wins(spark, monkeypatch):
+    monkeypatch.setattr("caseledger.operators.neighbours._DISTRICTS_PER_TASK", 1)
     chain = [9, 5, 6, 7, 2, 8]
     links = [(krs, plz) for plz in range(5) for krs in chain[plz : plz + 2]] + [(1, 50), (3, 50)]
     nearest = nearest_source(

@@ -19,8 +19,8 @@ from tests.support import assert_matches_sql, each_query, physical_plan, write_t
         reports.report_district_cohort_cumulative: reports_sql.DISTRICT_COHORT_CUMULATIVE,
     }
 )
-def test_report_matches_sql_in_order(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder, ordered=True)
+def test_report_matches_sql_in_order(compare, query, sql):
+    compare(query, sql, ordered=True)
 
 
 @each_query(
@@ -29,8 +29,8 @@ def test_report_matches_sql_in_order(spark, folder, query, sql):
         reports.reports_with_measures: reports_sql.REPORTS_WITH_MEASURES,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_rows_stay_sorted_across_partitions(spread_out, awkward):

@@ -6,7 +6,7 @@ from caseledger import Cohort, Database, ReportRequest, case_report, case_shares
 from caseledger.jobs import routines, routines_sql
 from caseledger.jobs.refresh import REJECTED_LINES
 from tests import made_up
-from tests.support import assert_matches_sql, each_query, rows_of, write_tables
+from tests.support import each_query, rows_of, write_tables
 
 
 @each_query(
@@ -15,8 +15,8 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
         routines.raw_files_to_report: routines_sql.REPORT_AFTER_INSTALLATION,
     }
 )
-def test_matches_sql_in_order(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder, ordered=True)
+def test_matches_sql_in_order(compare, query, sql):
+    compare(query, sql, ordered=True)
 
 
 @pytest.fixture

@@ -5,7 +5,7 @@ import pytest
 from caseledger import case_shares, open_tables
 from caseledger.plans import shares, shares_sql
 from tests import made_up
-from tests.support import assert_matches_sql, each_query, rows_of, write_tables
+from tests.support import each_query, rows_of, write_tables
 
 
 @each_query(
@@ -15,8 +15,8 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
         shares.share_daily: shares_sql.DAILY_SHARES,
     }
 )
-def test_shares_match_sql_in_order(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder, ordered=True)
+def test_shares_match_sql_in_order(compare, query, sql):
+    compare(query, sql, ordered=True)
 
 
 @each_query(
@@ -27,8 +27,8 @@ def test_shares_match_sql_in_order(spark, folder, query, sql):
         shares.share_by_state_week: shares_sql.SHARES_BY_STATE_WEEK,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_only_shares_of_a_period_add_one_to_the_divisor(spark, tmp_path):

@@ -48,8 +48,8 @@ from tests.support import assert_matches_sql, each_query
         report_steps.cohort_populations: report_steps_sql.COHORT_POPULATIONS,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 def test_sums_without_a_district_or_date_are_sorted_last(spark, folder):

@@ -22,8 +22,8 @@ from tests.support import GIVEN_TABLES, assert_matches_sql, each_query, rows_of,
         reports.stream_fatal_report_join: reports_sql.FATAL_REPORTS,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
 
 
 class Inbox:
@@ -83,7 +83,7 @@ def test_crashes_before_and_after_publishing_lose_and_double_nothing(
 
     for part, crash in enumerate([crash_before, crash_after]):
         inbox.deliver(part)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(Transaction, "commit", crash)
             inbox.job(query, tables).catch_up(target)
         assert target.snapshot().version == part

@@ -1,5 +1,5 @@
 from caseledger.plans import trends, trends_sql
-from tests.support import assert_matches_sql, each_query
+from tests.support import each_query
 
 
 @each_query(
@@ -11,5 +11,5 @@ from tests.support import assert_matches_sql, each_query
         trends.district_growth_trend: trends_sql.MONTHLY_TRENDS,
     }
 )
-def test_matches_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_matches_sql(compare, query, sql):
+    compare(query, sql)
