@@ -11,6 +11,7 @@ from caseledger.functions.arithmetic import or_zero
 from caseledger.sources.scratch import materialize
 
 # A dimension that is too large to broadcast is copied this often, to split each key as many ways.
+# Adaptive execution splits further what is then still too large.
 DIMENSION_COPIES = 64
 
 # ``over_group`` splits a group up to this many ways. Slices without rows cost nothing.

@@ -81,9 +81,11 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, matching columns by position; return them as written."""
-        self.files.setdefault(name, TableFiles(ddl_of(rows)))
+        files = self.files.setdefault(name, TableFiles(ddl_of(rows)))
+        if files.partitioned or files.upsert_key:
+            raise ValueError(f"{name} is changed by partition or by key, not by appending.")
         stored = self[name]
-        return self._add(name, self.files[name], rows.toDF(*stored.columns).to(stored.schema))
+        return self._add(name, files, rows.toDF(*stored.columns).to(stored.schema))
 
     def append_all(self, tables: Tables) -> Tables:
         """Append to several tables side by side, and return the written rows by table."""

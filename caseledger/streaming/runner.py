@@ -65,12 +65,17 @@ class StreamJob:
         """The batch's number is published with its rows, which exposes a replay after a crash."""
         progress = f"last_batch.{self.table}"
         with target.transaction() as changes:
-            if batch_id > changes.notes.get(progress, -1):
+            published = changes.notes.get(progress, -1)
+            if batch_id == published + 1:
                 self.write(changes, batch)
                 changes.notes[progress] = batch_id
-            else:
+            elif batch_id == published:
                 # Spark advances its own state only when the batch is read.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(
+                    f"The checkpoint is at batch {batch_id}, but {self.table} at {published}."
+                )
 
 
 def arrivals(spark: SparkSession, path: str, ddl: str, batch_bytes: int = 2**36) -> DataFrame:

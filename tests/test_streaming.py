@@ -114,3 +114,12 @@ def test_every_line_is_either_clean_or_quarantined_unchanged(spread_out, awkward
 def test_the_table_exists_before_anything_has_arrived(spark, awkward, inbox, target):
     job = inbox.job(reports.track_district_status, open_tables(spark, awkward))
     assert rows_of(job.catch_up(target)) == []
+
+
+def test_a_checkpoint_that_does_not_belong_to_the_table_is_refused(spark, awkward, inbox, target):
+    job = inbox.job(feed.ingest_lines, open_tables(spark, awkward))
+    with target.transaction() as changes:
+        changes.notes[f"last_batch.{job.table}"] = 5
+    inbox.deliver(0)
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
+        job.catch_up(target)
