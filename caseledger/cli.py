@@ -29,8 +29,8 @@ from caseledger.schema import DELIVERIES, DISTRICTS, TABLES
 from caseledger.session import start_session
 from caseledger.sources import deliveries
 from caseledger.sources.catalog import NotReadOnly, run_query
-from caseledger.sources.csv_files import CsvFormat, export_csv
-from caseledger.sources.database import Database
+from caseledger.sources.csv_files import CsvFormat, MissingColumns, export_csv
+from caseledger.sources.database import Database, UnknownTable
 from caseledger.sources.scratch import clear_scratch
 from caseledger.streaming import feed as feed_streams
 from caseledger.streaming import reports as report_streams
@@ -282,15 +282,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit code is 2 for invalid arguments and 1 for refused data or SQL."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "report":
-        try:
+    try:
+        if args.command == "report":
             _report_request(args)
-        except ValueError as error:
-            parser.error(str(error))
+        elif args.command == "analyse":
+            inspect.signature(analyses()[args.name]).bind_partial(**dict(args.values))
+    except (TypeError, ValueError) as error:
+        parser.error(str(error))
     try:
         return getattr(Commands(args), args.command)() or 0
-    except (MalformedFeed, NotReadOnly) as refusal:
-        print(refusal, file=sys.stderr)
+    except (MalformedFeed, MissingColumns, NotReadOnly, UnknownTable) as refusal:
+        print(*refusal.args, file=sys.stderr)
         return 1
     finally:
         if spark := SparkSession.getActiveSession():

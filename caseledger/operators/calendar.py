@@ -16,6 +16,11 @@ def date_range(rows: DataFrame) -> DataFrame:
     return rows.agg(F.min("datum").alias("first_day"), F.max("datum").alias("last_day"))
 
 
+def every_day(rows: DataFrame) -> DataFrame:
+    """One ``datum`` for every day of the ``date_range``."""
+    return date_range(rows).select(F.explode(F.sequence("first_day", "last_day")).alias("datum"))
+
+
 def month_of(day: Column | str = "datum") -> Column:
     return F.trunc(day, "month").alias("month_start")
 

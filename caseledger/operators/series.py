@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.functions.arithmetic import or_zero, totals
+from caseledger.functions.arithmetic import or_zero
 from caseledger.operators.calendar import Calendar
 
 
@@ -23,6 +23,7 @@ def period_steps(
     measures: Sequence[str],
     calendar: Calendar,
     periods: int | None,
+    sort: bool = False,
 ) -> DataFrame:
     """Each entity's sums over the last ``periods`` periods, or to date if that is None, as steps.
 
@@ -30,39 +31,41 @@ def period_steps(
     key and period. The result has the columns of ``entities``, the step's first period in the
     calendar's column, its last in ``until``, and the measures. An entity's steps cover the whole
     calendar. Sums from before the calendar count for as long as they are within reach.
+
+    Every sum is added on its own day and taken away when it falls out of reach. The entity's row
+    goes ahead of these changes, so a single shuffle joins, totals and, with ``sort``, orders them.
     """
     day, first, last = calendar.column, F.lit(calendar.first), F.lit(calendar.last)
+    openers = entities.select(*keys, F.struct(*entities.columns).alias("entity"))
+    relevant = sums.where(F.col(day) <= last).select(*keys, day, *measures)
+    rows = openers.unionByName(relevant, allowMissingColumns=True)
+    rows = rows.repartitionByRange(*keys) if sort else rows.repartition(*keys)
 
     def change(on: Column, sign: int) -> Column:
-        amounts = [(F.col(measure) * sign).alias(measure) for measure in measures]
+        amounts = [(or_zero(measure) * sign).alias(measure) for measure in measures]
         return F.struct(F.greatest(on, first).alias(day), *amounts)
 
-    changes = [change(first, 0), change(F.col(day), 1)]
+    changes = [change(F.col(day), 1)]
     if periods is not None:
         changes.append(change(F.date_add(day, periods * calendar.step), -1))
 
-    in_order = Window.partitionBy(*keys).orderBy(day)
+    in_order = Window.partitionBy(*keys).orderBy(day, F.isnull("entity"))
     to_date = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    attributes = [f"entity.{name}" for name in entities.columns if name not in keys]
     steps = (
-        sums.where(F.col(day) <= last)
-        .repartition(*keys)
-        .select(*keys, F.inline(F.array(*changes)))
+        rows.select(*keys, "entity", F.inline(F.array(*changes)))
         .where(F.col(day) <= last)
-        .groupBy(*keys, day)
-        .agg(*totals(*measures))
         .select(
             *keys,
             day,
-            F.date_sub(F.lead(day).over(in_order), calendar.step).alias("until"),
+            F.first("entity").over(to_date).alias("entity"),
+            F.coalesce(F.date_sub(F.lead(day).over(in_order), calendar.step), last).alias("until"),
             *[F.sum(measure).over(to_date).alias(measure) for measure in measures],
         )
+        .where(F.isnotnull("entity") & (F.col(day) <= F.col("until")))
+        .select(*keys, *attributes, day, "until", *measures)
     )
-    whole_calendar = {day: F.coalesce(day, first), "until": F.coalesce("until", last)}
-    return (
-        entities.where(F.lit(len(calendar) > 0))
-        .join(steps, list(keys), "left")
-        .withColumns({**whole_calendar, **{measure: or_zero(measure) for measure in measures}})
-    )
+    return steps.sortWithinPartitions(*keys, day) if sort else steps
 
 
 def expand(steps: DataFrame, calendar: Calendar) -> DataFrame:

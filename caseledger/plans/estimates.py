@@ -44,7 +44,7 @@ def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     profiles = F.array(*map(profile, feed.columns)).alias("profiles")
     lanes = feed.groupBy(_lane()).agg(profiles).drop("lane")
-    of_no_lines = feed.limit(0).agg(profiles)
+    of_no_lines = feed.where(F.lit(False)).agg(profiles)
     return (
         lanes.union(of_no_lines)
         .select(F.inline("profiles"))

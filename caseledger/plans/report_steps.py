@@ -36,8 +36,7 @@ def report_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_days(spark: SparkSession, folder: str) -> DataFrame:
     """Every day from the first report to the last."""
-    days = F.explode(F.sequence("first_day", "last_day")).alias("datum")
-    return report_date_bounds(spark, folder).select(days)
+    return every_day(open_tables(spark, folder)["meldung"])
 
 
 def trailing_period_days(spark: SparkSession, folder: str, days: int = WEEK) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import total, totals
 from caseledger.operators.calendar import month_of
-from caseledger.operators.series import expand, period_steps
+from caseledger.operators.series import dense_series, expand, period_steps
 from caseledger.plans.cohorts import AGED_15_TO_79, EVERYONE, Cohort
 from caseledger.plans.facts import dated_reports, report_days, sum_counts, with_counts
 from caseledger.schema import MEASURES
@@ -32,7 +32,6 @@ class Level(Enum):
 
 
 _AREA_COLUMNS = {
-    Level.NATION: (),
     Level.STATE: ("land", "land_name"),
     Level.DISTRICT: ("land", "land_name", "krs", "kreis_name"),
 }
@@ -99,20 +98,20 @@ def case_report(tables: Tables, request: ReportRequest) -> DataFrame:
     relevant = days.covers() if request.daily else F.col("datum") <= days.last
     day = F.greatest("datum", F.lit(days.first)).alias("datum")
     reports = cohort.members(tables["meldung"].where(relevant), tables)
-    sums = sum_counts(reports, tables, ["krs", day], MEASURES)
     areas = reported_districts(tables, cohort)
+    sums = sum_counts(reports, tables, ["krs", day], MEASURES).join(areas, "krs")
 
-    order = ["land", "krs"] if level is Level.DISTRICT else ["land"]
+    keys, periods = ["land", "krs"], 1 if request.daily else None
     if level is not Level.DISTRICT:
-        sums = sums.join(areas, "krs").groupBy("land", "datum").agg(*totals(*MEASURES))
+        keys = ["land"]
+        sums = sums.groupBy("land", "datum").agg(*totals(*MEASURES))
         areas = areas.groupBy("land", "land_name").agg(*totals(*populations))
-    steps = period_steps(sums, areas, order[-1:], MEASURES, days, 1 if request.daily else None)
 
     if level is Level.NATION:
-        nation = expand(steps, days).groupBy("datum").agg(*totals(*MEASURES, *populations))
-        return nation.orderBy("datum")
-    series = expand(steps.orderBy(*order, "datum"), days)
-    return series.select(*_AREA_COLUMNS[level], "datum", *MEASURES, *populations)
+        by_state = dense_series(sums, areas, keys, MEASURES, days, periods)
+        return by_state.groupBy("datum").agg(*totals(*MEASURES, *populations)).orderBy("datum")
+    steps = period_steps(sums, areas, keys, MEASURES, days, periods, sort=True)
+    return expand(steps, days).select(*_AREA_COLUMNS[level], "datum", *MEASURES, *populations)
 
 
 FIRST_WEEK_OF_APRIL = ReportRequest(Level.STATE, date(2020, 4, 1), date(2020, 4, 7), AGED_15_TO_79)

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
+from caseledger.operators.calendar import every_day
+from caseledger.schema import REPORTS
 from caseledger.sources.database import Snapshot
 
 
@@ -15,9 +17,15 @@ class NotReadOnly(ValueError):
 
 
 def register_views(tables: Snapshot) -> None:
-    """Give the session a temporary view of each table, fixed to this snapshot."""
+    """Give the session a temporary view of each table, fixed to this snapshot.
+
+    The view ``kalender`` has a ``datum`` for every day from the first report to the last, for
+    queries that want series without gaps.
+    """
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+    if REPORTS.name in tables:
+        every_day(tables[REPORTS.name]).createOrReplaceTempView("kalender")
 
 
 def run_query(

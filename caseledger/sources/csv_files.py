@@ -18,6 +18,10 @@ from caseledger.sources.versions import VersionLog, unique_name
 _NO_FIELD = "\0null\0"
 
 
+class MissingColumns(ValueError):
+    """A file's header lacks fields that the reader needs."""
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """How a set of CSV files is written.
@@ -72,14 +76,14 @@ def fields_named(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns with these names; case is ignored, and a header ``m.0`` answers to ``m_0``."""
     headers = {header.lower().replace(".", "_"): header for header in rows.columns}
     if missing := [name for name in names if name not in headers]:
-        raise ValueError(f"Missing columns {missing}; the header has {rows.columns}.")
+        raise MissingColumns(f"Missing columns {missing}; the header has {rows.columns}.")
     return [_field(headers[name]).alias(name) for name in names]
 
 
 def fields_in_order(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The first columns under these names, whatever the header calls them."""
     if len(rows.columns) < len(names):
-        raise ValueError(f"Expected the fields {list(names)}; the header has {rows.columns}.")
+        raise MissingColumns(f"Expected the fields {list(names)}; the header has {rows.columns}.")
     return [_field(header).alias(name) for header, name in zip(rows.columns, names)]
 
 

@@ -27,6 +27,10 @@ Tables = Mapping[str, DataFrame]
 MAX_UPSERT_FOLDERS = 16
 
 
+class UnknownTable(KeyError):
+    """The database has no table of that name."""
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version by name. Later changes to the database do not show in it."""
 
@@ -40,7 +44,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.files:
-            raise KeyError(f"No table {name}; there are: {', '.join(self.files) or 'none'}.")
+            raise UnknownTable(f"No table {name}; there are: {', '.join(self.files) or 'none'}.")
         return self.files[name].read(self.spark)
 
     def __contains__(self, name: object) -> bool:

@@ -113,6 +113,16 @@ def test_sql_that_changes_data_is_refused(installed, tmp_path):
     assert main(["sql", installed, str(tmp_path), "DELETE FROM meldung"]) == 1
 
 
+def test_mistakes_get_a_short_message(installed, files, tmp_path, capsys):
+    assert main(["report", str(tmp_path / "nothing"), str(tmp_path)]) == 1
+    assert "No table meldung" in capsys.readouterr().err
+    assert main(["refresh", installed, f"--feed={files['groups']}"]) == 1
+    assert "Missing columns" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["analyse", installed, str(tmp_path), "weekly_hotspots", "--set", "plcaes=3"])
+    assert "plcaes" in capsys.readouterr().err
+
+
 def test_a_database_through_its_life(spark, files, tmp_path, capsys):
     database = str(tmp_path / "db")
 

@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException, ParseException
 from caseledger import open_tables
 from caseledger.jobs import exports, exports_sql
 from caseledger.plans import reports_sql
+from caseledger.plans.report_steps_sql import ALL_RUNNING_CASES
 from caseledger.sources.catalog import NotReadOnly, run_query
 from tests.made_up import feed_line
 from tests.support import assert_matches_sql, each_query, rows_of, write_tables
@@ -33,6 +34,13 @@ def test_the_archive_takes_a_separator_and_an_encoding(spark, tmp_path):
     assert_matches_sql(archived, exports_sql.ARCHIVED_FEED, folder)
 
 
+def test_a_user_can_write_a_gap_free_series_in_sql(spark, awkward):
+    sql = """
+        SELECT datum, coalesce(sum(sum(anzahl)) OVER (ORDER BY datum), 0) AS faelle
+        FROM meldung NATURAL JOIN fall RIGHT JOIN kalender USING (datum) GROUP BY datum"""
+    assert_matches_sql(run_query(open_tables(spark, awkward), sql), ALL_RUNNING_CASES, awkward)
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     return open_tables(spark, write_tables(tmp_path / "tables", land=[("SH", "North")]))

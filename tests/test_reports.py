@@ -33,9 +33,29 @@ def test_matches_sql(compare, query, sql):
     compare(query, sql)
 
 
-def test_rows_stay_sorted_across_partitions(spread_out, awkward):
-    report = reports.report_district_daily(spread_out, awkward)
-    assert_matches_sql(report, reports_sql.DISTRICT_DAILY, awkward, ordered=True)
+@pytest.mark.parametrize("level", Level)
+@pytest.mark.parametrize("daily", [False, True])
+@pytest.mark.parametrize("restricted", [False, True])
+def test_every_kind_of_report_stays_sorted_across_partitions(
+    spread_out, awkward, level, daily, restricted
+):
+    limits, conditions = [], []
+    if restricted:
+        limits = [date(2020, 4, 10), date(2020, 9, 1), Cohort(4, 60, "w")]
+        conditions = [
+            "alter_von > 4 AND alter_bis < 60 AND geschlecht = 'w'",
+            "datum BETWEEN '2020-04-10' AND '2020-09-01'",
+        ]
+    request = ReportRequest(level, *limits, daily=daily)
+    sql = reports_sql.case_report(getattr(reports_sql, level.name), *conditions, daily=daily)
+    report = case_report(open_tables(spread_out, awkward), request)
+    assert_matches_sql(report, sql, awkward, ordered=True)
+
+
+def test_the_dense_rows_are_neither_shuffled_nor_sorted(spread_out, awkward):
+    plan = physical_plan(reports.report_district_daily(spread_out, awkward))
+    after_expanding = plan[: plan.index("Generate explode(sequence")]
+    assert "Exchange" not in after_expanding and "Sort" not in after_expanding
 
 
 @pytest.fixture(scope="module")
