@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseledger.functions.vectors import elementwise_mean, euclidean_length
 from caseledger.operators.skew import lookup
 from caseledger.sources.scratch import materialize
 
@@ -21,10 +21,11 @@ def cluster(points: DataFrame, key: str, vector: str, clusters: int, seed: int =
         k_means = KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=200, tol=1e-3)
         assigned = k_means.fit(features).transform(features).drop("features")
 
+    distance = euclidean_length(F.zip_with(vector, "mean", lambda own, mean: own - mean))
     while True:
         centres = _centres(assigned, key, vector)
         measured = lookup(assigned, centres, ["cluster"], "inner", key)
-        measured = measured.withColumn("distance", _distance(vector, "mean"))
+        measured = measured.withColumn("distance", distance)
         used, divisible = centres.agg(F.collect_list("cluster"), F.bool_or("divisible")).first()
         if len(used) == clusters or not divisible:
             return measured.select(*points.columns, "cluster_id", "distance")
@@ -40,12 +41,7 @@ def _centres(assigned: DataFrame, key: str, vector: str) -> DataFrame:
     return materialize(
         assigned.groupBy("cluster").agg(
             F.min(key).alias("cluster_id"),
-            vector_to_array(Summarizer.mean(array_to_vector(F.col(vector)))).alias("mean"),
+            elementwise_mean(vector).alias("mean"),
             (F.min(vector) != F.max(vector)).alias("divisible"),
         )
     )
-
-
-def _distance(left: str, right: str) -> Column:
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

@@ -6,12 +6,14 @@ the districts of such a postcode, and nothing leaves them out.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseledger.functions.vectors import elementwise_sum, scaled
 from caseledger.operators.skew import lookup, over_group
 from caseledger.sources.scratch import materialize
 
@@ -105,30 +107,30 @@ class Neighbours:
     def with_sums(self, values: DataFrame, by: Sequence[str], **sums: str) -> DataFrame:
         """The rows of districts with neighbours, plus each ``name="column"`` summed over these.
 
-        ``values`` needs one row for every linked district and ``by``. The result also counts the
-        district's ``neighbours``. Where ``values`` is stored, adaptive execution can split the
-        join for a district that has very many.
+        ``values`` needs one row for every linked district and ``by``; arrays are summed element by
+        element. The result also counts the district's ``neighbours``. Where ``values`` is stored,
+        adaptive execution can split the join for a district that has very many.
         """
         own = [name for name in values.columns if name not in ("krs", *by)]
         values, sums = values.withColumn("_one", F.lit(1)), {**sums, "neighbours": "_one"}
+        types = dict(values.dtypes)
+        weighted, added = [], []
+        for name, column in sums.items():
+            is_array = types[column].startswith("array")
+            times, add = (scaled, elementwise_sum) if is_array else (operator.mul, F.sum)
+            weighted.append(times(F.col(column), F.col("weight")).alias(name))
+            added.append(add(name).alias(name))
+
         itself = F.col("krs") == F.col("other")
         terms = self._pairs.join(values.withColumnRenamed("krs", "other"), "other").select(
-            "krs",
-            *by,
-            *[F.when(itself, F.col(name)).alias(name) for name in own],
-            *[(F.col(column) * F.col("weight")).alias(name) for name, column in sums.items()],
+            "krs", *by, *[F.when(itself, F.col(name)).alias(name) for name in own], *weighted
         )
         if self._pools is not None:
-            pooled = (
-                self._pools.join(values, "krs")
-                .groupBy("pool", *by)
-                .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-            )
+            members = self._pools.join(values, "krs").withColumn("weight", F.lit(1))
+            pooled = members.select("pool", *by, *weighted).groupBy("pool", *by).agg(*added)
             taken = lookup(self._reach, pooled, ["pool"], "inner", "krs").drop("pool")
             terms = terms.unionByName(taken, allowMissingColumns=True)
-        return terms.groupBy("krs", *by).agg(
-            *[F.max(name).alias(name) for name in own], *[F.sum(name).alias(name) for name in sums]
-        )
+        return terms.groupBy("krs", *by).agg(*[F.max(name).alias(name) for name in own], *added)
 
 
 def _pools_and_reach(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseledger.functions.vectors import euclidean_length, scaled
 from caseledger.operators.skew import sums_before
 from caseledger.sources.scratch import materialize
 
@@ -33,11 +34,11 @@ def most_similar(
     """
     if block_size < 2 * (count + 1):
         raise ValueError(f"Blocks of {block_size} are too small to hold {count} neighbours each.")
-    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
+    # The length stays a column until stored, or Spark would work it out anew for each element.
     units = materialize(
         vectors.toDF("key", "vector")
-        .withColumn("length", F.sqrt(squares))
-        .select("key", F.transform("vector", lambda x: x / F.col("length")).alias("unit"), "length")
+        .withColumn("length", euclidean_length("vector"))
+        .select("key", scaled("vector", 1 / F.col("length")).alias("unit"), "length")
     ).drop("length")
     axes = units.select(F.posexplode("unit")).groupBy("pos").agg(F.avg("col"), F.count("*"))
     per_axis = sorted(axes.collect())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caseledger.functions.arithmetic import or_zero, rate, total
 from caseledger.functions.codes import district_key
 from caseledger.functions.parsing import parse_integer
+from caseledger.functions.vectors import sum_of_elements
 from caseledger.operators.constraints import first_per_key
 from caseledger.operators.skew import flag_known, over_group, sums_before
 from caseledger.plans.cohorts import AGED_60_PLUS, CHILDREN, WOMEN
@@ -106,15 +107,12 @@ def _cases_by_what_is_known(tables: Tables) -> DataFrame:
 def _reallocate(cases: Column, estimates: Column) -> Column:
     """The next estimates. Row and column 0 of ``cases`` hold the unknown sex and age."""
 
-    def summed(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     def estimate(sex: Column, age: Column) -> Column:
-        of_age = summed(F.transform(estimates, lambda row: row[age]))
+        of_age = sum_of_elements(F.transform(estimates, lambda row: row[age]))
         per_estimated_case = (
-            or_zero(F.try_divide(cases[sex + 1][0], summed(estimates[sex])))
+            or_zero(F.try_divide(cases[sex + 1][0], sum_of_elements(estimates[sex])))
             + or_zero(F.try_divide(cases[0][age + 1], of_age))
-            + or_zero(F.try_divide(cases[0][0], summed(F.flatten(estimates))))
+            + or_zero(F.try_divide(cases[0][0], sum_of_elements(F.flatten(estimates))))
         )
         return cases[sex + 1][age + 1] + estimates[sex][age] * per_estimated_case
 

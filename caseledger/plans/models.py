@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero, rate, totals
+from caseledger.functions.vectors import sum_of_elements
 from caseledger.operators.calendar import WEEK, Calendar
 from caseledger.operators.series import dense_series
 from caseledger.operators.skew import lookup
@@ -81,7 +82,7 @@ def _expected_cases(districts: DataFrame, group_factors: dict[str, float]) -> Da
     def weight(cell: Column) -> Column:
         return cell["anzahl"] * or_zero(factors[cell["bev"]])
 
-    weights = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + weight(cell))
+    weights = sum_of_elements(F.transform("cells", weight))
     expected = (weight(F.col("cell")) * F.col("district_factor")).alias("expected_faelle")
     return (
         districts.withColumn("district_factor", or_zero(F.try_divide("district_faelle", weights)))

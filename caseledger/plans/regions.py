@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.functions.arithmetic import incidence, or_zero
+from caseledger.functions.arithmetic import incidence, or_zero, total
 from caseledger.functions.parsing import parse_integer
+from caseledger.functions.vectors import euclidean_length
 from caseledger.operators.calendar import Calendar, month_of
 from caseledger.operators.components import label_components
 from caseledger.operators.neighbours import Neighbours, nearest_source, spanning_edges
-from caseledger.operators.series import dense_series
+from caseledger.operators.series import as_arrays, dense_series, period_steps
 from caseledger.operators.skew import lookup, over_group
 from caseledger.plans.facts import (
     CASES,
@@ -32,8 +33,6 @@ from caseledger.schema import DISTRICT_POSTCODES, POSTCODE_FILE
 from caseledger.sources.database import Tables, open_tables
 from caseledger.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def postcode_links(tables: Tables, districts: DataFrame | None = None) -> DataFrame:
     """The distinct ``(krs, plz)`` of all districts or of the given ones.
@@ -88,34 +87,38 @@ def smooth_incidence_over_neighbours(
     """Weekly incidence steadied until it is half its own value and half its neighbours' mean.
 
     The result is within ``tolerance`` of that fixed point. Without neighbours nothing changes.
+    A district's weeks travel as one array, so a step moves one row per pair of neighbours.
     """
     tables = open_tables(spark, folder)
-    neighbours = Neighbours(postcode_links(tables, inhabited_districts(tables)))
-    start = every_district_week(tables, report_weeks(tables)).select(
-        "krs", "week_start", incidence().alias("incidence"), incidence().alias("smoothed")
-    )
+    weeks, districts = report_weeks(tables), inhabited_districts(tables)
+    neighbours = Neighbours(postcode_links(tables, districts))
+    steps = period_steps(district_cases(tables, weeks), districts, ["krs"], CASES, weeks, 1)
+    curves = as_arrays(steps.withColumn("incidence", incidence()), "krs", "incidence", weeks)
+    start = materialize(curves).withColumn("smoothed", F.col("incidence"))
+
+    def blend(at: Column) -> Column:
+        return (F.col("incidence")[at] + F.col("nearby")[at] / F.col("neighbours")) / 2
 
     def with_residual(state: DataFrame) -> DataFrame:
-        blend = (F.col("incidence") + F.col("nearby") / F.col("neighbours")) / 2
-        summed = neighbours.with_sums(state, ["week_start"], nearby="smoothed")
-        return summed.withColumn("residual", blend - F.col("smoothed"))
+        residual = F.transform("smoothed", lambda now, at: blend(at) - now)
+        summed = neighbours.with_sums(state, [], nearby="smoothed")
+        return materialize(summed.withColumn("residual", residual).drop("nearby"))
 
     def advance(state: DataFrame, size: float) -> DataFrame:
-        smoothed = F.col("smoothed") + size * F.col("residual")
+        smoothed = F.zip_with("smoothed", "residual", lambda now, residual: now + size * residual)
         return state.withColumn("smoothed", smoothed).select(*start.columns)
 
-    first = materialize(with_residual(start))
-    norms = first.groupBy("week_start").agg(F.expr("sqrt(sum(neighbours * pow(residual, 2))) norm"))
-    (norm,) = norms.agg(or_zero(F.max("norm"))).first()
-    first_size, *sizes = _chebyshev_steps(2 * norm / tolerance)
-
-    state = advance(first, first_size)
-    for done, size in enumerate(sizes, start=1):
-        state = advance(with_residual(state), size)
-        if done % _STEPS_PER_CHECKPOINT == 0 and done < len(sizes):
-            state = materialize(state)
-    isolated = start.join(neighbours.links.select("krs").distinct(), "krs", "left_anti")
-    return state.unionByName(isolated)
+    state = with_residual(start)
+    squares = F.col("neighbours") * F.pow(euclidean_length("residual"), 2)
+    (norm,) = state.agg(F.sqrt(total(squares))).first()
+    *sizes, last_size = _chebyshev_steps(2 * norm / tolerance)
+    for size in sizes:
+        state = with_residual(advance(state, size))
+
+    settled = advance(state, last_size).unionByName(start.join(state, "krs", "left_anti"))
+    by_week = F.posexplode(F.arrays_zip("incidence", "smoothed")).alias("at", "week")
+    week_start = F.date_add(F.lit(weeks.first), F.col("at") * weeks.step).alias("week_start")
+    return settled.select("krs", by_week).select("krs", week_start, "week.*")
 
 
 def _chebyshev_steps(shrink_by: float) -> list[float]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero, total
-from caseledger.operators.calendar import WEEK, date_range
+from caseledger.operators.calendar import WEEK, date_range, every_day
 from caseledger.operators.series import dense_series
 from caseledger.operators.skew import lookup
 from caseledger.plans.cohorts import AGED_15_TO_79, Cohort
