@@ -163,8 +163,8 @@ def forecast_district_cases(spark: SparkSession, folder: str, back_test: int = 8
         F.struct(F.lit(share).alias("steadying"), F.lit(weight).alias("trend"))
         for share, weight in product(STEADYING, TREND_WEIGHTS)
     ]
-    # Decimals add up the same in any order, so that close calls fall the same way on every run.
-    error = F.abs(forecast - F.col("faelle")).cast("decimal(28,3)")
+    # Integers add up the same in any order, so that close calls fall the same way on every run.
+    error = (F.abs(forecast - F.col("faelle")) * 1000).cast("bigint")
     earlier = Window.partitionBy("model").orderBy("week_start")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     chosen = (

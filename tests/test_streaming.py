@@ -123,3 +123,13 @@ def test_a_checkpoint_that_does_not_belong_to_the_table_is_refused(spark, awkwar
     inbox.deliver(0)
     with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
         job.catch_up(target)
+
+
+def test_a_table_of_several_folders_is_replayed_whole(spark, awkward, target):
+    stored = open_tables(spark, awkward)
+    with target.transaction() as changes:
+        changes.replace_all({name: stored[name] for name in ("fall", "todesfall")})
+        for half in ("krs = 1010", "NOT krs <=> 1010"):
+            changes.append("meldung", stored["meldung"].where(half).repartition(2))
+    matches = reports.stream_fatal_report_join(spark, target.root)
+    assert_matches_sql(matches, reports_sql.FATAL_REPORTS, awkward)
