@@ -58,6 +58,8 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, database, m
             changes.upsert("latest", spark.sql(f"VALUES {rows} AS t(key, value)"), ["key"])
     assert rows_of(database.snapshot()["latest"]) == [(1, "e"), (2, "c"), (3, "f"), (3, "g")]
     assert len(database.snapshot().files["latest"].folders) == 2
+    with pytest.raises(ValueError, match="not by appending"):
+        database.begin().append("latest", spark.sql("SELECT 1, 'h'"))
 
 
 def test_a_copied_database_reads_its_own_files(spark, database, tmp_path):

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,14 @@ from caseledger.sources.database import Transaction
 from caseledger.streaming import feed, feed_sql, reports, reports_sql
 from caseledger.streaming.runner import arrivals
 from tests import made_up
-from tests.support import GIVEN_TABLES, assert_matches_sql, each_query, rows_of, write_rows
+from tests.support import (
+    GIVEN_TABLES,
+    assert_matches_sql,
+    each_query,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 
 @each_query(
@@ -133,3 +142,22 @@ def test_a_table_of_several_folders_is_replayed_whole(spark, awkward, target):
             changes.append("meldung", stored["meldung"].where(half).repartition(2))
     matches = reports.stream_fatal_report_join(spark, target.root)
     assert_matches_sql(matches, reports_sql.FATAL_REPORTS, awkward)
+
+
+def test_a_late_report_merges_two_outbreaks_while_the_stream_runs(spark, inbox, target, tmp_path):
+    facts = made_up.stored_facts([(1, "w80_pl", date(2020, 3, day), 2) for day in (1, 29, 15)])
+    folder = write_tables(tmp_path, kreis=[(1, None, None)], bev_gruppe=made_up.GROUPS, **facts)
+    job = inbox.job(reports.track_elderly_outbreaks, open_tables(spark, folder))
+    running = job.start(target, every="100 milliseconds")
+
+    def outbreaks_after(name, rows):
+        write_rows(tmp_path / name, "meldung", rows)
+        (tmp_path / name).rename(inbox.folder / "meldung" / name)
+        running.processAllAvailable()
+        return [(row[1].day, row[2].day, row[4]) for row in rows_of(target.snapshot()[job.table])]
+
+    try:
+        assert outbreaks_after("early.parquet", facts["meldung"][:2]) == [(1, 1, 2), (29, 29, 2)]
+        assert outbreaks_after("late.parquet", facts["meldung"][2:]) == [(1, 29, 6)]
+    finally:
+        running.stop()
