@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.operators.skew import over_group
+from caseledger.session import let_workers_import
 from caseledger.sources.scratch import materialize
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
@@ -34,6 +35,16 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", key))
 
 
+def merge_trees(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's ``root``, the smallest position in its tree, once the edges have been added."""
+    while (root[left] != root[right]).any():
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_in_tasks(edges: DataFrame) -> DataFrame:
     """Equivalent edges that point from a node to the smallest one its task sees it joined to."""
 
@@ -41,16 +52,11 @@ def _merge_in_tasks(edges: DataFrame) -> DataFrame:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
             keys, positions = np.unique(ends, return_inverse=True)
-            left, right = positions.reshape(2, -1)
-            root = np.arange(len(keys))
-            while (root[left] != root[right]).any():
-                lower, higher = np.sort([root[left], root[right]], axis=0)
-                np.minimum.at(root, higher, lower)
-                while (root[root] != root).any():
-                    root = root[root]
+            root = merge_trees(np.arange(len(keys)), *positions.reshape(2, -1))
             moved = keys != keys[root]
             yield pa.record_batch({"node": keys[moved], "parent": keys[root][moved]})
 
+    let_workers_import(edges.sparkSession)
     # Rebalancing keeps a parent's edges together, unless they are too many for one task.
     together = edges.hint("rebalance", "parent")
     return materialize(together.mapInArrow(merge, "node bigint, parent bigint").distinct())

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero
 from caseledger.sources.scratch import materialize
 
-# A dimension that is too large to broadcast is copied this often, to split each key as many ways.
-# Adaptive execution splits further what is then still too large.
-DIMENSION_COPIES = 64
+# The keys of a stream cannot be counted beforehand, so each of them is split this many ways.
+STREAM_KEY_WAYS = 64
 
 # ``over_group`` splits a group up to this many ways. Slices without rows cost nothing.
 GROUP_SLICES = 4096
@@ -29,20 +28,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle of this session starts with."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
     """Join many ``rows``, at rest or streaming, to a dimension with few rows per key.
 
-    A small dimension is broadcast. Otherwise the rows of each key are spread by ``spread_by``, a
-    column with many values, over copies of the dimension. ``how`` must not keep unmatched
-    dimension rows.
+    A small dimension is broadcast. Otherwise the keys are counted first, and the rows of each hot
+    key are spread by ``spread_by``, a column with many values, over copies of its dimension rows.
+    ``how`` must not keep unmatched dimension rows.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    salts = F.sequence(F.lit(0), F.lit(DIMENSION_COPIES - 1))
-    copies = dimension.withColumn("_salt", F.explode(salts))
-    salted = rows.withColumn("_salt", _salt(spread_by, DIMENSION_COPIES))
+    ways = F.lit(STREAM_KEY_WAYS) if rows.isStreaming else _ways_to_split(rows, keys)
+    if ways is None:
+        return rows.join(dimension, list(keys), how)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salted = rows.withColumn("_salt", _salt(spread_by, ways))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -98,7 +104,26 @@ def sums_before(
     return _join_back(parted, offsets, [*keys, "_range"]).select(*rows.columns, *sums)
 
 
-def _salt(column: str, ways: int) -> Column:
+def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many slices of half a partition a key's rows fall; None if one holds every key's.
+
+    There cannot be more hot keys than such slices, which bounds what is fetched.
+    """
+    slices = 2 * shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    sizes = dict(counts.orderBy(F.desc("count")).take(slices + 1))
+    total = sizes.pop(None, 0)
+    hot = {value: -(-size * slices // total) for value, size in sizes.items()}
+    hot = {value: ways for value, ways in hot.items() if ways > 1}
+    if not hot:
+        return None
+    values = F.lit(list(hot)).cast("array<bigint>")
+    ways = F.map_from_arrays(values, F.lit(list(hot.values())))
+    return F.when(key.isin(*hot), ways[key]).otherwise(1)
+
+
+def _salt(column: str, ways: int | Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(ways)).cast("int")
 
 
