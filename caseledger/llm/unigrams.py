@@ -1,0 +1,112 @@
+"""An add-one word model, the yardstick for stronger language models.
+
+Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseledger.functions.arithmetic import or_zero
+from caseledger.llm.batches import map_slices, text_or_empty, unused_name, with_computed
+from caseledger.operators.skew import lookup
+from caseledger.sources.scratch import materialize, short_lived_shuffles
+
+# Work is done once per distinct word of a slice, so larger slices than usual pay.
+WORD_SLICE_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of several texts, end to end, as codes into their vocabulary.
+
+    The end token is the empty string, so every text has at least one token.
+    """
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+        lists = pc.ascii_split_whitespace(ended)
+        coded = lists.flatten().dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy()[:-1])
+
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts)
+
+
+def count_tokens(docs: DataFrame, *, text: str = "text") -> DataFrame:
+    """``(token, count)`` over all documents, as a table in the shared folder."""
+
+    def count(texts: pa.Array):
+        tokens = Tokens.of(texts)
+        return tokens.vocabulary, np.bincount(tokens.codes)
+
+    texts = docs.select(text_or_empty(text))
+    partial = map_slices(texts, count, "token string, count bigint", WORD_SLICE_BYTES)
+    with short_lived_shuffles(docs.sparkSession):
+        return materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
+
+
+def score_unigrams(
+    docs: DataFrame, counts: DataFrame, *, text: str = "text", common_tokens: int = 1 << 19
+) -> DataFrame:
+    """Replace the text by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+    The score sums log10((count + 1) / (all tokens + distinct tokens + 1)). The ``common_tokens``
+    most frequent tokens are broadcast and all others joined, so that bound changes no result.
+    Every row gets a result of its own, and a null text is empty.
+    """
+    total, distinct = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
+    common = F.col("count") >= lowest_kept_count(counts, common_tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(counts.where(common).toArrow())
+
+    def score_common(texts: pa.Array):
+        tokens = Tokens.of(texts)
+        found = pc.index_in(tokens.vocabulary, shared.value["token"].combine_chunks())
+        seen = shared.value["count"].take(found).fill_null(0).to_numpy()[tokens.codes]
+        lengths = np.diff(tokens.starts, append=len(seen))
+        known = tokens.sum_by_text(np.sign(seen))
+        others = tokens.vocabulary.take(tokens.codes[seen == 0])
+        others = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths - known)), others)
+        return lengths, known, tokens.sum_by_text(np.log10(seen + 1)), others
+
+    row, rare, rest = unused_name(), unused_name(), unused_name()
+    ddl = f"n_tokens bigint, n_known bigint, base_score double, {rare} array<string>"
+    scored = with_computed(docs, score_common, ddl, text_or_empty(text), slice_size=WORD_SLICE_BYTES)
+    scored = materialize(scored.drop(text).withColumn(row, F.monotonically_increasing_id()))
+
+    uses = scored.select(row, F.explode(rare).alias("token"))
+    sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("score"))
+    with short_lived_shuffles(docs.sparkSession):
+        matched = lookup(uses, counts.where(~common), ["token"], "inner", row)
+        by_row = materialize(matched.groupBy(row).agg(sums.alias(rest)))
+    numerators = F.col("base_score") + or_zero(F.col(rest)["score"])
+    results = {
+        "n_known": F.col("n_known") + or_zero(F.col(rest)["known"]),
+        "train_tokens": F.lit(total).cast("bigint"),
+        "base_score": numerators - F.col("n_tokens") * math.log10(total + distinct + 1),
+    }
+    return scored.join(by_row, row, "left").withColumns(results).drop(row, rare, rest)
+
+
+def lowest_kept_count(counts: DataFrame, limit: int) -> int:
+    """The lowest ``count`` that at most ``limit`` rows reach.
+
+    Counts that sum to N take fewer than sqrt(2N) different values, so their histogram is small.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    top = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    beyond = top["count"].to_numpy()[np.cumsum(top["rows"].to_numpy()) > limit]
+    return int(beyond.max(initial=0)) + 1
