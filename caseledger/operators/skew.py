@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -105,17 +106,18 @@ def sums_before(
 
 
 def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many slices of half a partition a key's rows fall; None if one holds every key's.
+    """Into how many slices each key's rows are split; None if no key is hot.
 
-    There cannot be more hot keys than such slices, which bounds what is fetched.
+    A hot key fills over half a partition, so there are few enough of them to fetch. Its slices are
+    much smaller, since chance puts several into one partition.
     """
-    slices = 2 * shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
     counts = rows.select(key.alias("key")).rollup("key").count()
-    sizes = dict(counts.orderBy(F.desc("count")).take(slices + 1))
+    sizes = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     total = sizes.pop(None, 0)
-    hot = {value: -(-size * slices // total) for value, size in sizes.items()}
-    hot = {value: ways for value, ways in hot.items() if ways > 1}
+    filled = {value: size * partitions / total for value, size in sizes.items()}
+    hot = {value: math.ceil(16 * share) for value, share in filled.items() if share > 0.5}
     if not hot:
         return None
     values = F.lit(list(hot)).cast("array<bigint>")

@@ -56,10 +56,9 @@ def write_csv_file(path: Path, rows: Iterable[Sequence], encoding: str = "utf-8"
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, as Spark spells them, and the rows."""
     with duckdb.connect() as connection:
-        for name in GIVEN_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         answer = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in answer.types]
         return list(zip(answer.columns, types)), answer.fetchall()

@@ -113,3 +113,9 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spread_out):
     joined = lookup(rows, spread_out.range(8000).toDF("key"), ["key"], "inner", "id")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
+def test_a_lookup_without_hot_keys_copies_no_dimension_row(spread_out):
+    rows = spread_out.range(8000).selectExpr("id", "id % 100 AS key")
+    joined = lookup(rows, spread_out.range(8000).toDF("key"), ["key"], "inner", "id")
+    assert "Generate" not in physical_plan(joined)
