@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-import json
-import warnings
 from datetime import timedelta
 from itertools import product
 
@@ -14,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero, rate, totals
-from caseledger.functions.vectors import sum_of_elements
 from caseledger.operators.calendar import WEEK, Calendar
+from caseledger.operators.margins import fit_margins
 from caseledger.operators.series import dense_series
 from caseledger.operators.skew import lookup
 from caseledger.plans.facts import (
@@ -29,66 +27,22 @@ from caseledger.plans.facts import (
 from caseledger.sources.database import open_tables
 from caseledger.sources.scratch import materialize
 
-# The rate model keeps one factor per group in memory, and so refuses more groups than these.
-MAX_GROUPS = 10_000
-
 # A forecast is chosen among all combinations of these; 0 and 0 repeats the previous week.
 STEADYING = (0.0, 0.25, 0.5, 0.75)
 TREND_WEIGHTS = (0.0, 0.5, 1.0)
 _STEADYING_WEEKS = 4
 
 
-def case_rate_model(
-    spark: SparkSession, folder: str, tolerance: float = 1e-11, max_iterations: int = 500
-) -> DataFrame:
+def case_rate_model(spark: SparkSession, folder: str, tolerance: float = 1e-11) -> DataFrame:
     """Each group's cases in each district, against those that district and group alone explain.
 
     Expected cases are inhabitants times a district factor times a group factor, at the Poisson
-    maximum likelihood. They are found by scaling districts and groups in turn until both match
-    their observed totals. A district's cells share one row, so an iteration is a single scan.
+    maximum likelihood, where they match the observed totals of every district and every group.
     """
     cells = population_cells(open_tables(spark, folder))
-    districts = materialize(
-        cells.withColumn("faelle", F.greatest("faelle", F.lit(0)))
-        .groupBy("krs")
-        .agg(
-            F.collect_list(F.struct("bev", "anzahl", "faelle")).alias("cells"),
-            F.sum("faelle").alias("district_faelle"),
-        )
-    )
-    observed = districts.select(F.inline("cells")).groupBy("bev").agg(*totals("faelle", "anzahl"))
-    groups = observed.where("faelle > 0").take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"The population has cases in more than {MAX_GROUPS} groups.")
-    factors = {group.bev: group.faelle / group.anzahl for group in groups}
-
-    for _ in range(max_iterations):
-        fitted = _expected_cases(districts, factors).where("expected_faelle > 0")
-        expected = dict(fitted.groupBy("bev").sum("expected_faelle").collect())
-        corrections = {group.bev: group.faelle / expected[group.bev] for group in groups}
-        factors = {bev: factors[bev] * correction for bev, correction in corrections.items()}
-        if all(abs(correction - 1) <= tolerance for correction in corrections.values()):
-            break
-    else:
-        warnings.warn(f"The rates did not settle in {max_iterations} iterations.", stacklevel=2)
+    cells = materialize(cells.withColumn("faelle", F.greatest("faelle", F.lit(0))))
     excess = F.try_divide("faelle", "expected_faelle")
-    return _expected_cases(districts, factors).withColumn("excess_ratio", excess)
-
-
-def _expected_cases(districts: DataFrame, group_factors: dict[str, float]) -> DataFrame:
-    """The cells, with each district's cases shared out by inhabitants times group factor."""
-    factors = F.from_json(F.lit(json.dumps(group_factors)), "map<string, double>")
-
-    def weight(cell: Column) -> Column:
-        return cell["anzahl"] * or_zero(factors[cell["bev"]])
-
-    weights = sum_of_elements(F.transform("cells", weight))
-    expected = (weight(F.col("cell")) * F.col("district_factor")).alias("expected_faelle")
-    return (
-        districts.withColumn("district_factor", or_zero(F.try_divide("district_faelle", weights)))
-        .withColumn("cell", F.explode("cells"))
-        .select("krs", "cell.bev", "cell.faelle", expected)
-    )
+    return fit_margins(cells, tolerance).drop("anzahl").withColumn("excess_ratio", excess)
 
 
 def fatality_risk_model(spark: SparkSession, folder: str, hold_out_every: int = 5) -> DataFrame:

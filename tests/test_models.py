@@ -20,6 +20,35 @@ def test_case_rates_match_sql(spark, folder):
     assert_matches_sql(models.case_rate_model(spark, folder), models_sql.FITTED_CASE_RATES, folder)
 
 
+def assert_equal_totals(fitted):
+    for margin in ("krs", "bev"):
+        totals = fitted.groupBy(margin).sum("faelle", "expected_faelle")
+        for _, observed, expected in totals.collect():
+            assert expected == pytest.approx(observed, rel=1e-10, abs=0)
+
+
+def test_expected_and_observed_totals_are_equal(spark, folder):
+    assert_equal_totals(models.case_rate_model(spark, folder))
+
+
+def test_totals_are_equal_where_they_force_a_cell_to_zero(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        kreis=[(1, None, None), (2, None, None)],
+        bevoelkerung=[(1, "m", 1000), (1, "w", 1000), (2, "m", 1000)],
+        **made_up.stored_facts([(1, "w", None, 1000), (2, "m", None, 1000)]),
+    )
+    assert_equal_totals(models.case_rate_model(spark, folder))
+
+
+def test_any_number_of_groups_is_fitted(spark, tmp_path):
+    cells = [(krs, f"g{group}", 50 + group % 7 * krs) for krs in (1, 2) for group in range(11_000)]
+    facts = made_up.stored_facts([(krs, bev, None, 1 + heads % 5) for krs, bev, heads in cells])
+    districts = [(1, None, None), (2, None, None)]
+    folder = write_tables(tmp_path, kreis=districts, bevoelkerung=cells, **facts)
+    assert_equal_totals(models.case_rate_model(spark, folder))
+
+
 def test_every_held_out_report_gets_a_proper_risk(spark, folder):
     reports = in_fixed_order(sql_rows(models_sql.REPORTS_WITH_OUTCOME, folder))
     scored = rows_of(models.fatality_risk_model(spark, folder))
