@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+_LOAD_COLUMNS = {"line_no", "offered", "reason"}
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -26,6 +29,27 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
 
+    @classmethod
+    def from_dict(cls, fields: Mapping) -> Table:
+        """The table that a JSON object with these fields declares."""
+        links = tuple(ForeignKey(**link) for link in fields.get("foreign_keys", ()))
+        lists = {name: tuple(fields.get(name, ())) for name in ("key", "required")}
+        return cls(**{**fields, **lists, "foreign_keys": links})
+
+    def check_against(self, known: Mapping[str, Table]) -> None:
+        """Raise ``ValueError`` unless this table can be declared beside the ``known`` ones."""
+        if not all(re.fullmatch("[a-z][a-z0-9_]*", name) for name in (self.name, *self.columns)):
+            raise ValueError(f"{self.name}: names must be lower-case letters, digits and _.")
+        if taken := _LOAD_COLUMNS & self.columns.keys():
+            raise ValueError(f"{self.name}: loads need the column names {sorted(taken)}.")
+        linked = [link.column for link in self.foreign_keys]
+        ruled = {*self.key, *self.required, *self.max_lengths, *linked}
+        if not self.key or not ruled <= self.columns.keys():
+            raise ValueError(f"{self.name} needs a key, and its rules must name its own columns.")
+        for link in self.foreign_keys:
+            if link.parent not in known or known[link.parent].key != (link.column,):
+                raise ValueError(f"{self.name}.{link.column} is not the key of {link.parent}.")
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
@@ -83,6 +107,7 @@ POPULATION = Table(
     {"krs": "bigint", "bev": "string", "anzahl": "bigint"},
     key=("krs", "bev"),
     foreign_keys=(_OF_DISTRICT, ForeignKey("bev", "bev_gruppe", cascade=True)),
+    max_lengths={"bev": 6},
 )
 REPORTS = Table(
     "meldung",

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.schema import DELIVERIES, TABLES, Table
@@ -19,11 +19,11 @@ from caseledger.session import run_together
 from caseledger.sources.files import Folder
 from caseledger.sources.scratch import scratch_folder
 from caseledger.sources.table_files import TableFiles, ddl_of
-from caseledger.sources.versions import VersionLog, unique_name
+from caseledger.sources.versions import UNIQUE_NAMES, VersionLog, unique_name, version_in
 
 Tables = Mapping[str, DataFrame]
 
-# An upserted table is rewritten as one folder when readers would have to merge more than these.
+# The newest folders of an upserted partition are merged once it has more than these.
 MAX_UPSERT_FOLDERS = 16
 
 
@@ -42,6 +42,19 @@ class Snapshot(Mapping[str, DataFrame]):
         self.files = files
         self.notes = notes
 
+    @property
+    def declared(self) -> dict[str, Table]:
+        """The built-in tables and those that users have added, parents before their children."""
+        own = map(Table.from_dict, self.notes.get("own_tables", ()))
+        return TABLES | {table.name: table for table in own}
+
+    def in_partitions(self, name: str, values: DataFrame) -> DataFrame:
+        """An upserted table's rows in the partitions that the one column of ``values`` names."""
+        parts = values.select(values[0].cast("string")).distinct().collect()
+        wanted, files = {f"_part={part}" for (part,) in parts}, self.files[name]
+        folders = [folder for folder in files.folders if posixpath.basename(folder) in wanted]
+        return dataclasses.replace(files, folders=folders).read(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.files:
             raise UnknownTable(f"No table {name}; there are: {', '.join(self.files) or 'none'}.")
@@ -70,8 +83,17 @@ class Transaction(Snapshot):
         self.base = base
 
     def create(self, *tables: Table) -> None:
-        """Add empty typed tables; those that exist stay as they are."""
+        """Add empty typed tables; those that exist stay as they are.
+
+        The declaration of a table that is not built in is stored, so that later runs know it.
+        """
         for table in tables:
+            if table.name not in (*self.declared, *self.files, *DELIVERIES):
+                table.check_against(self.declared)
+                own = [*self.notes.get("own_tables", ()), dataclasses.asdict(table)]
+                self.notes["own_tables"] = own
+            elif self.declared.get(table.name) != table:
+                raise ValueError(f"The name {table.name} belongs to another table.")
             self.files.setdefault(table.name, TableFiles(table.ddl))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -105,15 +127,30 @@ class Transaction(Snapshot):
         self.files[name] = TableFiles(ddl_of(rows), bucket_column=column, buckets=buckets)
         self.replace(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], partition: Column | None = None
+    ) -> DataFrame:
         """Let ``rows`` supersede all stored rows with the same ``key``; return them as written.
 
-        Only the new rows are written, so frequent small changes do not rewrite a large table.
+        ``partition`` is a date or a small number that follows from the key. Only the new rows are
+        written, and other partitions are left alone. Now and then a partition's small new folders
+        are merged, but an old one only once as much has come after it, so that a row is rewritten
+        a logarithmic number of times.
         """
-        files = self.files.get(name, TableFiles(ddl_of(rows)))
-        if len(files.folders) >= MAX_UPSERT_FOLDERS:
-            files = self._write(name, self[name])
-        return self._add(name, dataclasses.replace(files, upsert_key=list(key)), rows)
+        files = self.files.get(name) or TableFiles(ddl_of(rows))
+        if files.folders and not files.upserts:
+            raise ValueError(f"{name} holds rows that were not upserted.")
+        files = dataclasses.replace(files, upsert_key=list(key), upserts=files.upserts + 1)
+        rows = rows.withColumn("_write", F.lit(files.upserts).cast("bigint"))
+        if partition is None:
+            written = self._write_parts(name, rows.withColumn("_part", F.lit(0)), "_part")
+        else:
+            parted = rows.withColumn("_part", partition).hint("rebalance", "_part")
+            written = self._write_parts(name, parted, "_part")
+        self.files[name] = dataclasses.replace(files, folders=[*files.folders, *written])
+        for folder in written:
+            self._merge_newest(name, posixpath.basename(folder))
+        return TableFiles(files.ddl, written).read(self.spark)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Iterable[object] | None = None
@@ -125,13 +162,11 @@ class Transaction(Snapshot):
         kept: list[str] = []
         if values is not None:
             values = list(values)
-            rows = rows.where(F.col(column).isin(values))
+            rows = rows.where(F.col(column).cast("string").isin([*map(str, values)]))
             replaced = {f"{column}={value}" for value in values}
             stored = self.files[name].folders if name in self else ()
             kept = [folder for folder in stored if posixpath.basename(folder) not in replaced]
-        base = self._new_folder(name)
-        rows.write.partitionBy(column).parquet(base)
-        written = [f"{base}/{part}" for part in Folder(self.spark, base).names(f"{column}=*")]
+        written = self._write_parts(name, rows, column)
         self.files[name] = TableFiles(ddl_of(rows), [*kept, *written], partitioned=True)
 
     def commit(self) -> None:
@@ -146,7 +181,26 @@ class Transaction(Snapshot):
         self._log.publish(self.version, {"tables": tables, "notes": self.notes})
 
     def _new_folder(self, name: str) -> str:
-        return f"{self._log.folder.path}/{name}/{unique_name(self.version)}"
+        return self._log.folder.claim(f"{name}/{unique_name(self.version)}")
+
+    def _write_parts(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        base = self._new_folder(name)
+        rows.write.partitionBy(column).parquet(base)
+        return [f"{base}/{part}" for part in Folder(self.spark, base).names(f"{column}=*")]
+
+    def _merge_newest(self, name: str, part: str) -> None:
+        files = self.files[name]
+        own = [folder for folder in files.folders if posixpath.basename(folder) == part]
+        if len(own) <= MAX_UPSERT_FOLDERS:
+            return
+        sizes = [Folder(self.spark, posixpath.dirname(folder)).size(part) for folder in own]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        if not (merged := own[next(outgrown, len(own)) :]):
+            return
+        target = f"{self._new_folder(name)}/{part}"
+        dataclasses.replace(files, folders=merged).read_newest(self.spark).write.parquet(target)
+        kept = [folder for folder in files.folders if folder not in merged]
+        self.files[name] = dataclasses.replace(files, folders=[*kept, target])
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         layout = self.files.get(name) or TableFiles(ddl_of(rows))
@@ -191,6 +245,24 @@ class Database:
         yield changes
         changes.commit()
 
+    def free_replaced(self) -> list[str]:
+        """Free the table folders that the current version does not use; earlier versions end.
+
+        Those that this process wrote are deleted. The library deletes nothing that an earlier run
+        made, so the paths of such folders are returned, for their owner to remove. Folders of a
+        change that is still under way are neither.
+        """
+        current, root = self.snapshot(), self._log.folder
+        used = [folder for files in current.files.values() for folder in files.folders]
+        used = {*used, *map(posixpath.dirname, used)}
+        replaced = [
+            f"{table}/{name}"
+            for table in current
+            for name in root.names(f"{table}/{UNIQUE_NAMES}")
+            if version_in(name) <= current.version and f"{self.root}/{table}/{name}" not in used
+        ]
+        return [f"{self.root}/{name}" for name in replaced if not root.remove_own(name)]
+
     def _locate(self, folder: str) -> str:
         """A database's own folders are recorded relative to it, so that it can be moved."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
@@ -215,12 +287,19 @@ def working_copy(source: Snapshot, names: Iterable[str] | None = None) -> Databa
     No data is copied: the new database points at the source's files, which it never changes.
     """
     database = Database(source.spark, scratch_folder(source.spark, "database"))
-    names = [name for name in TABLES if name in source] if names is None else names
+    names = [name for name in source.declared if name in source] if names is None else names
     with database.transaction() as changes:
         changes.files.update({name: source.files[name] for name in names})
+        if "own_tables" in source.notes:
+            changes.notes["own_tables"] = source.notes["own_tables"]
     return database
 
 
+def awaits_load(tables: Tables, delivery: Table, table: Table) -> bool:
+    """Whether a raw delivery is at hand while the table that it is loaded into has no rows."""
+    return delivery.name in tables and (table.name not in tables or tables[table.name].isEmpty())
+
+
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     """``(table_name, row_count)`` for each named table."""
     counts = (

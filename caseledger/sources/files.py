@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process has made. Nothing else is ever deleted.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder on the file system that its path names (local, HDFS, an object store)."""
@@ -50,3 +53,22 @@ class Folder:
         target = self._resolve(new_name)
         self._fs.mkdirs(target.getParent())
         return not self._fs.exists(target) and self._fs.rename(self._resolve(name), target)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def claim(self, name: str) -> str:
+        """The path for a file or folder that this process is about to make under a unique name."""
+        _made_here.add(path := f"{self.path}/{name}")
+        return path
+
+    def is_own(self, name: str) -> bool:
+        return f"{self.path}/{name}" in _made_here
+
+    def remove_own(self, name: str) -> bool:
+        """Delete a file or folder if this process has made it, and tell whether it had."""
+        if own := self.is_own(name):
+            self._fs.delete(self._resolve(name), True)
+            _made_here.discard(f"{self.path}/{name}")
+        return own

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 class TableFiles:
     """Where a table's rows lie, oldest folder first.
 
-    The folders are partitions if ``partitioned``. With an ``upsert_key``, only the newest folder
-    that has a key counts for it. Tables with the same ``buckets`` join without a shuffle.
+    The folders are partitions if ``partitioned``. With an ``upsert_key``, rows carry in ``_write``
+    which of the ``upserts`` brought them, and only the newest of a key count. Tables with the same
+    ``buckets`` join without a shuffle.
     """
 
     ddl: str
@@ -27,6 +28,7 @@ class TableFiles:
     buckets: int = 0
     partitioned: bool = False
     upsert_key: list[str] = field(default_factory=list)
+    upserts: int = 0
 
     def write(self, rows: DataFrame, folder: str) -> TableFiles:
         """Write ``rows`` to a new folder, in this table's buckets if it has any."""
@@ -40,8 +42,8 @@ class TableFiles:
         return TableFiles(ddl_of(rows), [folder], column, self.buckets)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.upsert_key and len(self.folders) > 1:
-            return self._read_newest(spark)
+        if self.upsert_key and self.upserts > 1:
+            return self.read_newest(spark).drop("_write")
         if self.partitioned and self.folders:
             return self._read_partitions(spark)
         # Spark 4.1 fails to join a union of bucketed scans, so several folders are read plainly.
@@ -49,14 +51,10 @@ class TableFiles:
             return self._read_buckets(spark, self.folders[0])
         return spark.read.schema(self.ddl).parquet(*self.folders)
 
-    def _read_newest(self, spark: SparkSession) -> DataFrame:
-        parts = (
-            spark.read.schema(self.ddl).parquet(folder).withColumn("_write", F.lit(position))
-            for position, folder in enumerate(self.folders)
-        )
+    def read_newest(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.schema(f"{self.ddl}, _write bigint").parquet(*self.folders)
         newest_first = Window.partitionBy(*self.upsert_key).orderBy(F.desc("_write"))
-        ranked = reduce(DataFrame.union, parts).withColumn("_age", F.rank().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_write", "_age")
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
     def _read_partitions(self, spark: SparkSession) -> DataFrame:
         by_write: dict[str, list[str]] = {}

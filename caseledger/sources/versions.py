@@ -1,12 +1,13 @@
 """Publishing files all at once: write them to a new folder, then name it in a small manifest.
 
 Readers follow the newest manifest, so they never see half of a change, and the leftovers of a run
-that stopped count nowhere. Published files are never overwritten or removed.
+that stopped count nowhere. Published files are never overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,9 @@ from caseledger.sources.files import Folder
 
 _MANIFESTS = "_versions"
 
+# The glob pattern of every ``unique_name``.
+UNIQUE_NAMES = f"v[0-9]*-{'[0-9a-f]' * 12}"
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published a version after this one had started."""
@@ -45,5 +49,10 @@ def unique_name(version: int) -> str:
     return f"v{version:06d}-{uuid.uuid4().hex[:12]}"
 
 
+def version_in(name: str) -> int:
+    """The version that a ``unique_name`` was made for."""
+    return int(re.match(r"v(\d+)", name)[1])
+
+
 def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:012d}.json"

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import totals
+from caseledger.operators.calendar import month_of
 from caseledger.plans.feed import check_keeping_invalid, check_lines, feed_reports, invalid_lines
 from caseledger.schema import MEASURES, REPORTS
 from caseledger.sources.database import Tables, Transaction, open_tables
-from caseledger.streaming.runner import StreamJob, replay, trial_run
+from caseledger.streaming.runner import StreamJob, add_to_sums, cached, replay, trial_run
 
 CLEAN_LINES = "clean_feed_lines"
 QUARANTINE = "quarantined_feed_lines"
@@ -23,12 +27,9 @@ def ingest_lines(feed: DataFrame, tables: Tables) -> StreamJob:
     counts = [F.greatest(name, F.lit(0)).alias(name) for name in MEASURES]
 
     def write(changes: Transaction, lines: DataFrame) -> None:
-        lines.persist()
-        try:
+        with cached(lines):
             clean = lines.where(F.isnull("reason")).select("line_no", *REPORTS.columns, *counts)
             changes.append_all({CLEAN_LINES: clean, QUARANTINE: invalid_lines(lines)})
-        finally:
-            lines.unpersist()
 
     return StreamJob(CLEAN_LINES, check_keeping_invalid(feed, tables), write)
 
@@ -41,31 +42,23 @@ def upsert_reports(feed: DataFrame, tables: Tables) -> StreamJob:
 def count_district_days(feed: DataFrame, tables: Tables) -> StreamJob:
     """Keep totals per district and day, in which a line that is delivered again counts once.
 
-    Spark's state notes when each different line first and last came; it is new while both are the
-    time of the current batch. Unlike ``dropDuplicates``, this merges a line's copies in every task
-    before the shuffle, so that a flood of them does not meet in one.
+    Spark's state holds each different line. Every task thins out the copies that it reads before
+    the shuffle, so that a flood of one line does not meet in one task.
     """
     table, key = "district_day_totals", ["krs", "datum"]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from same.aggregate([]).to_batches()
+
+    valid = check_lines(feed, tables).where(F.isnull("reason")).select(*REPORTS.columns, *MEASURES)
     counts = [F.greatest(name, F.lit(0)).alias(name) for name in MEASURES]
-    new_lines = (
-        check_lines(feed, tables)
-        .where(F.isnull("reason"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORTS.columns, *MEASURES)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*key, F.lit(1).alias("line_count"), *counts)
-    )
+    new_lines = valid.mapInArrow(thin_out, valid.schema).dropDuplicates().select(*key, *counts)
 
     def write(changes: Transaction, lines: DataFrame) -> None:
-        sums = added = lines.groupBy(*key).agg(*totals("line_count", *MEASURES)).persist()
-        try:
-            if table in changes:
-                both = changes[table].join(added, key, "left_semi").unionByName(added)
-                sums = both.groupBy(*key).agg(*totals("line_count", *MEASURES))
-            changes.upsert(table, sums, key)
-        finally:
-            added.unpersist()
+        added = lines.groupBy(*key).agg(F.count("*").alias("line_count"), *totals(*MEASURES))
+        add_to_sums(changes, table, added, key, month_of())
 
     return StreamJob(table, new_lines, write)
 

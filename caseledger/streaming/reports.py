@@ -1,85 +1,117 @@
 """Tables kept current from arriving reports. Order, batching and restarts do not affect them.
 
-Spark's state holds running sums, which every task adds up on its own before the shuffle, so a
-busy district or day costs no more than a quiet one. A late report simply revises an old sum.
+A batch is summed, by every task on its own before the shuffle, and added to the stored sums of the
+months or districts that it touches. A late report simply revises an old sum.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import incidence, or_zero, totals
-from caseledger.operators.calendar import WEEK
+from caseledger.operators.calendar import WEEK, month_of
 from caseledger.operators.changes import stack
 from caseledger.operators.series import number_runs
 from caseledger.operators.skew import lookup
 from caseledger.plans.cohorts import AGED_80_PLUS
 from caseledger.plans.facts import (
-    CASES,
+    counts_of,
     district_states,
     in_stored_districts,
     sum_by_state,
-    with_counts,
 )
 from caseledger.plans.shares import beside_day_totals, population_shares
 from caseledger.sources.database import Tables, Transaction, open_tables
-from caseledger.streaming.runner import StreamJob, replay, trial_run
+from caseledger.sources.scratch import materialize
+from caseledger.streaming.runner import (
+    BatchWriter,
+    StreamJob,
+    add_to_sums,
+    cached,
+    replay,
+    trial_run,
+)
+
+_ID_RANGES = 32
+_DISTRICT_PARTITIONS = 16
+
+
+def _on_cases(table: str, reports: DataFrame, tables: Tables, write: BatchWriter) -> StreamJob:
+    """A job that writes each batch of dated reports with their ``faelle``.
+
+    The scan of the case table is told the ranges of the batch's ids, and skips the files and pages
+    that lie outside them. Of the rest, only the batch's own counts go on.
+    """
 
+    def with_cases(changes: Transaction, batch: DataFrame) -> None:
+        with cached(batch):
+            lowest, highest = batch.agg(or_zero(F.min("ref")), or_zero(F.max("ref"))).first()
+            stretch = F.shiftright("ref", ((highest - lowest) // _ID_RANGES).bit_length())
+            ranges = batch.groupBy(stretch).agg(F.min("ref"), F.max("ref")).collect()
+            within = [F.col("ref").between(low, high) for _, low, high in ranges]
+            counts = counts_of(tables, "faelle").where(reduce(operator.or_, within, F.lit(False)))
+            cases = batch.join(counts.join(batch, "ref", "left_semi"), "ref", "left")
+            write(changes, cases.withColumn("faelle", or_zero("faelle")))
 
-def _dated_cases(reports: DataFrame, tables: Tables) -> DataFrame:
-    return with_counts(reports.where(F.isnotnull("datum")), tables, CASES)
+    return StreamJob(table, reports.where(F.isnotnull("datum")), with_cases)
 
 
 def _from_daily_sums(
-    table: str, cases: DataFrame, by: str, key: str, derive: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
+    table: str, by: str, key: str, derive: Callable[[DataFrame], DataFrame]
+) -> BatchWriter:
     """Keep ``reports`` and ``faelle`` per ``by`` and day, and a table derived from those sums.
 
     When a sum changes, all rows of its ``key`` are derived again and replace the stored ones.
     """
     daily_table, cell = f"{table}_daily_sums", [by, "datum"]
+    part = month_of() if key == "datum" else F.pmod(F.xxhash64(key), F.lit(_DISTRICT_PARTITIONS))
 
-    def write(changes: Transaction, changed: DataFrame) -> None:
-        touched = changes.upsert(daily_table, changed, cell).select(key).distinct()
-        changes.upsert(table, derive(changes[daily_table].join(touched, key, "left_semi")), [key])
+    def write(changes: Transaction, cases: DataFrame) -> None:
+        added = cases.groupBy(*cell).agg(F.count("*").alias("reports"), *totals("faelle"))
+        touched = add_to_sums(changes, daily_table, added, cell, part).select(key).distinct()
+        daily = changes.in_partitions(daily_table, touched.select(part))
+        changes.upsert(table, derive(daily.join(touched, key, "left_semi")), [key], part)
 
-    sums = cases.groupBy(*cell).agg(F.count("*").alias("reports"), *totals("faelle"))
-    return StreamJob(table, sums, write)
+    return write
 
 
 def track_state_incidence(reports: DataFrame, tables: Tables) -> StreamJob:
     """Keep each state's incidence for every seven days, named by their last, that hold a report."""
     table, key = "state_incidence_7d", ["land", "datum"]
-    populations = sum_by_state(tables["bevoelkerung"], tables, [], ["anzahl"])
-    sums = (
-        lookup(_dated_cases(reports, tables), district_states(tables), ["krs"], "inner", "ref")
-        .withColumn("ahead", F.explode(F.lit(list(range(WEEK)))))
-        .groupBy("land", F.date_add("datum", "ahead").alias("datum"))
-        .agg(F.sum("faelle").alias("faelle_7d"))
-    )
-
-    def write(changes: Transaction, changed: DataFrame) -> None:
+    populations = materialize(sum_by_state(tables["bevoelkerung"], tables, [], ["anzahl"]))
+
+    def write(changes: Transaction, cases: DataFrame) -> None:
+        added = (
+            lookup(cases, district_states(tables), ["krs"], "inner", "ref")
+            .withColumn("ahead", F.explode(F.lit(list(range(WEEK)))))
+            .groupBy("land", F.date_add("datum", "ahead").alias("datum"))
+            .agg(F.sum("faelle").alias("faelle_7d"))
+        )
+        changed = add_to_sums(changes, f"{table}_sums", added, key, month_of())
         rated = changed.join(populations, "land", "left").select(
             *key, "faelle_7d", incidence("faelle_7d", "anzahl").alias("incidence")
         )
-        changes.upsert(table, rated, key)
+        changes.upsert(table, rated, key, month_of())
 
-    return StreamJob(table, sums, write)
+    return _on_cases(table, reports, tables, write)
 
 
 def track_daily_shares(reports: DataFrame, tables: Tables) -> StreamJob:
     """Keep each group's share of every reported day's cases, with 1 added to the divisor."""
-    groups = population_shares(tables).agg(F.collect_list("bev")).scalar()
+    groups = materialize(population_shares(tables)).agg(F.collect_list("bev")).scalar()
 
     def shares(daily: DataFrame) -> DataFrame:
         grid = daily.select("datum").distinct().select("datum", F.explode(groups).alias("bev"))
         share = F.try_divide("faelle", F.col("all_faelle") + 1).alias("caseshare")
         return beside_day_totals(daily, grid).select("datum", "bev", "faelle", share)
 
-    return _from_daily_sums("daily_shares", _dated_cases(reports, tables), "bev", "datum", shares)
+    table = "daily_shares"
+    return _on_cases(table, reports, tables, _from_daily_sums(table, "bev", "datum", shares))
 
 
 def track_district_status(reports: DataFrame, tables: Tables) -> StreamJob:
@@ -98,7 +130,8 @@ def track_district_status(reports: DataFrame, tables: Tables) -> StreamJob:
             )
         )
 
-    return _from_daily_sums("district_status", _dated_cases(reports, tables), "krs", "krs", status)
+    table = "district_status"
+    return _on_cases(table, reports, tables, _from_daily_sums(table, "krs", "krs", status))
 
 
 def track_elderly_outbreaks(reports: DataFrame, tables: Tables, max_gap: int = 14) -> StreamJob:
@@ -119,8 +152,11 @@ def track_elderly_outbreaks(reports: DataFrame, tables: Tables, max_gap: int = 1
             .drop("run")
         )
 
-    cases = _dated_cases(AGED_80_PLUS.members(reports, tables), tables).where("faelle > 0")
-    return _from_daily_sums("elderly_outbreaks", cases, "krs", "krs", outbreaks)
+    def write(changes: Transaction, cases: DataFrame) -> None:
+        _from_daily_sums(table, "krs", "krs", outbreaks)(changes, cases.where("faelle > 0"))
+
+    table = "elderly_outbreaks"
+    return _on_cases(table, AGED_80_PLUS.members(reports, tables), tables, write)
 
 
 def match_fatal_reports(reports: DataFrame, cases: DataFrame, deaths: DataFrame) -> StreamJob:

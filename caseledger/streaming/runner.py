@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caseledger.functions.arithmetic import totals
 from caseledger.sources.database import Database, Snapshot, Transaction, working_copy
 from caseledger.sources.scratch import scratch_folder
 
@@ -78,6 +79,36 @@ class StreamJob:
                 )
 
 
+def add_to_sums(
+    changes: Transaction, table: str, added: DataFrame, key: Sequence[str], partition: Column
+) -> DataFrame:
+    """Add a batch's sums to the stored ones of their ``key``, and return the new totals.
+
+    Only the partitions that the batch touches are read.
+    """
+    if table not in changes:
+        return changes.upsert(table, added, key, partition)
+    with cached(added):
+        stored = changes.in_partitions(table, added.select(partition))
+        both = stored.join(added, _same_key(stored, added, key), "left_semi").unionByName(added)
+        sums = both.groupBy(*key).agg(*totals(*added.drop(*key).columns))
+        return changes.upsert(table, sums, key, partition)
+
+
+def _same_key(one: DataFrame, other: DataFrame, key: Sequence[str]) -> list[Column]:
+    return [one[name].eqNullSafe(other[name]) for name in key]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a batch's rows for the several uses that the block makes of them."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def arrivals(spark: SparkSession, path: str, ddl: str, batch_bytes: int = 2**36) -> DataFrame:
     """The Parquet files that appear at ``path``, at most about ``batch_bytes`` at a time."""
     return spark.readStream.schema(ddl).option("maxBytesPerTrigger", batch_bytes).parquet(str(path))

@@ -3,10 +3,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseledger import Database, open_tables
 from caseledger.schema import POSTCODES, STATES
 from caseledger.sources import database as database_module
+from caseledger.sources import files
 from caseledger.sources.database import working_copy
 from caseledger.sources.scratch import clear_scratch, materialize, scratch_folder
 from caseledger.sources.versions import ConcurrentChange
@@ -57,11 +59,42 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, database, m
         with database.transaction() as changes:
             changes.upsert("latest", spark.sql(f"VALUES {rows} AS t(key, value)"), ["key"])
     assert rows_of(database.snapshot()["latest"]) == [(1, "e"), (2, "c"), (3, "f"), (3, "g")]
-    assert len(database.snapshot().files["latest"].folders) == 2
+    assert len(database.snapshot().files["latest"].folders) <= 2
     with pytest.raises(ValueError, match="not by appending"):
         database.begin().append("latest", spark.sql("SELECT 1, 'h'"))
 
 
+def test_small_upserts_never_rewrite_a_large_folder(spark, database, monkeypatch):
+    monkeypatch.setattr(database_module, "MAX_UPSERT_FOLDERS", 3)
+    with database.transaction() as changes:
+        changes.upsert("a", spark.range(50_000).withColumn("step", F.lit(-1)), ["id"])
+        (large,) = changes.files["a"].folders
+        for step in range(8):
+            changes.upsert("a", spark.sql(f"SELECT {step % 2}L AS id, {step} AS step"), ["id"])
+    assert changes.files["a"].folders[0] == large and len(changes.files["a"].folders) <= 3
+    assert rows_of(changes["a"].where("id < 3")) == [(0, 6), (1, 7), (2, -1)]
+
+
+def test_freeing_deletes_only_what_this_run_wrote_and_replaced(spark, database, monkeypatch):
+    def write(size):
+        with database.transaction() as changes:
+            changes.replace("a", spark.range(size))
+        return changes.files["a"].folders[0]
+
+    earlier = write(1)
+    monkeypatch.setattr(files, "_made_here", set())
+    replaced, _ = write(2), write(3)
+    under_way = database.begin()
+    under_way.replace("a", spark.range(4))
+    table = Path(earlier.removeprefix("file:")).parent
+    (table / "notes").mkdir()
+
+    before = set(table.iterdir())
+    assert database.free_replaced() == database.free_replaced() == [earlier]
+    assert [f"file:{gone}" for gone in before - set(table.iterdir())] == [replaced]
+    assert (database.snapshot()["a"].count(), under_way["a"].count()) == (3, 4)
+
+
 def test_a_copied_database_reads_its_own_files(spark, database, tmp_path):
     with database.transaction() as changes:
         changes.replace("a", spark.range(3))

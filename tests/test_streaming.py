@@ -161,3 +161,22 @@ def test_a_late_report_merges_two_outbreaks_while_the_stream_runs(spark, inbox,
         assert outbreaks_after("late.parquet", facts["meldung"][2:]) == [(1, 29, 6)]
     finally:
         running.stop()
+
+
+def test_many_batches_leave_the_other_months_alone(spark, inbox, target, tmp_path):
+    tables = write_tables(tmp_path, kreis=[(1001, None, None)], bev_gruppe=made_up.GROUPS)
+    job = inbox.job(feed.count_district_days, open_tables(spark, tables))
+
+    def deliver(number, day):
+        lines = [made_up.feed_line(number, str(fid), day=day) for fid in (0, 0, number)]
+        write_rows(inbox.folder / "case_feed" / f"{number}.parquet", "case_feed", lines)
+
+    deliver(0, "2020/03/01")
+    job.catch_up(target)
+    (march,) = target.snapshot().files[job.table].folders
+    for number in range(1, 19):
+        deliver(number, "2020/04/01")
+    assert [row[2] for row in rows_of(job.catch_up(target))] == [1, 19]
+    folders = target.snapshot().files[job.table].folders
+    assert target.snapshot().version == 19
+    assert folders[0] == march and len(folders) == 3
