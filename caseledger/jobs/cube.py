@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import totals
-from caseledger.operators.calendar import month_of
+from caseledger.operators.calendar import date_literal, month_of
 from caseledger.plans.facts import with_counts
 from caseledger.schema import MEASURES
 from caseledger.sources.database import Transaction, open_tables, working_copy
@@ -26,7 +26,8 @@ def publish_cube(changes: Transaction, month: date | None = None) -> None:
     reports, months = changes["meldung"].dropna(subset=_KEYS), None
     if month is not None:
         months = [month.replace(day=1)]
-        reports = reports.where(F.col("datum").between(months[0], F.last_day(F.lit(month))))
+        first = date_literal(months[0])
+        reports = reports.where(F.col("datum").between(first, F.last_day(first)))
     cube = (
         with_counts(reports, changes)
         .groupBy(*_KEYS)

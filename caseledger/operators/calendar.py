@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 WEEK = 7
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``F.lit``, this holds for every year, also before 1000 and before 1582."""
+    return F.date_from_unix_date(F.lit((day - date(1970, 1, 1)).days))
+
+
 def date_range(rows: DataFrame) -> DataFrame:
     """One row with the ``first_day`` and ``last_day`` of ``datum``, both null without dates."""
     return rows.agg(F.min("datum").alias("first_day"), F.max("datum").alias("last_day"))
@@ -60,6 +65,14 @@ class Calendar:
     def __len__(self) -> int:
         return max((self.last - self.first).days // self.step + 1, 0)
 
+    @property
+    def start(self) -> Column:
+        return date_literal(self.first)
+
+    @property
+    def end(self) -> Column:
+        return date_literal(self.last)
+
     @property
     def column(self) -> str:
         """The name of the column that holds a period's first date."""
@@ -83,20 +96,20 @@ class Calendar:
         return (F.trunc(day, "week") if self.step == WEEK else F.col(day)).alias(self.column)
 
     def covers(self, day: str = "datum") -> Column:
-        return F.col(day).between(self.first, self.last + timedelta(self.step - 1))
+        return F.col(day).between(self.start, F.date_add(self.end, self.step - 1))
 
     def position(self) -> Column:
         """The number of periods between the first one and that in ``column``."""
-        return (F.datediff(self.column, F.lit(self.first)) / self.step).cast("int")
+        return (F.datediff(self.column, self.start) / self.step).cast("int")
 
     def each_period(self) -> Column:
         """A generator that repeats a row for every period, under the name ``column``."""
-        starts = F.sequence(F.lit(self.first), F.lit(self.last), self.interval)
+        starts = F.sequence(self.start, self.end, self.interval)
         return self._explode(starts).alias(self.column)
 
     def each_month(self) -> Column:
         """A generator that repeats a row for every month touched, as ``month_start``."""
-        starts = months_touched(F.lit(self.first), F.lit(self.last))
+        starts = months_touched(self.start, self.end)
         return self._explode(starts).alias("month_start")
 
     @property

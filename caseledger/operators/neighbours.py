@@ -1,24 +1,30 @@
 """Districts as neighbours through shared postcodes, given as distinct ``(krs, plz)`` links.
 
-One postcode, such as a placeholder, may list a large part of all districts. Nothing here pairs up
-the districts of such a postcode, and nothing leaves them out.
+One postcode, such as a placeholder, may list a large part of all districts. Sums and searches go
+through such a postcode as a whole, and leave none of its districts out.
 """
 
 from __future__ import annotations
 
 import operator
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.functions.vectors import elementwise_sum, scaled
+from caseledger.operators.components import label_components
 from caseledger.operators.skew import lookup, over_group
+from caseledger.session import let_workers_import
 from caseledger.sources.scratch import materialize
 
 # A postcode with more districts than this is crowded.
 CROWD = 32
+# Inclusion and exclusion serve districts in up to this many crowded postcodes.
+OVERLAP = 8
 
 _DISTRICTS_PER_TASK = 100_000
 
@@ -44,7 +50,7 @@ def _through_postcodes(
     by, folded = values.drop("krs", column).columns, fold(column).alias(column)
     slices = F.ceil(F.col("districts") / _DISTRICTS_PER_TASK)
     postcodes = (
-        links.join(values, "krs")
+        lookup(links, values, ["krs"], "inner", "plz")
         .groupBy("plz", "districts", *by)
         .agg(folded)
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -63,83 +69,136 @@ def greatest_nearby(shared: DataFrame, values: DataFrame, by: str, column: str)
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(krs, source, hops)`` for every district that can reach one of the ``sources``.
 
-    Of equally near sources the smallest wins. The search advances one hop per pass; a neighbour of
-    the newest layer is new unless it lies in that layer or the one before.
+    Of equally near sources the smallest wins. A region of linked districts that fits a task is
+    searched there, however long its paths are. Larger regions advance by one hop per pass.
     """
+    sources = materialize(sources.select("krs", F.col("krs").alias("source")))
     links = materialize(shared_links(links))
-    layers = [materialize(sources.select("krs", F.col("krs").alias("source")))]
-    while not layers[-1].isEmpty():
-        reached = _through_postcodes(links, layers[-1], F.min, "source")
-        known = reduce(DataFrame.union, layers[-2:])
-        layers.append(materialize(reached.join(known, "krs", "left_anti")))
-    numbered = (layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers))
-    return reduce(DataFrame.union, numbered)
+    districts = links.groupBy("krs").count().join(sources, "krs", "left")
+    regions = label_components(districts, "krs", spanning_edges(links, "krs", ["plz"]))
+    regions = materialize(over_group(regions, ["component"], "krs", size=(F.sum, "count")))
+    placed = lookup(links, regions, ["krs"], "inner", "plz")
+    fits = F.col("size") <= _DISTRICTS_PER_TASK
+
+    let_workers_import(links.sparkSession)
+    small = placed.where(fits).groupBy("component")
+    found = [
+        sources.withColumn("hops", F.lit(0)),
+        small.applyInArrow(_search_region, "krs bigint, source bigint, hops int"),
+    ]
+    unvisited, layer, hops = materialize(placed.where(~fits).select(links.columns)), sources, 0
+    while not (unvisited.isEmpty() or layer.isEmpty()):
+        reached = _through_postcodes(unvisited, layer, F.min, "source")
+        unvisited = materialize(lookup(unvisited, layer, ["krs"], "left_anti", "plz"))
+        layer, hops = materialize(reached.join(layer, "krs", "left_anti")), hops + 1
+        found.append(layer.withColumn("hops", F.lit(hops)))
+    return reduce(DataFrame.union, found)
+
+
+def _search_region(links: pa.Table) -> pa.Table:
+    """Breadth first from all sources, the smallest ahead, so that it also arrives first."""
+    postcodes, districts = defaultdict(list), defaultdict(list)
+    for krs, plz in zip(links["krs"].to_pylist(), links["plz"].to_pylist()):
+        postcodes[krs].append(plz)
+        districts[plz].append(krs)
+    seen = set(links["source"].drop_null().to_pylist())
+    waiting, found = deque((krs, krs, 0) for krs in sorted(seen)), []
+    while waiting:
+        krs, source, hops = waiting.popleft()
+        for plz in postcodes[krs]:
+            for other in set(districts.pop(plz, ())) - seen:
+                seen.add(other)
+                waiting.append((other, source, hops + 1))
+                found.append({"krs": other, "source": source, "hops": hops + 1})
+    schema = pa.schema({"krs": pa.int64(), "source": pa.int64(), "hops": pa.int32()})
+    return pa.Table.from_pylist(found, schema)
 
 
 class Neighbours:
     """Sums over each district's neighbours, each counted once however many postcodes are shared.
 
-    Neighbours through small postcodes are listed one by one, at most ``crowd`` per link. Those
-    through crowded postcodes are summed in pools. A pool is the districts of one postcode that lie
-    in the same larger postcodes; a district takes a pool whole unless it lies in one of those
-    too, in which case it has met all of the pool's districts there already.
+    Neighbours through small postcodes are listed one by one, at most ``crowd`` per link. For the
+    others, districts in the same crowded postcodes are one *kind*. Every subset of a kind's
+    postcodes is a *pool*; adding the pools of odd size and taking away those of even size counts
+    each neighbour once, in rows that grow with the kinds and not with their pairs. Only a kind in
+    more than ``overlap`` crowded postcodes has too many subsets, and lists the kinds that it meets.
     """
 
-    def __init__(self, links: DataFrame, crowd: int = CROWD):
+    def __init__(self, links: DataFrame, crowd: int = CROWD, overlap: int = OVERLAP):
         self.links = materialize(shared_links(links))
         small = self.links.where(F.col("districts") <= crowd).select("krs", "plz")
-        crowded = self.links.where(F.col("districts") > crowd)
-        pairs = small.join(small.toDF("other", "plz"), "plz").select("krs", "other")
+        crowded = self.links.where(F.col("districts") > crowd).select("krs", "plz")
 
         # Every district is also paired with itself, which brings its own row along. That pair's
-        # weight is 0, or -1 to take the district out of its own pool again.
-        pairs = pairs.union(crowded.select("krs", "krs")).distinct()
-        weight = (F.col("krs") != F.col("other")).cast("int")
-        self._pools = self._reach = None
+        # weight is 0, or -1 to take the district out of its own pools again.
+        pairs = small.join(small.toDF("other", "plz"), "plz").select("krs", "other").distinct()
+        pairs = pairs.withColumn("weight", (F.col("krs") != F.col("other")).cast("int"))
+        self._pairs, self._kinds = materialize(pairs), None
         if not crowded.isEmpty():
-            self._pools, self._reach = _pools_and_reach(crowded)
-            crowds = crowded.groupBy("krs").agg(F.collect_list("plz").alias("mine"))
-            pairs = pairs.join(crowds, "krs", "left")
-            pairs = pairs.join(crowds.toDF("other", "theirs"), "other", "left")
-            weight -= F.when(F.arrays_overlap("mine", "theirs"), 1).otherwise(0)
-        self._pairs = materialize(pairs.select("krs", "other", weight.alias("weight")))
+            self._kinds = _kinds(crowded)
+            self._pools, self._reach = _pools_and_reach(crowded, self._kinds, overlap)
+            via = lookup(self._pairs, crowded, ["krs"], "inner", "other")
+            pooled = via.join(crowded.toDF("other", "plz"), ["other", "plz"], "left_semi")
+            apart = self._pairs.join(pooled, ["krs", "other"], "left_anti")
+            self._pairs = materialize(apart.union(self._kinds.select("krs", "krs", F.lit(-1))))
 
     def with_sums(self, values: DataFrame, by: Sequence[str], **sums: str) -> DataFrame:
         """The rows of districts with neighbours, plus each ``name="column"`` summed over these.
 
         ``values`` needs one row for every linked district and ``by``; arrays are summed element by
-        element. The result also counts the district's ``neighbours``. Where ``values`` is stored,
-        adaptive execution can split the join for a district that has very many.
+        element. The result also counts the district's ``neighbours``.
         """
         own = [name for name in values.columns if name not in ("krs", *by)]
-        values, sums = values.withColumn("_one", F.lit(1)), {**sums, "neighbours": "_one"}
-        types = dict(values.dtypes)
+        summands = {name: F.col(column) for name, column in sums.items()} | {"neighbours": F.lit(1)}
+        values = values.withColumns(summands)
         weighted, added = [], []
-        for name, column in sums.items():
-            is_array = types[column].startswith("array")
+        for name, sql_type in values.select(*summands).dtypes:
+            is_array = sql_type.startswith("array")
             times, add = (scaled, elementwise_sum) if is_array else (operator.mul, F.sum)
-            weighted.append(times(F.col(column), F.col("weight")).alias(name))
+            weighted.append(times(F.col(name), F.col("weight")).alias(name))
             added.append(add(name).alias(name))
 
-        itself = F.col("krs") == F.col("other")
-        terms = self._pairs.join(values.withColumnRenamed("krs", "other"), "other").select(
+        itself, others = F.col("krs") == F.col("other"), values.withColumnRenamed("krs", "other")
+        terms = lookup(self._pairs, others, ["other"], "inner", "krs").select(
             "krs", *by, *[F.when(itself, F.col(name)).alias(name) for name in own], *weighted
         )
-        if self._pools is not None:
-            members = self._pools.join(values, "krs").withColumn("weight", F.lit(1))
-            pooled = members.select("pool", *by, *weighted).groupBy("pool", *by).agg(*added)
-            taken = lookup(self._reach, pooled, ["pool"], "inner", "krs").drop("pool")
-            terms = terms.unionByName(taken, allowMissingColumns=True)
+        if self._kinds is not None:
+            of_kind = self._kinds.join(values, "krs").groupBy("kind", *by).agg(*added)
+            of_pool = self._pools.join(of_kind, "kind").groupBy("pool", *by).agg(*added)
+            taken = lookup(self._reach, of_pool, ["pool"], "inner", "kind")
+            around = taken.select("kind", *by, *weighted).groupBy("kind", *by).agg(*added)
+            around = lookup(self._kinds, materialize(around), ["kind"], "inner", "krs")
+            terms = terms.unionByName(around.drop("kind", "postcodes"), allowMissingColumns=True)
         return terms.groupBy("krs", *by).agg(*[F.max(name).alias(name) for name in own], *added)
 
 
-def _pools_and_reach(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(krs, pool)`` twice: the pools that a district is in, and the pools that it takes."""
-    by_size = Window.partitionBy("krs").orderBy(F.desc("districts"), "plz")
-    larger = F.collect_list("plz").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    members = materialize(crowded.select("krs", "plz", F.sort_array(larger).alias("larger")))
-    pool = F.struct("plz", "larger").alias("pool")
-    pools = materialize(members.select("plz", pool).distinct())
-    met_before = F.arrays_overlap("larger", "pool.larger")
-    reach = lookup(members, pools, ["plz"], "inner", "krs").where(~met_before)
-    return members.select("krs", pool), materialize(reach.select("krs", "pool"))
+def _kinds(crowded: DataFrame) -> DataFrame:
+    """``(krs, kind, postcodes)``: the smallest district in the same postcodes, and their number.
+
+    Sets of postcodes are compared by a 128-bit hash, since one district may have very many.
+    """
+    hashes = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "plz")) for half in range(2)])
+    sets = crowded.groupBy("krs").agg(hashes.alias("hashes"), F.count("*").alias("postcodes"))
+    return materialize(over_group(sets, ["hashes"], "krs", kind=(F.min, "krs")).drop("hashes"))
+
+
+def _pools_and_reach(crowded: DataFrame, kinds: DataFrame, overlap: int) -> list[DataFrame]:
+    """``(kind, pool)`` for the pools that a kind is in and, with a ``weight``, that it takes."""
+    links = materialize(lookup(crowded, kinds.where("krs = kind"), ["krs"], "inner", "plz"))
+    few = F.col("postcodes") <= overlap
+
+    own = links.where(few).groupBy("kind").agg(F.sort_array(F.collect_list("plz")).alias("own"))
+    choices = F.explode(F.expr("sequence(1, shiftleft(1, size(own)) - 1)"))
+    subsets = own.withColumn("choice", choices).select(
+        "kind",
+        F.filter("own", lambda _, at: F.bit_get("choice", at) == 1).alias("pool"),
+        (F.bit_count("choice") % 2 * 2 - 1).alias("weight"),
+    )
+
+    others = links.select(F.col("kind").alias("other"), "plz")
+    met = lookup(others, links.where(~few), ["plz"], "inner", "other").select("kind", "other")
+    met = materialize(met.union(met.select("other", "kind")).distinct())
+    # The null sets the pool of a single kind apart from all pools of postcodes.
+    alone = F.array(F.lit(None), "other").alias("pool")
+    pools = subsets.drop("weight").union(met.select("other", alone).distinct())
+    return [materialize(pools), materialize(subsets.union(met.select("kind", alone, F.lit(1))))]

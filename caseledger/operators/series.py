@@ -35,7 +35,7 @@ def period_steps(
     Every sum is added on its own day and taken away when it falls out of reach. The entity's row
     goes ahead of these changes, so a single shuffle joins, totals and, with ``sort``, orders them.
     """
-    day, first, last = calendar.column, F.lit(calendar.first), F.lit(calendar.last)
+    day, first, last = calendar.column, calendar.start, calendar.end
     openers = entities.select(*keys, F.struct(*entities.columns).alias("entity"))
     relevant = sums.where(F.col(day) <= last).select(*keys, day, *measures)
     rows = openers.unionByName(relevant, allowMissingColumns=True)

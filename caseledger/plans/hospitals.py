@@ -9,7 +9,7 @@ from caseledger.functions.parsing import parse_integer, semicolon_fields, unquot
 from caseledger.operators.constraints import first_per_key, reject
 from caseledger.operators.skew import flag_known, over_group
 from caseledger.schema import HOSPITAL_LINES, HOSPITALS
-from caseledger.sources.database import Tables, open_tables
+from caseledger.sources.database import Tables, awaits_load, open_tables
 
 # Stored column -> its zero-based field in a line, and the mark of a district without hospitals.
 FIELD_POSITIONS = {"krs": 1, "anzahl": 3, "betten": 4}
@@ -69,14 +69,14 @@ def hospital_delivery_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def latest_beds(tables: Tables) -> DataFrame:
     """``(krs, betten)`` from the delivery with the greatest file name.
 
-    Where the raw lines are at hand, each district's first complete line counts even if the
-    delivery has faults. Otherwise the loaded deliveries are used.
+    It is one of the loaded deliveries. Only until one is loaded do raw lines stand in, and then
+    each district's first complete line counts even if the delivery has faults.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("file_name") == rows.agg(F.max("file_name")).scalar())
 
-    if HOSPITAL_LINES.name not in tables:
+    if not awaits_load(tables, HOSPITAL_LINES, HOSPITALS):
         return newest(tables[HOSPITALS.name]).select("krs", "betten")
     complete = parse_hospitals(newest(tables[HOSPITAL_LINES.name])).where(F.isnull("reason"))
     return first_per_key(complete.select("line_no", "krs", "betten"), ["krs"]).drop("line_no")

@@ -62,7 +62,7 @@ def high_incidence_episodes(spark: SparkSession, folder: str, threshold: float =
             days_spanned(F.min("datum"), F.max("until")).alias("day_count"),
             F.min_by("datum", F.struct(-F.col("faelle_7d"), "datum")).alias("peak_day"),
             F.max("incidence").alias("peak_incidence"),
-            (F.max("until") == days.last).alias("ongoing"),
+            (F.max("until") == days.end).alias("ongoing"),
         )
         .drop("run")
     )

@@ -45,7 +45,8 @@ def outbreak_clusters_space_time(
         )
         .withColumn("spell", F.monotonically_increasing_id())
     )
-    places = spells.join(postcode_links(tables), "krs").select("spell", "plz", _each_week(weeks))
+    places = lookup(postcode_links(tables), spells, ["krs"], "inner", "plz")
+    places = places.select("spell", "plz", _each_week(weeks))
     return (
         label_components(spells, "spell", spanning_edges(places, "spell", ["plz", "week_start"]))
         .groupBy("component")
@@ -188,7 +189,7 @@ def space_time_scan(
         .select("krs", "districts", "population", "tries", F.inline("periods"))
         .withColumns({"relative_risk": F.try_divide(seen, expected), "score": score})
         .withColumn("p_value", F.col("tries") * F.exp(-F.col("score")))
-        .where((F.col("first_week") >= weeks.first) & (F.col("p_value") <= significance))
+        .where((F.col("first_week") >= weeks.start) & (F.col("p_value") <= significance))
         .drop("tries")
     )
     return _unbeaten(materialize(findings), neighbours.links, weeks)

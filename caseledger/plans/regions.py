@@ -30,16 +30,16 @@ from caseledger.plans.facts import (
 )
 from caseledger.plans.hospitals import latest_beds
 from caseledger.schema import DISTRICT_POSTCODES, POSTCODE_FILE
-from caseledger.sources.database import Tables, open_tables
+from caseledger.sources.database import Tables, awaits_load, open_tables
 from caseledger.sources.scratch import materialize
 
 
 def postcode_links(tables: Tables, districts: DataFrame | None = None) -> DataFrame:
     """The distinct ``(krs, plz)`` of all districts or of the given ones.
 
-    They come from the raw postcode file where it is at hand, otherwise from the loaded links.
+    They are the loaded links. Only until some are loaded does a raw postcode file stand in.
     """
-    if POSTCODE_FILE.name in tables:
+    if awaits_load(tables, POSTCODE_FILE, DISTRICT_POSTCODES):
         numbers = [parse_integer(F.col(field)) for field in ("community_code", "zipcode")]
         links = tables[POSTCODE_FILE.name].select(numbers).toDF("krs", "plz").dropna().distinct()
     else:
@@ -60,8 +60,9 @@ def postcode_monthly_cases(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     links = over_group(postcode_links(tables), ["krs"], "plz", postcodes=(F.sum, F.lit(1)))
     portion = F.col("faelle") / F.col("postcodes")
+    monthly = sum_counts(dated_reports(tables), tables, ["krs", month_of()])
     return (
-        links.join(sum_counts(dated_reports(tables), tables, ["krs", month_of()]), "krs")
+        lookup(links, materialize(monthly), ["krs"], "inner", "plz")
         .groupBy("plz", "month_start")
         .agg(F.count("*").alias("districts"), F.sum(portion).alias("faelle"))
     )
@@ -117,7 +118,7 @@ def smooth_incidence_over_neighbours(
 
     settled = advance(state, last_size).unionByName(start.join(state, "krs", "left_anti"))
     by_week = F.posexplode(F.arrays_zip("incidence", "smoothed")).alias("at", "week")
-    week_start = F.date_add(F.lit(weeks.first), F.col("at") * weeks.step).alias("week_start")
+    week_start = F.date_add(weeks.start, F.col("at") * weeks.step).alias("week_start")
     return settled.select("krs", by_week).select("krs", week_start, "week.*")
 
 
@@ -151,7 +152,7 @@ def nearest_hospital_district(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     beds = materialize(in_stored_districts(latest_beds(tables), tables).where("betten > 0"))
     nearest = nearest_source(postcode_links(tables, tables["kreis"]), beds)
-    served = nearest.join(beds.withColumnRenamed("krs", "source"), "source")
+    served = lookup(nearest, beds.withColumnRenamed("krs", "source"), ["source"], "inner", "krs")
     return (
         tables["kreis"]
         .join(served, "krs", "left")

@@ -33,7 +33,7 @@ def reporting_gaps(spark: SparkSession, folder: str, min_days: int = 7) -> DataF
         F.col("datum").alias("first_day"),
         F.col("until").alias("last_day"),
         length.alias("day_count"),
-        (F.col("until") == days.last).alias("ongoing"),
+        (F.col("until") == days.end).alias("ongoing"),
     )
 
 

@@ -95,8 +95,8 @@ def case_report(tables: Tables, request: ReportRequest) -> DataFrame:
     populations = ["gesamtpopulation", *(["zielpopulation"] if cohort.restricts else [])]
 
     # Running totals need the history before the first day shown, but only as one sum.
-    relevant = days.covers() if request.daily else F.col("datum") <= days.last
-    day = F.greatest("datum", F.lit(days.first)).alias("datum")
+    relevant = days.covers() if request.daily else F.col("datum") <= days.end
+    day = F.greatest("datum", days.start).alias("datum")
     reports = cohort.members(tables["meldung"].where(relevant), tables)
     areas = reported_districts(tables, cohort)
     sums = sum_counts(reports, tables, ["krs", day], MEASURES).join(areas, "krs")
@@ -127,9 +127,9 @@ def report_state_daily(spark: SparkSession, folder: str) -> DataFrame:
     return case_report(open_tables(spark, folder), ReportRequest(Level.STATE, daily=True))
 
 
-def report_state_cohort_week(spark: SparkSession, folder: str) -> DataFrame:
-    """Every state's running totals for ages 15 to 79 in the first week of April 2020."""
-    return case_report(open_tables(spark, folder), FIRST_WEEK_OF_APRIL)
+def report_state_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state's running totals for ages 15 to 79 on every day."""
+    return case_report(open_tables(spark, folder), ReportRequest(Level.STATE, cohort=AGED_15_TO_79))
 
 
 def report_nation_cumulative(spark: SparkSession, folder: str) -> DataFrame:

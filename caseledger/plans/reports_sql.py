@@ -47,6 +47,7 @@ DISTRICT = "land, land_name, krs, kreis_name"
 
 STATE_CUMULATIVE = case_report(STATE)
 STATE_DAILY = case_report(STATE, daily=True)
+STATE_COHORT = case_report(STATE, "alter_von > 14 AND alter_bis < 80")
 STATE_COHORT_WEEK = case_report(
     STATE, "alter_von > 14 AND alter_bis < 80", "datum BETWEEN '2020-04-01' AND '2020-04-07'"
 )

@@ -135,8 +135,8 @@ def district_growth_trend(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum(y).alias("sum_y"), F.sum(x * y).alias("sum_xy"))
     )
 
-    first = F.greatest("month_start", F.lit(days.first))
-    n = days_spanned(first, F.least(F.last_day("month_start"), F.lit(days.last)))
+    first = F.greatest("month_start", days.start)
+    n = days_spanned(first, F.least(F.last_day("month_start"), days.end))
     mean_x = F.dayofmonth(first) - 1 + (n - 1) / 2
     slope = (or_zero("sum_xy") - mean_x * or_zero("sum_y")) / (n * (n * n - 1) / 12)
     return (

@@ -2,7 +2,10 @@ from caseledger import Database
 from caseledger.jobs import hospitals, hospitals_sql
 from caseledger.plans.hospitals import hospital_delivery_verdicts, latest_beds
 from caseledger.plans.hospitals_sql import DELIVERY_VERDICTS
+from caseledger.plans.outcomes import open_cases_per_bed
+from caseledger.plans.regions import postcode_links
 from caseledger.schema import HOSPITAL_LINES
+from tests.made_up import postcode_line
 from tests.support import each_query, rows_of, write_tables
 
 
@@ -34,3 +37,20 @@ def test_a_delivery_is_replaced_only_by_a_sound_one(spark, tmp_path):
 
     loaded_only = {"krankenhaeuser": database.snapshot()["krankenhaeuser"]}
     assert rows_of(latest_beds(loaded_only)) == [(1, 40)]
+
+
+def test_loaded_rows_take_over_from_an_older_raw_delivery(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        kreis=[(1, "SH", "One")],
+        hospital_lines=[(1, "2018.csv", "2018;1;One;1;10")],
+        postcode_file=[postcode_line(1, 100, 1)],
+    )
+    with Database(spark, folder).transaction() as changes:
+        assert open_cases_per_bed(spark, folder).first().betten == 10
+        assert rows_of(postcode_links(changes)) == [(1, 100)]
+        newer = spark.createDataFrame([(1, "2019.csv", "2019;1;One;1;99")], HOSPITAL_LINES.ddl)
+        hospitals.add_hospitals(changes, newer)
+        changes.append("kreis_2_gebiet", spark.sql("SELECT 1L AS krs, 200L AS plz"))
+    assert open_cases_per_bed(spark, folder).first().betten == 99
+    assert rows_of(postcode_links(changes)) == [(1, 200)]

@@ -54,15 +54,15 @@ def test_components_of_long_chains_and_a_hub_across_many_tasks(spread_out):
     assert rows_of(labelled) == sorted(expected)
 
 
-@pytest.mark.parametrize("crowd", [1, 4, 100])
-def test_each_neighbour_counts_once_whichever_postcodes_are_pooled(spark, crowd):
+@pytest.mark.parametrize(("crowd", "overlap"), [(1, 8), (1, 2), (4, 8), (4, 0), (100, 8)])
+def test_each_neighbour_counts_once_whichever_postcodes_are_pooled(spark, crowd, overlap):
     draw = random.Random(5)
     sizes = [30, 20, 20, 8, 5, 5, 4, 3, 3, 2, 2, 2, 1]
     postcodes = [set(draw.sample(range(70), size)) for size in sizes]
     links = [(krs, plz) for plz, districts in enumerate(postcodes) for krs in districts]
     values = {krs: draw.randrange(10**9) for krs in range(70)}
 
-    neighbours = Neighbours(spark.createDataFrame(links, "krs bigint, plz bigint"), crowd)
+    neighbours = Neighbours(spark.createDataFrame(links, "krs bigint, plz bigint"), crowd, overlap)
     frame = spark.createDataFrame(list(values.items()), "krs bigint, value bigint")
     expected = []
     for krs, value in values.items():
@@ -71,8 +71,30 @@ def test_each_neighbour_counts_once_whichever_postcodes_are_pooled(spark, crowd)
     assert rows_of(neighbours.with_sums(frame, [], nearby="value")) == expected
 
 
-def test_the_smaller_of_two_equally_near_sources_wins(spark, monkeypatch):
-    monkeypatch.setattr("caseledger.operators.neighbours._DISTRICTS_PER_TASK", 1)
+def test_overlapping_crowded_postcodes_cost_in_proportion_to_their_districts(spark):
+    draw, stored_rows = random.Random(2), []
+    for districts in (300, 600):
+        lists = [set(draw.sample(range(40), 8)) for _ in range(districts)]
+        links = [(krs, plz) for krs, own in enumerate(lists) for plz in own]
+        neighbours = Neighbours(spark.createDataFrame(links, "krs bigint, plz bigint"))
+        stored_rows.append(sum(table.count() for table in vars(neighbours).values()))
+    assert stored_rows[1] <= 2.1 * stored_rows[0]
+
+    met = [[at for at, other in enumerate(lists) if own & other] for own in lists]
+    sums = neighbours.with_sums(spark.range(districts).toDF("krs"), [], ids="krs")
+    assert rows_of(sums) == [(krs, sum(own) - krs, len(own) - 1) for krs, own in enumerate(met)]
+
+
+def test_a_long_chain_takes_no_pass_per_hop(spark, monkeypatch):
+    monkeypatch.delattr("caseledger.operators.neighbours._through_postcodes")
+    links = spark.range(999).selectExpr("explode(array(id, id + 1)) AS krs", "id AS plz")
+    nearest = nearest_source(links, spark.range(1).toDF("krs"))
+    assert rows_of(nearest) == [(krs, 0, krs) for krs in range(1000)]
+
+
+@pytest.mark.parametrize("per_task", [1, 100])
+def test_the_smaller_of_two_equally_near_sources_wins(spark, monkeypatch, per_task):
+    monkeypatch.setattr("caseledger.operators.neighbours._DISTRICTS_PER_TASK", per_task)
     chain = [9, 5, 6, 7, 2, 8]
     links = [(krs, plz) for plz in range(5) for krs in chain[plz : plz + 2]] + [(1, 50), (3, 50)]
     nearest = nearest_source(

@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, each_query, physical_plan, write_t
     {
         reports.report_state_cumulative: reports_sql.STATE_CUMULATIVE,
         reports.report_state_daily: reports_sql.STATE_DAILY,
-        reports.report_state_cohort_week: reports_sql.STATE_COHORT_WEEK,
+        reports.report_state_cohort: reports_sql.STATE_COHORT,
         reports.report_nation_cumulative: reports_sql.NATION_CUMULATIVE,
         reports.report_nation_cohort_daily: reports_sql.NATION_COHORT_DAILY,
         reports.report_district_daily: reports_sql.DISTRICT_DAILY,
