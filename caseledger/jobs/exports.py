@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.functions.arithmetic import totals
+from caseledger.operators.changes import stack
 from caseledger.operators.skew import over_group
 from caseledger.plans.reports import FIRST_WEEK_OF_APRIL, ReportRequest, case_report
 from caseledger.schema import MEASURE_FIELDS
@@ -20,7 +25,7 @@ from caseledger.sources.csv_files import (
     write_csv,
 )
 from caseledger.sources.database import Transaction, open_tables, working_copy
-from caseledger.sources.scratch import scratch_folder
+from caseledger.sources.scratch import materialize, scratch_folder
 
 DISTINCT_LINES = "distinct_feed_lines"
 
@@ -88,6 +93,33 @@ def user_sql_export(spark: SparkSession, folder: str, target: str | None = None)
     return exported(large_reports(spark, folder), target)
 
 
+def export_at_fixed_path(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """A recovery drill: what a plain CSV reader finds per district after each of three exports.
+
+    The first exports daily cases. The second, of deaths, is made to fail. The third completes it.
+    """
+    tables, target = open_tables(spark, folder), target or scratch_folder(spark, "export")
+
+    def daily(counts: str) -> DataFrame:
+        reports = tables["meldung"].dropna(subset=["krs", "datum"]).join(tables[counts], "ref")
+        return reports.groupBy("krs", "datum").agg(*totals("anzahl"))
+
+    def found() -> DataFrame:
+        rows = spark.read.csv(str(target), deaths.schema, header=True, recursiveFileLookup=True)
+        sums = F.count("*").alias("row_count"), *totals("anzahl"), F.max("datum").alias("last_day")
+        return materialize(rows.groupBy("krs").agg(*sums))
+
+    deaths = daily("todesfall")
+    export_csv(daily("fall"), target)
+    first = found()
+    with suppress(SparkRuntimeException):
+        stop = spark.range(1).select(F.raise_error("The drill stops this export.").alias("krs"))
+        export_csv(deaths.unionByName(stop, allowMissingColumns=True), target)
+    failed = found()
+    export_csv(deaths, target)
+    return stack({"first": first, "failed": failed, "replaced": found()}, "phase")
+
+
 def archive_feed(feed: DataFrame, target: str, csv: CsvFormat = STANDARD) -> None:
     """Write the raw feed to a new folder of CSV files, the id first and ``line_no`` last."""
     between = feed.drop("fid", "line_no").columns

@@ -21,3 +21,11 @@ SELECT line_no, fid, copies, if(fid IS NULL, 1, count(*) OVER (PARTITION BY fid)
 FROM (
     SELECT * EXCLUDE (line_no), min(line_no) AS line_no, count(*) AS copies
     FROM case_feed GROUP BY ALL)"""
+
+EXPORTS_AROUND_FAILURE = """
+WITH counts AS (
+    SELECT unnest(['first', 'failed']) AS phase, * FROM fall
+    UNION ALL SELECT 'replaced', * FROM todesfall)
+SELECT phase, krs, count(DISTINCT datum) AS row_count, coalesce(sum(anzahl), 0)::BIGINT AS anzahl,
+       max(datum) AS last_day
+FROM meldung JOIN counts USING (ref) WHERE krs IS NOT NULL AND datum IS NOT NULL GROUP BY ALL"""

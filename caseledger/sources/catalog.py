@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.errors import ParseException
@@ -11,9 +12,12 @@ from caseledger.operators.calendar import every_day
 from caseledger.schema import REPORTS
 from caseledger.sources.database import Snapshot
 
+# The parts of a plan through which a query can run a program or any Java method.
+_RUNS_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
+
 
 class NotReadOnly(ValueError):
-    """The statement is valid SQL, but not a query."""
+    """The statement is valid SQL, but could change something."""
 
 
 def register_views(tables: Snapshot) -> None:
@@ -33,8 +37,9 @@ def run_query(
 ) -> DataFrame:
     """Answer a user's query. Its ``:name`` markers take the parameters as values, not as SQL.
 
-    Spark's own grammar decides what a query is, before anything runs. This guards against
-    mistakes; it does not replace access rights on the files.
+    Spark's own grammar decides what a query is, and its resolved plan must neither start a script
+    nor call Java by reflection. Both are checked before anything runs. This does not replace
+    access rights on the files.
     """
     sql = sql.rstrip("; \t\r\n")
     parser = tables.spark._jsparkSession.sessionState().sqlParser()
@@ -44,4 +49,14 @@ def run_query(
         parser.parsePlan(sql)
         raise NotReadOnly("Only queries are allowed, not commands or changes.") from None
     register_views(tables)
-    return tables.spark.sql(sql, args=dict(parameters or {}))
+    answer = tables.spark.sql(sql, args=dict(parameters or {}))
+    if _plan_parts(answer) & _RUNS_CODE:
+        raise NotReadOnly("A query must not run scripts or call Java methods.")
+    return answer
+
+
+def _plan_parts(rows: DataFrame) -> set[str]:
+    """The class names of all operators and expressions, those of subqueries and views included."""
+    nodes: list[dict] = []
+    json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=nodes.append)
+    return {node["class"].rpartition(".")[2] for node in nodes if "class" in node}

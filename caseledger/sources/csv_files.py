@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caseledger.operators.skew import lookup
+from caseledger.sources.quotes import has_line_breaks, splits_at_line_feeds
 from caseledger.sources.scratch import materialize
-from caseledger.sources.versions import VersionLog, unique_name
+from caseledger.sources.versions import UNIQUE_NAMES, VersionLog, unique_name
 
 # Spark reads this text as null. With a text that no field holds, only unquoted empty fields are
 # null and a quoted empty field stays the empty string.
 _NO_FIELD = "\0null\0"
 
+_EXPORTED_FILES = f"{UNIQUE_NAMES}-{'[0-9]' * 6}.csv"
+
 
 class MissingColumns(ValueError):
     """A file's header lacks fields that the reader needs."""
@@ -26,8 +29,8 @@ class MissingColumns(ValueError):
 class CsvFormat:
     """How a set of CSV files is written.
 
-    With ``multiline``, quoted fields may hold line breaks, and each file is read by one task. Turn
-    it off for a few huge files without such fields, so that Spark can split them.
+    With ``multiline``, quoted fields may hold line breaks, so the files' quotes are checked first.
+    Turn it off to save that pass where every line is known to be one record.
     """
 
     separator: str = ","
@@ -42,10 +45,12 @@ class CsvFormat:
 STANDARD = CsvFormat()
 
 
-def write_csv(rows: DataFrame, folder: str, csv: CsvFormat = STANDARD) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, csv: CsvFormat = STANDARD, extension: str = "csv"
+) -> None:
     """Write a new folder of files, each with a header. Read by name, they keep the rows' order."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**csv.options, **keep_spaces).csv(folder)
+    rows.write.options(**csv.options, **keep_spaces, extension=extension).csv(folder)
 
 
 def read_csv(
@@ -53,16 +58,22 @@ def read_csv(
 ) -> DataFrame:
     """Read files with a header: by ``schema``, or every field as text under its header name.
 
-    A file whose header differs fails the read rather than shifting its fields.
+    A file whose header differs fails the read rather than shifting its fields, and so does a quote
+    that is never closed. Large files are split among tasks, unless a field holds a line break.
     """
-    reader = spark.read.options(
-        **csv.options, multiLine=csv.multiline, nullValue=_NO_FIELD, enforceSchema=False
-    )
+    whole = csv.multiline and has_line_breaks(spark, str(path), csv.separator, csv.encoding)
+    reader = _reader(spark, csv, whole or not splits_at_line_feeds(spark, csv.encoding))
     if schema is None:
         schema = text_schema(reader.csv(str(path)).columns)
     return reader.schema(schema).csv(str(path))
 
 
+def _reader(spark: SparkSession, csv: CsvFormat, whole_files: bool) -> DataFrameReader:
+    return spark.read.options(
+        **csv.options, multiLine=whole_files, nullValue=_NO_FIELD, enforceSchema=False
+    )
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
@@ -111,17 +122,39 @@ def numbered(scan: DataFrame, fields: Sequence[Column]) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, target: str, csv: CsvFormat = STANDARD) -> str:
-    """Publish ``rows`` as the export at ``target``, and return the folder of its CSV files.
+    """Publish ``rows`` as CSV files directly in the folder ``target``, and return its full path.
 
-    An earlier export is replaced only once the new one is complete, and nothing that lies at
-    ``target`` is deleted.
+    The files of an earlier export make way only once the new ones are complete, and come back if
+    the swap fails. Those that this process wrote are then deleted. Those of an earlier run are not:
+    they stay in ``_replaced``, no longer named as CSV. Other people's files are not touched.
     """
     log = VersionLog(rows.sparkSession, target)
-    version = log.latest() + 1
+    folder, version = log.folder, log.latest() + 1
     name = unique_name(version)
-    write_csv(rows, f"{log.folder.path}/{name}", csv)
-    log.publish(version, {"folder": name, "csv": asdict(csv), "schema": rows.schema.jsonValue()})
-    return f"{log.folder.path}/{name}"
+    draft, moved = f"_draft-{name}", []
+    try:
+        write_csv(rows, folder.claim(draft), csv, extension="tmp")
+        earlier = {file: f"_replaced/{file}.old" for file in folder.names(_EXPORTED_FILES)}
+        parts = enumerate(sorted(folder.names(f"{draft}/part-*"), key=len))
+        arriving = {f"{draft}/{part}": f"{name}-{number:06d}.csv" for number, part in parts}
+        for move in (earlier | arriving).items():
+            if not folder.rename_unless_taken(*move):
+                raise OSError(f"Cannot move {move[0]} in {folder.path}.")
+            moved.append(move)
+        log.publish(version, {"name": name, "csv": asdict(csv), "schema": rows.schema.jsonValue()})
+    except BaseException:
+        for origin, place in reversed(moved):
+            folder.rename_unless_taken(place, origin)
+        raise
+    finally:
+        folder.remove_own(draft)
+    for file in arriving.values():
+        folder.claim(file)
+    for file, replaced in earlier.items():
+        if folder.is_own(file):
+            folder.claim(replaced)
+            folder.remove_own(replaced)
+    return folder.path
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
@@ -131,5 +164,5 @@ def read_export(spark: SparkSession, target: str) -> DataFrame:
         raise FileNotFoundError(f"No export at {target}.")
     export = log.read(version)
     schema = StructType.fromJson(export["schema"])
-    folder = f"{log.folder.path}/{export['folder']}"
-    return read_csv(spark, folder, CsvFormat(**export["csv"]), schema)
+    reader = _reader(spark, CsvFormat(**export["csv"]), whole_files=True).schema(schema)
+    return reader.csv([f"{log.folder.path}/{own}" for own in log.folder.names(_EXPORTED_FILES)])

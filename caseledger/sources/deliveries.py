@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.schema import CASE_FEED, GROUPS, MEASURE_FIELDS, POPULATION_COLUMNS
+from caseledger.schema import CASE_FEED, GROUPS, MEASURE_FIELDS, POPULATION_COLUMNS, Table
 from caseledger.sources.csv_files import (
     STANDARD,
     CsvFormat,
@@ -52,6 +52,14 @@ def read_groups(spark: SparkSession, path: str, csv: CsvFormat = STANDARD) -> Da
     return numbered(scan, fields_in_order(scan, list(GROUPS.columns)))
 
 
+def read_offers(
+    spark: SparkSession, path: str, table: Table, csv: CsvFormat = STANDARD
+) -> DataFrame:
+    """Files whose header names the columns of ``table``."""
+    scan = read_csv(spark, path, csv)
+    return numbered(scan, fields_named(scan, list(table.columns)))
+
+
 def read_hospital_lines(spark: SparkSession, path: str, csv: CsvFormat = STANDARD) -> DataFrame:
     """Headerless hospital files, one unparsed line per row. Each file name is one delivery.
 

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from caseledger.sources import files
 from caseledger.sources.csv_files import (
     CsvFormat,
     export_csv,
@@ -16,6 +17,8 @@ from caseledger.sources.csv_files import (
     write_csv,
 )
 from caseledger.sources.deliveries import read_feed, read_hospital_lines
+from caseledger.sources.quotes import UnclosedQuote
+from caseledger.sources.versions import VersionLog
 from tests.support import rows_of, write_csv_file
 
 
@@ -82,3 +85,81 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
         export_csv(spark.range(9).selectExpr("1 / (id - 8) AS id"), tmp_path)
     assert rows_of(read_export(spark, tmp_path)) == [(0,), (1,)]
     assert (tmp_path / "notes.txt").exists()
+
+
+def plainly_read(folder):
+    """The values that a reader of every CSV file at or below the folder finds."""
+    parts = sorted(folder.rglob("*.csv"))
+    return [value for part in parts for value in part.read_text().splitlines()[1:]]
+
+
+def test_a_plain_reader_finds_only_the_latest_export(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise OSError("made-up failure")
+
+    write_csv_file(tmp_path / "part-00000.csv", [["note"], ["mine"]])
+    export_csv(spark.range(5, numPartitions=3), tmp_path)
+    export_csv(spark.range(7, 9, numPartitions=1), tmp_path)
+    monkeypatch.setattr(VersionLog, "publish", refuse)
+    with pytest.raises(OSError, match="made-up"):
+        export_csv(spark.range(3), tmp_path)
+    assert plainly_read(tmp_path) == ["mine", "7", "8"]
+    assert len([*tmp_path.glob("*.csv")]) == 2
+    assert not [*tmp_path.rglob("*.old"), *tmp_path.glob("_draft*")]
+
+
+def test_the_export_of_an_earlier_run_is_set_aside_and_not_deleted(spark, tmp_path, monkeypatch):
+    export_csv(spark.range(1, numPartitions=1), tmp_path)
+    monkeypatch.setattr(files, "_made_here", set())
+    export_csv(spark.range(0), tmp_path)
+    assert plainly_read(tmp_path) == rows_of(read_export(spark, tmp_path)) == []
+    assert [old.read_text() for old in tmp_path.glob("_replaced/*.old")] == ["id\n0\n"]
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield spark
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def write_notes(path, **notes):
+    """A file of 1000 lines, some of which, named like ``at_10``, end in the given raw text."""
+    lines = [f"{at},{notes.get(f'at_{at}', 'plain')}" for at in range(2, 1001)]
+    path.write_text("\n".join(["line,note", *lines]))
+    return path
+
+
+def test_one_file_without_quoted_line_breaks_is_read_by_several_tasks(small_splits, tmp_path):
+    scan = read_csv(small_splits, write_notes(tmp_path / "a.csv", at_5='"a,""b"', at_9='5" disk'))
+    assert scan.rdd.getNumPartitions() > 3
+    assert scan.count() == 999
+    assert rows_of(scan.where("note != 'plain'")) == [("5", 'a,"b'), ("9", '5" disk')]
+
+
+def test_a_quoted_field_may_span_many_splits(small_splits, tmp_path):
+    note = "more\n" * 2000
+    scan = read_csv(small_splits, write_notes(tmp_path / "a.csv", at_5=f'"{note}"', at_9='5" disk'))
+    assert scan.count() == 999
+    assert scan.where("line = 5").first().note == note
+
+
+@pytest.mark.parametrize(
+    ("notes", "line"),
+    [
+        ({"at_10": '"open'}, 10),
+        ({"at_10": '"open', "at_900": '"open too'}, 10),
+        ({"at_5": '"two\nlines"', "at_700": '"open ""'}, 701),
+        ({"at_1000": '"'}, 1000),
+    ],
+)
+def test_an_unclosed_quote_fails_with_its_file_and_line(small_splits, tmp_path, notes, line):
+    write_notes(tmp_path / "a.csv", at_3='"sound\nfield"')
+    write_notes(tmp_path / "b.csv", **notes)
+    with pytest.raises(UnclosedQuote, match=f"b.csv: the record on line {line} "):
+        read_csv(small_splits, tmp_path)
+
+
+def test_a_wide_encoding_is_checked_and_read(spark, tmp_path):
+    path = write_csv_file(tmp_path / "a.csv", [["a", "b"], ["Süd", "x\ny"]], encoding="utf-16")
+    assert rows_of(read_csv(spark, path, CsvFormat(encoding="UTF-16"))) == [("Süd", "x\ny")]

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, each_query, rows_of, write_tables
 @each_query(
     {
         exports.export_districts: exports_sql.DISTRICT_LIST,
+        exports.export_at_fixed_path: exports_sql.EXPORTS_AROUND_FAILURE,
         exports.large_reports: exports_sql.LARGE_REPORTS,
         exports.user_sql_export: exports_sql.LARGE_REPORTS,
         exports.feed_csv_round_trip: exports_sql.ARCHIVED_FEED,
@@ -68,6 +69,11 @@ def test_parameters_are_values_and_never_sql(tables):
         "DROP VIEW land",
         "CREATE TABLE copy AS SELECT * FROM land",
         "SET spark.sql.ansi.enabled = false",
+        "SELECT TRANSFORM(land) USING 'cat' AS (x) FROM land",
+        "SELECT * FROM land WHERE land IN (SELECT TRANSFORM(land) USING 'cat' AS (x) FROM land)",
+        "SELECT reflect('java.lang.Math', 'abs', -1)",
+        "WITH one AS (SELECT `Try_Reflect`('java.lang.Math', 'abs', -1)) SELECT * FROM one",
+        "SELECT (SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', -1))",
     ],
 )
 def test_statements_that_change_anything_are_refused(tables, statement):
