@@ -7,7 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.operators.changes import apply_changes, change_set, stack
+from caseledger.operators.changes import change_set, stack
 from caseledger.operators.constraints import admit
 from caseledger.plans.dimensions import population_offers
 from caseledger.plans.facts import with_counts
@@ -35,11 +35,16 @@ def merge_feed(changes: Transaction, feed: DataFrame) -> DataFrame:
 
     They are published with the facts as ``report_changes``, so that a downstream copy can follow
     by ``apply_changes``. Stored counts that are not positive or have no report do not survive.
+    Where nothing differs, no fact table is written.
     """
+    reports = materialize(feed_reports(feed, changes).sortWithinPartitions("ref"))
     stored = with_counts(changes["meldung"], changes)
-    differences = change_set(stored, feed_reports(feed, changes), REPORTS.key)
-    differences = changes.replace(REPORT_CHANGES, differences)
-    changes.replace_all(fact_tables(materialize(apply_changes(stored, differences, REPORTS.key))))
+    differences = changes.replace(REPORT_CHANGES, change_set(stored, reports, REPORTS.key))
+    facts = fact_tables(reports)
+    if differences.isEmpty():
+        # Each table then holds all the rows that it should, and can only have some too many.
+        facts = {name: own for name, own in facts.items() if own.count() != changes[name].count()}
+    changes.replace_all(facts)
     return differences
 
 

@@ -9,7 +9,7 @@ from caseledger.operators.changes import stack
 from caseledger.plans.facts import with_counts
 from caseledger.plans.feed import (
     MALFORMED,
-    check_keeping_invalid,
+    check_lines,
     fact_tables,
     feed_reports,
     rejected_lines,
@@ -42,18 +42,19 @@ def refresh(changes: Transaction, feed: DataFrame, strict: bool = True) -> None:
     If ``strict``, a malformed line raises ``MalformedFeed`` before any table is written, as it
     suggests a damaged file. Bad or repeated ids and unknown districts or groups never do.
     """
-    lines = materialize(check_keeping_invalid(feed, changes))
+    lines = check_lines(feed, changes)
     if strict:
-        malformed = lines.where(F.col("reason") == MALFORMED)
-        count, first_line_no = malformed.agg(F.count("*"), F.min("line_no")).first()
+        malformed = F.when(F.col("reason") == MALFORMED, F.col("line_no")).alias("at")
+        count, first_line_no = lines.select(malformed).agg(F.count("at"), F.min("at")).first()
         if count:
             raise MalformedFeed(count, first_line_no)
-    reports = materialize(resolve_reports(lines, changes))
+    # In the order of their ids, the files let a search for some reports skip the others.
+    reports = materialize(resolve_reports(lines, changes).sortWithinPartitions("ref"))
     run_together(
         changes.spark,
         [
             lambda: changes.replace_all(fact_tables(reports)),
-            lambda: changes.replace(REJECTED_LINES, rejected_lines(feed, lines, reports, changes)),
+            lambda: changes.replace(REJECTED_LINES, rejected_lines(feed, reports, changes)),
         ],
     )
 
@@ -106,9 +107,8 @@ def refresh_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     stored = open_tables(spark, folder)
     feed = stored["case_feed"]
     with working_copy(stored).transaction() as changes:
-        lines = materialize(check_keeping_invalid(feed, changes))
-        rejected = rejected_lines(feed, lines, resolve_reports(lines, changes), changes)
-        log = changes.replace(REJECTED_LINES, rejected)
+        reports = resolve_reports(check_lines(feed, changes), changes)
+        log = changes.replace(REJECTED_LINES, rejected_lines(feed, reports, changes))
     return log.select("line_no", "fid", "reason", "kept_line_no")
 
 
@@ -129,3 +129,23 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         refresh(changes, feed, strict=False)
     restarted = row_counts(database.snapshot(), _FACT_NAMES)
     return stack({"stopped": stopped, "restarted": restarted}, "phase")
+
+
+def free_replaced_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a copy of the facts twice and free what was replaced; count the rows left on disk."""
+    stored = open_tables(spark, folder)
+    database = working_copy(stored)
+    with database.transaction() as changes:
+        changes.replace_all({name: stored[name] for name in _FACT_NAMES})
+    for _ in range(2):
+        with database.transaction() as changes:
+            refresh(changes, stored["case_feed"], strict=False)
+    database.free_replaced()
+
+    def all_files(name: str) -> DataFrame:
+        return spark.read.parquet(f"{database.root}/{name}", recursiveFileLookup=True)
+
+    on_disk = {name: all_files(name) for name in _FACT_NAMES}
+    states = {"old_rows": stored, "live_rows": database.snapshot(), "rows_on_disk": on_disk}
+    counts = stack({state: row_counts(own, _FACT_NAMES) for state, own in states.items()}, "state")
+    return counts.groupBy("table_name").pivot("state", list(states)).sum("row_count")

@@ -40,3 +40,9 @@ WHERE checked.line_no IS DISTINCT FROM first_lines.line_no"""
 ROW_COUNTS_AROUND_RESTART = f"""
 WITH {_SIZES}
 SELECT 'stopped' AS phase, * FROM stored_sizes UNION ALL SELECT 'restarted', * FROM loaded_sizes"""
+
+ROW_COUNTS_AFTER_FREEING = f"""
+WITH {_SIZES}
+SELECT table_name, stored_sizes.row_count AS old_rows, loaded_sizes.row_count AS live_rows,
+       loaded_sizes.row_count AS rows_on_disk
+FROM stored_sizes JOIN loaded_sizes USING (table_name)"""

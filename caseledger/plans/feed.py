@@ -105,29 +105,23 @@ def feed_reports(feed: DataFrame, tables: Tables) -> DataFrame:
     return resolve_reports(check_lines(feed, tables), tables).drop("kept_line_no")
 
 
-def rejected_lines(
-    feed: DataFrame, lines: DataFrame, reports: DataFrame, tables: Tables
-) -> DataFrame:
+def rejected_lines(feed: DataFrame, reports: DataFrame, tables: Tables) -> DataFrame:
     """The original fields and ``reason`` of every line that is not one of the resolved reports.
 
     A valid line that lost to an earlier one of its id is a duplicate and names the
-    ``kept_line_no``. Only the later lines of repeated ids are checked again to find those.
+    ``kept_line_no``.
     """
-    # As a stored table, the repeated ids are broadcast if they are few. Otherwise both sides of
-    # the join are plain scans, so that adaptive execution can split the lines of a hot id.
-    repeated = materialize(reports.select("ref", "kept_line_no").dropna())
-    later = (
-        feed.withColumn("ref", parse_integer(F.col("fid")))
-        .join(repeated, "ref")
-        .where("line_no > kept_line_no")
-    )
     fields = feed.drop("line_no").columns
-    duplicates = (
-        check_lines(later, tables, [*fields, "kept_line_no"])
-        .where(F.isnull("reason"))
-        .select("line_no", *fields, F.lit("duplicate").alias("reason"), "kept_line_no")
+    repeated = materialize(reports.select("ref", "kept_line_no").dropna())
+    lines = lookup(check_lines(feed, tables, fields), repeated, ["ref"], "left", "line_no")
+    lost = F.isnull("reason") & (F.col("line_no") > F.col("kept_line_no"))
+    verdict = F.struct(
+        F.coalesce("reason", F.lit("duplicate")).alias("reason"),
+        F.when(lost, F.col("kept_line_no")).alias("kept_line_no"),
     )
-    return duplicates.unionByName(invalid_lines(lines), allowMissingColumns=True)
+    # A generator picks the lines, since a filter would be moved below the parsing and repeat it.
+    rejected = F.when(F.isnotnull("reason") | lost, F.array(verdict))
+    return lines.select("line_no", *fields, F.inline(rejected))
 
 
 def fact_tables(reports: DataFrame) -> dict[str, DataFrame]:

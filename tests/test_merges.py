@@ -57,3 +57,17 @@ def test_merging_a_population_again_keeps_every_count(spark, awkward):
     assert rows_of(second.select("change_kind").distinct()) == [("keep",)]
     assert rows_of(changes["bevoelkerung"]) == rows_of(first.select("krs", "bev", "anzahl"))
     assert changes[merges.REJECTED_CELLS].where("reason = 'missing_anzahl'").count() > 0
+
+
+def test_a_merge_without_changes_writes_only_a_table_that_holds_strays(spark, awkward):
+    stored = open_tables(spark, awkward)
+    database = working_copy(stored)
+    with database.transaction() as first:
+        merges.merge_feed(first, stored["case_feed"])
+        cases = rows_of(first["fall"])
+        first.append("fall", spark.sql("SELECT -12345, 1"))
+    with database.transaction() as second:
+        assert merges.merge_feed(second, stored["case_feed"]).isEmpty()
+    written = [own.name for own in FACTS if second.files[own.name] != first.files[own.name]]
+    assert written == ["fall"]
+    assert rows_of(second["fall"]) == cases

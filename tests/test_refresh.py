@@ -21,6 +21,7 @@ ROW_LEVEL_RESULTS = {
     {
         **ROW_LEVEL_RESULTS,
         refresh.refresh_row_counts: refresh_sql.ROW_COUNTS,
+        refresh.free_replaced_snapshots: refresh_sql.ROW_COUNTS_AFTER_FREEING,
         refresh.refresh_strict_or_abort: refresh_sql.STRICT_OUTCOME,
         refresh.refresh_restart_after_stop: refresh_sql.ROW_COUNTS_AROUND_RESTART,
     }
