@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,24 @@ from caseledger.analyses import analyses
 from caseledger.jobs.build import build
 from caseledger.jobs.cube import publish_cube
 from caseledger.jobs.deletions import delete, unlisted_districts
+from caseledger.jobs.dumps import dump_tables, restore_tables
+from caseledger.jobs.history import update_districts
 from caseledger.jobs.hospitals import VERDICTS, add_hospitals
 from caseledger.jobs.layout import bucket_facts
 from caseledger.jobs.merges import append_feed, merge_feed, merge_population
+from caseledger.jobs.own_tables import load_table
 from caseledger.jobs.refresh import MalformedFeed, refresh
 from caseledger.jobs.routines import daily_update, install
 from caseledger.plans.cohorts import Cohort
 from caseledger.plans.reports import Level, ReportRequest, case_report
 from caseledger.plans.shares import case_shares
-from caseledger.schema import DELIVERIES, DISTRICTS, TABLES
+from caseledger.schema import DELIVERIES, DISTRICTS, TABLES, Table
 from caseledger.session import start_session
 from caseledger.sources import deliveries
 from caseledger.sources.catalog import NotReadOnly, run_query
 from caseledger.sources.csv_files import CsvFormat, MissingColumns, export_csv
 from caseledger.sources.database import Database, UnknownTable
+from caseledger.sources.quotes import UnclosedQuote
 from caseledger.sources.scratch import clear_scratch
 from caseledger.streaming import feed as feed_streams
 from caseledger.streaming import reports as report_streams
@@ -113,6 +118,29 @@ class Commands:
         with self.database.transaction() as changes:
             delete(changes, DISTRICTS, unlisted_districts(changes, self._read("postcode_file")))
 
+    def districts(self) -> None:
+        """Bring districts up to a new postcode file, and keep their earlier names and states."""
+        self._change(update_districts, self._read("postcode_file"))
+
+    def add(self) -> None:
+        """Load rows into a table of your own, which a JSON file declares."""
+        table = Table.from_dict(json.loads(self.args.declaration.read_text()))
+        offers = deliveries.read_offers(self.spark, self.args.offers, table, self._csv)
+        self._change(load_table, table, offers)
+
+    def dump(self) -> None:
+        """Write every table to a folder of CSV files."""
+        dump_tables(self.database.snapshot(), self.args.target)
+
+    def restore(self) -> None:
+        """Load a dump, setting aside the rows that break a rule; stored rows stay as they are."""
+        self._change(restore_tables, self.args.target)
+
+    def replaced(self) -> None:
+        """List the folders that only earlier versions use; deleting them frees their space."""
+        for folder in self.database.free_replaced():
+            print(folder)
+
     def receive(self) -> None:
         """Store raw files unchanged as tables, for the analyses that examine a delivery."""
         given = [name for name in DELIVERIES if getattr(self.args, name)]
@@ -161,9 +189,12 @@ class Commands:
         target = Database(self.spark, self.args.target)
         job(*inputs).start(target, self.args.every).awaitTermination()
 
+    @property
+    def _csv(self) -> CsvFormat:
+        return CsvFormat(self.args.separator, self.args.encoding, not self.args.one_line_records)
+
     def _read(self, name: str) -> DataFrame:
-        csv = CsvFormat(self.args.separator, self.args.encoding, not self.args.one_line_records)
-        return deliveries.READERS[name](self.spark, getattr(self.args, name), csv)
+        return deliveries.READERS[name](self.spark, getattr(self.args, name), self._csv)
 
     def _change(self, job: Callable, *inputs: object, **options: object) -> DataFrame | None:
         with self.database.transaction() as changes:
@@ -222,12 +253,12 @@ def _parser() -> argparse.ArgumentParser:
         if target:
             command.add_argument("target", help=f"the folder of the {target}")
         for table in inputs:
-            option = _INPUT_OPTIONS[table]
+            option = _INPUT_OPTIONS.get(table, f"--{table}")
             command.add_argument(option, dest=table, metavar="CSV", required=required)
         if inputs:
             command.add_argument("--separator", default=",", help="of files with a header")
             command.add_argument("--encoding", default="UTF-8")
-            splittable = "no field holds a line break, so large files can be read in parallel"
+            splittable = "no field holds a line break, so the check of quotes can be skipped"
             command.add_argument("--one-line-records", action="store_true", help=splittable)
         return command
 
@@ -245,6 +276,11 @@ def _parser() -> argparse.ArgumentParser:
     add("recount", "population_wide")
     add("hospitals", "hospital_lines")
     add("prune", "postcode_file")
+    add("districts", "postcode_file")
+    add("add", "offers").add_argument("declaration", type=Path, help="the table as a JSON file")
+    add("dump", target="dump")
+    add("restore", target="dump")
+    add("replaced")
     add("receive", *DELIVERIES, required=False)
     add("bucket").add_argument("buckets", type=int)
     add("cube").add_argument("--month", type=date.fromisoformat, help="any date in the month")
@@ -291,7 +327,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     try:
         return getattr(Commands(args), args.command)() or 0
-    except (MalformedFeed, MissingColumns, NotReadOnly, UnknownTable) as refusal:
+    except (MalformedFeed, MissingColumns, NotReadOnly, UnclosedQuote, UnknownTable) as refusal:
         print(*refusal.args, file=sys.stderr)
         return 1
     finally:

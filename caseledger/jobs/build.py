@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseledger.operators.changes import stack
 from caseledger.operators.constraints import Admission, admit
 from caseledger.plans.dimensions import geography_offers, group_offers, population_offers
-from caseledger.schema import DIMENSIONS, FACTS, TABLES
+from caseledger.schema import DIMENSIONS, FACTS, TABLES, Table
 from caseledger.session import run_together
 from caseledger.sources.database import Tables, Transaction, open_tables, row_counts, working_copy
 
@@ -27,12 +27,13 @@ def load_dimensions(changes: Transaction, offers: Tables, log_rejects: bool = Tr
     """
 
     def load(name: str) -> Admission:
-        accepted, rejected = admit(offers[name], TABLES[name], changes, stored=changes[name])
+        accepted, rejected = admit(offers[name], tables[name], changes, stored=changes[name])
         return Admission(changes.append(name, accepted), rejected)
 
-    changes.create(*[TABLES[name] for name in offers])
+    tables = {name: changes.declared[name] for name in offers}
+    changes.create(*tables.values())
     loaded: dict[str, Admission] = {}
-    for names in _parents_first(offers):
+    for names in _parents_first(tables.values()):
         loaded.update(zip(names, run_together(changes.spark, [partial(load, n) for n in names])))
     if log_rejects:
         rejected = (admission.rejected for admission in loaded.values())
@@ -40,9 +41,9 @@ def load_dimensions(changes: Transaction, offers: Tables, log_rejects: bool = Tr
     return {name: admission.accepted for name, admission in loaded.items()}
 
 
-def _parents_first(names: Iterable[str]) -> Iterator[tuple[str, ...]]:
+def _parents_first(tables: Iterable[Table]) -> Iterator[tuple[str, ...]]:
     """The tables in batches, each of which depends only on earlier batches."""
-    parents = {name: {link.parent for link in TABLES[name].foreign_keys} for name in names}
+    parents = {table.name: {link.parent for link in table.foreign_keys} for table in tables}
     order = TopologicalSorter({name: needs & parents.keys() for name, needs in parents.items()})
     order.prepare()
     while ready := order.get_ready():
@@ -85,11 +86,11 @@ def describe_database(spark: SparkSession, folder: str) -> DataFrame:
         rows = changes[name]
         return rows.select(
             F.lit(", ".join(map(" ".join, rows.dtypes))).alias("column_types"),
-            F.lit(", ".join(TABLES[name].key)).alias("key_columns"),
+            F.lit(", ".join(changes.declared[name].key)).alias("key_columns"),
             F.count("*").alias("row_count"),
         )
 
-    return stack({name: describe(name) for name in TABLES})
+    return stack({name: describe(name) for name in changes.declared})
 
 
 def load_geography(spark: SparkSession, folder: str) -> DataFrame:

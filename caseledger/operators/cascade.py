@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero
 from caseledger.operators.skew import lookup
-from caseledger.schema import TABLES, ForeignKey, Table
-from caseledger.sources.database import Tables
+from caseledger.schema import ForeignKey, Table
+from caseledger.sources.database import Snapshot
 from caseledger.sources.scratch import materialize
 
 
@@ -24,44 +24,71 @@ class Deletion:
     removed: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def plan_deletion(tables: Tables, table: Table, keys: DataFrame) -> Deletion:
+def plan_deletion(tables: Snapshot, table: Table, keys: DataFrame) -> Deletion:
     """Delete the rows of ``table`` that have one of the distinct ``keys``, each on its own.
 
-    Children with a cascading foreign key go with their parent, and so on downwards. A child with
-    any other foreign key blocks its parent's deletion. Rows that name no parent stay.
+    Children with a cascading foreign key go with their parent, and so on downwards. A row with
+    any other foreign key to one of these blocks the deletion. Rows that name no parent stay.
     """
     (column,) = table.key
     requests = keys.select(column, F.lit(0).cast("bigint").alias("blocking_rows"))
-    for child, link in _children(tables, table):
-        if not link.cascade:
-            uses = tables[child.name].groupBy(column).count()
-            blocking = (F.col("blocking_rows") + or_zero("count")).alias("blocking_rows")
-            requests = requests.join(uses, column, "left").select(column, blocking)
+    for blockers in _blockers(tables, table):
+        uses = blockers.toDF(column).groupBy(column).count()
+        blocking = (F.col("blocking_rows") + or_zero("count")).alias("blocking_rows")
+        requests = requests.join(uses, column, "left").select(column, blocking)
 
     deletion = Deletion(materialize(requests))
     _remove(deletion, tables, table, deletion.requests.where("blocking_rows = 0").select(column))
     return deletion
 
 
-def _remove(deletion: Deletion, tables: Tables, table: Table, doomed: DataFrame) -> None:
+def _blockers(
+    tables: Snapshot, table: Table, roots: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """For each blocking row below ``table``, the key at the top of the cascade that it blocks.
+
+    Below the top, ``roots`` gives that key as ``_root`` for the rows of ``table``.
+    """
+    for child, link in _children(tables, table):
+        if link.cascade and not _can_be_blocked(tables, child):
+            continue
+        rows = tables[child.name]
+        if roots is None:
+            rows = rows.withColumn("_root", F.col(link.column))
+        else:
+            rows = lookup(rows, roots, [link.column], "inner", child.key[-1])
+        if link.cascade:
+            yield from _blockers(tables, child, rows.select(*child.key, "_root"))
+        else:
+            yield rows.select("_root")
+
+
+def _can_be_blocked(tables: Snapshot, table: Table) -> bool:
+    below = _children(tables, table)
+    return any(not link.cascade or _can_be_blocked(tables, child) for child, link in below)
+
+
+def _remove(deletion: Deletion, tables: Snapshot, table: Table, doomed: DataFrame) -> None:
     (column,) = doomed.columns
     rest_of_key = [name for name in table.key if name != column]
+    # A table with several parents may already have lost rows through another of them.
+    rows = deletion.remaining.get(table.name, tables[table.name])
 
     def match(how: str) -> DataFrame:
-        rows = tables[table.name]
         if rest_of_key:
             return lookup(rows, doomed, [column], how, rest_of_key[0]).select(*rows.columns)
-        return rows.join(doomed, column, how)
+        return rows.join(doomed, column, how).select(*rows.columns)
 
+    removed, earlier = match("left_semi"), deletion.removed.get(table.name)
     deletion.remaining[table.name] = match("left_anti")
-    deletion.removed[table.name] = match("left_semi")
+    deletion.removed[table.name] = removed if earlier is None else earlier.union(removed)
     for child, link in _children(tables, table):
         if link.cascade:
-            _remove(deletion, tables, child, deletion.removed[table.name].select(link.column))
+            _remove(deletion, tables, child, removed.select(link.column))
 
 
-def _children(tables: Tables, parent: Table) -> Iterator[tuple[Table, ForeignKey]]:
-    for table in TABLES.values():
+def _children(tables: Snapshot, parent: Table) -> Iterator[tuple[Table, ForeignKey]]:
+    for table in tables.declared.values():
         for link in table.foreign_keys:
             if link.parent == parent.name and table.name in tables:
                 yield table, link

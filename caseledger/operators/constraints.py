@@ -35,7 +35,7 @@ def conform(offers: DataFrame, table: Table) -> DataFrame:
     ``offered`` keeps the values as they came, in JSON. Nulls pass outside the key.
     """
     typed = {
-        name: F.col(name)
+        name: F.col(name).try_cast(sql_type)
         if sql_type not in ("int", "bigint")
         else parse_integer(F.col(name).cast("string")).try_cast(sql_type)
         for name, sql_type in table.columns.items()
@@ -43,9 +43,12 @@ def conform(offers: DataFrame, table: Table) -> DataFrame:
     faults = [
         *[F.when(F.isnull(name), f"missing_{name}") for name in (*table.key, *table.required)],
         *[
-            F.when(F.isnotnull(name) & F.isnull(typed[name]), f"non_integer_{name}")
+            F.when(
+                F.isnotnull(name) & F.isnull(typed[name]),
+                f"non_integer_{name}" if sql_type in ("int", "bigint") else f"invalid_{name}",
+            )
             for name, sql_type in table.columns.items()
-            if sql_type in ("int", "bigint")
+            if sql_type != "string"
         ],
         *[
             F.when(F.length(name) > limit, f"too_long_{name}")

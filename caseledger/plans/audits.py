@@ -11,7 +11,6 @@ from caseledger.functions.arithmetic import or_zero
 from caseledger.functions.parsing import parse_integer
 from caseledger.operators.skew import over_group
 from caseledger.plans.feed import check_lines, is_readable, resolve_reports
-from caseledger.schema import TABLES
 from caseledger.sources.database import open_tables
 from caseledger.sources.scratch import materialize
 
@@ -34,7 +33,7 @@ def audit_stored_references(spark: SparkSession, folder: str) -> DataFrame:
             F.col(link.column).cast("string").alias("missing_value"),
             "row_count",
         )
-        for table in TABLES.values()
+        for table in tables.declared.values()
         if table.name in tables
         for link in table.foreign_keys
     )

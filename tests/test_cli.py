@@ -164,3 +164,33 @@ def test_a_stream_catches_up_with_its_arrivals(spark, installed, tmp_path):
     assert main(["stream", installed, live, "upsert_reports", f"--arrivals={tmp_path}/in"]) == 0
     streamed = open_tables(spark, live)["current_reports"].select("ref", "krs", "bev", "datum")
     assert rows_of(streamed) == rows_of(open_tables(spark, installed)["meldung"])
+
+
+def test_a_feed_with_an_unclosed_quote_leaves_the_old_snapshot(spark, installed, tmp_path, capsys):
+    lines = [made_up.feed_line(at, str(at), note=f"note {at}.") for at in range(1, 1000)]
+    feed = Path(write_feed(tmp_path / "feed.csv", lines))
+    # The file is damaged on purpose.
+    feed.write_text(feed.read_text().replace("note 9.", '"note 9.'))
+    before = open_tables(spark, installed).version
+    assert main(["refresh", installed, f"--feed={feed}", "--lenient"]) == 1
+    assert "feed.csv: the record on line 10 " in capsys.readouterr().err
+    assert open_tables(spark, installed).version == before
+
+
+def test_a_restored_dump_takes_an_own_table_and_new_districts(spark, installed, files, tmp_path):
+    dump, copy, declaration = str(tmp_path / "dump"), str(tmp_path / "copy"), tmp_path / "labs.json"
+    declaration.write_text(
+        """{"name": "labs", "columns": {"krs": "bigint", "tests": "int"}, "key": ["krs"],
+            "foreign_keys": [{"column": "krs", "parent": "kreis", "cascade": true}]}"""
+    )
+    offers = write_csv_file(tmp_path / "labs.csv", [["Tests", "Krs"], [40, "01001"], [50, 7]])
+    assert main(["dump", installed, dump]) == 0
+    assert main(["restore", copy, dump]) == 0
+    assert main(["add", copy, str(declaration), f"--offers={offers}"]) == 0
+    assert main(["districts", copy, *options(files, "postcodes")]) == 0
+    assert main(["replaced", copy]) == 0
+
+    tables = open_tables(spark, copy)
+    assert rows_of(tables["meldung"]) == rows_of(open_tables(spark, installed)["meldung"])
+    assert rows_of(tables["labs"]) == [(1001, 40)]
+    assert tables["district_history"].count() == 3
