@@ -27,7 +27,7 @@ _FILTERS = "shard bigint, seed bigint, segment_length bigint, cells binary"
 
 
 class TextStore:
-    """The snapshots below ``root``. A task builds or probes a filter with about ``shard_keys`` keys.
+    """The snapshots below ``root``. A task builds or probes about ``shard_keys`` keys at once.
 
     Texts are equal if their bytes are, and a null text is empty.
     """
@@ -86,12 +86,13 @@ class TextStore:
 
         members, same_text = of_all("members"), Window.partitionBy("digest", "home")
         rank = F.struct("key", "batch", "row")
-        tallies = members.groupBy("batch", "digest").agg(F.max(rank).alias("top"), F.count("*").alias("n"))
+        copies = members.groupBy("batch", "digest")
+        tallies = copies.agg(F.max(rank).alias("top"), F.count("*").alias("rows"))
         totals = tallies.join(of_all("texts"), ["batch", "digest"]).select(
             "batch",
             "digest",
             F.max("top").over(same_text).alias("keeper"),
-            F.sum("n").over(same_text).alias("group_size"),
+            F.sum("rows").over(same_text).alias("group_size"),
         )
         return lookup(members, totals, ["batch", "digest"], "inner", "row").select(
             F.col("key").alias(key),

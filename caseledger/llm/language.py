@@ -103,7 +103,8 @@ def train_languages(
             joined = " ".join(row.passage for row in drawn if row.label == name)
             samples[name] = _spell([joined])[1 : share + 1].tobytes()
         # A language that is mostly copies has fewer distinct passages than its size promised.
-        rates = {name: 4 * at for name, at in rates.items() if at < 1 and len(samples[name]) < share}
+        short = [name for name in rates if len(samples[name]) < share]
+        rates = {name: 4 * rates[name] for name in short if rates[name] < 1}
     return LanguageModel(samples)
 
 

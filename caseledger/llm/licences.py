@@ -86,7 +86,8 @@ class LicenceScanner:
         words = _words(text)
         phrases, matches = [], defaultdict(list)
         # An unknown word resets the automaton, so only runs of known words can hold a match.
-        for run in self._long_run.finditer(bytes(map(self._automaton.moves[0].__contains__, words))):
+        known = bytes(map(self._automaton.moves[0].__contains__, words))
+        for run in self._long_run.finditer(known):
             statistics = self._automaton.matching_statistics(words[run.start() : run.end()])
             steps = enumerate(pairwise(chain(statistics, [(0, 0)])), start=run.start() + 1)
             for stop, ((state, length), (_, next_length)) in steps:
@@ -95,7 +96,8 @@ class LicenceScanner:
                 phrases += [(stop - n, label) for n, label in self._phrases[state] if n <= length]
                 if next_length <= length:
                     for number, end in self._ends[state]:
-                        matches[number].append(_Chain(length, stop - length, stop, end - length, end))
+                        match = _Chain(length, stop - length, stop, end - length, end)
+                        matches[number].append(match)
         spans = self._best_spans(matches, len(words))
         labels = {label for _, label in phrases} | {span[2] for span in spans}
         score = 1.0 if phrases else max((span[-1] for span in spans), default=0.0)

@@ -52,7 +52,7 @@ def near_duplicate_groups(
     their zero fingerprint like any others. Rows are never linked by their keys.
     """
     rows = with_simhash(docs.select(key, text).toDF("key", "text"), shingle_words=shingle_words)
-    rows = materialize(rows.select("key", "fingerprint", F.monotonically_increasing_id().alias("row")))
+    rows = materialize(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("smallest")))
     grouped = materialize(link_fingerprints(distinct, max_distance))
     named = over_group(grouped, ["component"], "fingerprint", component_id=(F.min, "smallest"))
@@ -81,8 +81,9 @@ def drop_near_duplicates(
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(identity).alias(identity)))
     groups = link_fingerprints(distinct, max_distance).groupBy("component")
     staying = materialize(groups.agg(F.min(identity).alias(identity)).select(identity))
-    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
-    return numbered.where(F.col(copy) == 1).join(staying, identity, "left_semi").drop(identity, copy)
+    repeats = Window.partitionBy(identity).orderBy(identity)
+    once = docs.withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1)
+    return once.join(staying, identity, "left_semi").drop(identity, copy)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int = 1024) -> DataFrame:
@@ -92,7 +93,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int =
     does not depend on it.
     """
     if not 0 <= max_distance < bucket_size.bit_length():
-        raise ValueError("max_distance must be at least 0, and bucket_size 2**max_distance or more.")
+        raise ValueError("max_distance must lie between 0 and the binary logarithm of bucket_size.")
     masks = F.lit(_key_masks(max_distance)).cast("array<bigint>")
     entries = _in_buckets(distinct, masks)
     links = []

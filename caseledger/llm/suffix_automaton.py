@@ -51,7 +51,7 @@ class SuffixAutomaton:
         return new
 
     def _split(self, source: int, symbol: Hashable) -> int:
-        """The state whose longest string is that of ``source`` plus ``symbol``, cloned if need be."""
+        """The state whose longest string is that of ``source`` plus ``symbol``; maybe a clone."""
         target = self.moves[source][symbol]
         length = self.longest[source] + 1
         if self.longest[target] == length:

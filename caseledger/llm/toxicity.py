@@ -156,7 +156,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame
     thinned = known.where(draw * known.count() < 2 * rows)
     chosen = F.broadcast(thinned.orderBy(draw).limit(rows))
     texts = docs.toDF("key", "text").join(chosen, "key").groupBy("key", "toxic")
-    return materialize(texts.agg(text_or_empty(F.min("text")).alias("text")).select("text", "toxic"))
+    sample = texts.agg(text_or_empty(F.min("text")).alias("text"))
+    return materialize(sample.select("text", "toxic"))
 
 
 def _tokens_in_context(texts: pa.Array, toxic: pa.Array):
@@ -176,8 +177,8 @@ def _markers(counts: DataFrame, toxic_part: float) -> DataFrame:
         return F.log(F.col(count) / part + PRIOR_COUNT)
 
     def deviance(count: str, part: float) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * part
-        return F.when(F.col(count) > 0, 2 * F.col(count) * F.log(F.col(count) / expected)).otherwise(0)
+        seen, expected = F.col(count), (F.col("toxic") + F.col("clean")) * part
+        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
 
     log_odds = log_rate("toxic", toxic_part) - log_rate("clean", 1 - toxic_part)
     g_statistic = deviance("toxic", toxic_part) + deviance("clean", 1 - toxic_part)
