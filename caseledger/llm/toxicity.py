@@ -3,7 +3,8 @@
 Training compares how often each token stands in toxic and in clean documents. Scoring finds all
 maximal segments in one scan (Ruzzo and Tompa, 1999), asks of each how often a clean text of that
 length would reach its score (Karlin and Altschul, 1990 and 1993), and turns their joint surprise
-into a probability. Tokens are runs of letters and digits, lower-cased.
+into a probability. Tokens are runs of letters and digits, lower-cased. Those too rare to be judged
+alone, such as inflected forms, are judged together with others that begin alike.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import dataclasses
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import repeat
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ PRIOR_COUNT = 2.0
 # All others are pooled, or a topic that is a little commoner in toxic texts would add up.
 MIN_LOG_ODDS = 2.0
 MIN_G_STATISTIC = 16.0
+STEM_LENGTHS = range(3, 9)
 
 _SCORES = """score double, predicted int, evidence double,
     passages array<struct<start: bigint, stop: bigint, log_odds: double, p_value: double>>"""
@@ -38,7 +41,10 @@ _SCORES = """score double, predicted int, evidence double,
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The default model has learned nothing and scores every text 0."""
+    """The log-odds of markers, which are tokens or stems ending in ``*``, and a calibration.
+
+    The default model has learned nothing and scores every text 0.
+    """
 
     log_odds: dict[str, float] = field(default_factory=dict)
     pooled_log_odds: float = 0.0
@@ -46,13 +52,20 @@ class ToxicityModel:
     intercept: float = -math.inf
     slope: float = 0.0
 
+    @cached_property
+    def _weigh(self) -> Callable[[str], float]:
+        @lru_cache(maxsize=1 << 18)
+        def weigh(token: str) -> float:
+            known = (self.log_odds[own] for own in (token, *_stems(token)) if own in self.log_odds)
+            return next(known, self.pooled_log_odds)
+
+        return weigh
+
     def assess(self, text: str, max_p_value: float) -> tuple[float, int, float, list[tuple]]:
         """Score, prediction, evidence and significant passages of one text."""
         evidence, passages = 0.0, []
         tokens = _tokens(text)
-        if not self.log_odds.keys().isdisjoint(tokens):
-            weights = map(self.log_odds.get, tokens, repeat(self.pooled_log_odds))
-            segments = maximal_segments(np.fromiter(weights, float))
+        if segments := maximal_segments(np.fromiter(map(self._weigh, tokens), float)):
             # Log-odds in nats have the Gumbel scale 1, and a segment starts at a marker, so clean
             # text has at most n * marker_share * exp(-s) segments that score s or more.
             by_chance = math.log(len(tokens) * self.marker_share)
@@ -93,11 +106,18 @@ def train_toxicity(
         return ToxicityModel()
 
     markers = _markers(counts, toxic_total / (toxic_total + clean_total)).take(max_markers)
+    log_odds = {marker.token: marker.log_odds for marker in markers}
+    # The tokens of a stem are also counted in each of its shorter stems.
+    apart = [
+        marker
+        for marker in markers
+        if marker.token[-1] != "*" or log_odds.keys().isdisjoint(_stems(marker.token[:-2]))
+    ]
     prior = PRIOR_COUNT / (toxic_total + clean_total)
-    toxic_share = sum(marker.toxic for marker in markers) / toxic_total
-    clean_share = sum(marker.clean for marker in markers) / clean_total
+    toxic_share = sum(marker.toxic for marker in apart) / toxic_total
+    clean_share = sum(marker.clean for marker in apart) / clean_total
     model = ToxicityModel(
-        log_odds={marker.token: marker.log_odds for marker in markers},
+        log_odds=log_odds,
         pooled_log_odds=math.log((1 - toxic_share + prior) / (1 - clean_share + prior)),
         marker_share=toxic_share + prior * len(markers),
     )
@@ -116,7 +136,7 @@ def score_toxicity(
     log of the segments' joint p-value. A null or empty text has no evidence and gets the score of
     a text without markers. Rows are scored whole and each on its own, without a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(dataclasses.replace(model))
 
     def assess(texts: pa.Array):
         return zip(*(shared.value.assess(one, max_p_value) for one in texts.to_pylist()))
@@ -148,6 +168,10 @@ def _tokens(text: str) -> list[str]:
     return list(map(str.lower, _TOKEN.findall(text)))
 
 
+def _stems(token: str) -> list[str]:
+    return [token[:length] + "*" for length in reversed(STEM_LENGTHS) if length <= len(token)]
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     known = labels.toDF("key", "label").dropna()
     known = materialize(known.groupBy("key").agg(F.max("label").cast("boolean").alias("toxic")))
@@ -171,7 +195,7 @@ def _tokens_in_context(texts: pa.Array, toxic: pa.Array):
 
 
 def _markers(counts: DataFrame, toxic_part: float) -> DataFrame:
-    """The tokens that tell toxic text from clean, the most significant first."""
+    """The tokens, and stems of the other tokens, that tell toxic text from clean; best first."""
 
     def log_rate(count: str, part: float) -> Column:
         return F.log(F.col(count) / part + PRIOR_COUNT)
@@ -182,8 +206,16 @@ def _markers(counts: DataFrame, toxic_part: float) -> DataFrame:
 
     log_odds = log_rate("toxic", toxic_part) - log_rate("clean", 1 - toxic_part)
     g_statistic = deviance("toxic", toxic_part) + deviance("clean", 1 - toxic_part)
-    telling = counts.where((log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC))
-    return telling.withColumn("log_odds", log_odds).orderBy(g_statistic.desc(), "token")
+    telling = (log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC)
+    stems = (
+        counts.where(~telling)
+        .withColumn("size", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where("size <= length(token)")
+        .groupBy(F.concat(F.left("token", "size"), F.lit("*")))
+        .sum("toxic", "clean")
+    )
+    markers = counts.union(stems).where(telling).withColumn("log_odds", log_odds)
+    return markers.orderBy(g_statistic.desc(), "token")
 
 
 def _gumbel_tail(excess: float) -> float:

@@ -74,6 +74,13 @@ def test_the_same_word_is_less_surprising_in_a_longer_text(model):
     assert (len(short[3]), len(long[3])) == (1, 0)
 
 
+def test_rare_forms_of_one_stem_are_learned_together(spark):
+    rows = [(at, prose(at, 100) + f" gump{at} gump{at}x" * (at % 4 == 0)) for at in range(200)]
+    labels = spark.createDataFrame([(at, int(at % 4 == 0)) for at, _ in rows], LABELS)
+    stemmed = train_toxicity(documents(spark, rows), labels)
+    assert stemmed.assess(f"Gumpish {prose(999, 50)} gumpers", 0.05)[1] == 1
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     rows = [(at, insulting(at) if at % 2 else prose(at, 100)) for at in range(1000, 1100)]
     scored = score_toxicity(documents(spark, rows), model).collect()
