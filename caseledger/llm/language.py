@@ -24,6 +24,7 @@ from caseledger.llm.suffix_automaton import SuffixAutomaton
 UNDETERMINED = "und"
 
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b) in string.ascii_lowercase else 32 for b in range(256))
+_LETTER = r"\p{L}"
 _PASSAGE = r"(?s).{1,200}\S{0,56}"
 _MIN_SAMPLE_BYTES = 256
 
@@ -82,7 +83,7 @@ def train_languages(
     without letters teach nothing, and repeated rows teach no more than one.
     """
     labelled = docs.select(F.col(label).cast("string"), text_or_empty(text)).toDF("label", "text")
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     most = sample_bytes // _MIN_SAMPLE_BYTES
     sizes = labelled.groupBy("label").agg(F.sum(F.octet_length("text")).alias("size"))
     sizes = dict(sizes.orderBy(F.desc("size"), "label").take(most + 1))
@@ -97,7 +98,8 @@ def train_languages(
     rates = {name: 2 * share / size for name, size in sizes.items()}
     while rates:
         rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("label")]
-        drawn = passages.where(draw < rate).distinct().withColumn("draw", draw)
+        drawn = passages.where((draw < rate) & F.col("passage").rlike(_LETTER))
+        drawn = drawn.distinct().withColumn("draw", draw)
         drawn = sorted(drawn.collect(), key=lambda row: row.draw)
         for name in rates:
             joined = " ".join(row.passage for row in drawn if row.label == name)
