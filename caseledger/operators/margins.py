@@ -43,6 +43,8 @@ def fit_margins(cells: DataFrame, tolerance: float) -> DataFrame:
         worst, size = groups.agg(F.expr("max(abs(gap) / observed)"), _gap_size()).first()
         if worst is None or worst <= tolerance:
             return fitted
+        if not math.isfinite(size):
+            raise ArithmeticError("The group factors left the range of floating-point numbers.")
         groups = _newton_step(fitted, groups, size, size * max(min(worst, 0.01), 1e-6))
 
 
@@ -66,8 +68,6 @@ def _newton_step(fitted: DataFrame, groups: DataFrame, size: float, goal: float)
 
     # A step that moves no two log factors more than 1 apart is sure to raise the likelihood.
     spread = state.agg(F.max(step) - F.min(step)).first()[0]
-    if not math.isfinite(spread):
-        raise ArithmeticError("The group factors left the range of floating-point numbers.")
     factor = F.col("factor") * F.exp(step / max(spread, 1.0))
     return state.select("bev", "observed", factor.alias("factor"))
 
