@@ -1,43 +1,37 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-The text is spelled as its tokens (see ``unigrams``), each followed by a space. Five predictors say
-how often the next bit was a one after the last 1, 2, 3 and 5 bytes and after the word so far. A
-gate picks one set of weights by how much the longest known context has seen, the weighted log-odds
-are added, and an adaptive probability map refines the result. Weights and map are learned online,
-each step predicting its bits before it learns from them. They then stay fixed, so a text's score
-does not depend on the rows around it, and held-out text teaches nothing.
-
-No context reaches back more than three bytes before the word. A text thus falls into *fragments*,
-three bytes of context and the bytes predicted after them: one for the first two bytes of each word,
-and one for its rest. Fragments repeat a lot, and all work is done once per distinct one.
+It sees text as *fragments*: three bytes of context and the bytes to be predicted after them. Five
+predictors say how often the next bit was a one after the last 1, 2, 3 and 5 bytes and after the
+whole fragment so far. A gate picks one set of weights by how much the longest known context has
+seen, the weighted log-odds are added, and an adaptive probability map refines the result.
+
+Weights and map are learned online, each step predicting its bits before it learns from them. They
+then stay fixed, so a score does not depend on what was scored before, and held-out text teaches
+nothing.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from caseledger.llm.batches import flat_bytes, map_slices, text_or_empty, with_computed
-from caseledger.llm.hashing import hashed_fraction, scramble
-from caseledger.llm.unigrams import WORD_SLICE_BYTES, Tokens, lowest_kept_count
-from caseledger.sources.scratch import materialize, short_lived_shuffles
+from caseledger.llm.batches import flat_bytes
+from caseledger.llm.hashing import scramble
 
 LEAD = 3
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 
-_CONFIDENCE_LEVELS = 8
-_GATES = (PREDICTORS + 1) * _CONFIDENCE_LEVELS * 2
+_TRUST_LEVELS = 16
+_GATES = (PREDICTORS + 1) * _TRUST_LEVELS
 _MAX_LOG_ODDS = 12
 _MAP_KNOTS = 2 * _MAX_LOG_ODDS + 2
 _BYTES_PER_STEP = 128
-_BYTES_AT_ONCE = 64 * _BYTES_PER_STEP
+_BYTES_AT_ONCE = 128 * _BYTES_PER_STEP
 
 
 class _Fragments:
@@ -74,7 +68,7 @@ class _Fragments:
 
 @dataclass(frozen=True)
 class _Bits:
-    """What the mixer sees of some bytes. Every array ends in the axes (bit, byte)."""
+    """What the mixer sees of some bytes. Every array ends in the axes (byte, bit)."""
 
     inputs: np.ndarray
     gates: np.ndarray
@@ -82,7 +76,7 @@ class _Bits:
     values: np.ndarray
 
     def __getitem__(self, chosen: slice) -> _Bits:
-        return _Bits(*(array[..., chosen] for array in vars(self).values()))
+        return _Bits(*(array[..., chosen, :] for array in vars(self).values()))
 
 
 class MixingModel:
@@ -97,6 +91,10 @@ class MixingModel:
         # For each start of a byte, what to add to mixed log-odds that lie at a knot.
         self.corrections = np.zeros(256 * _MAP_KNOTS, np.float32)
 
+    def __getstate__(self) -> dict:
+        """The large tables that ``cost`` derives are cheaper to make again than to send."""
+        return {name: value for name, value in vars(self).items() if name != "_at_hand"}
+
     def learn(self, fragments: pa.Array) -> None:
         """One online pass of gradient steps, whose sizes adapt as in AdaGrad."""
         sample = _Fragments(fragments)
@@ -124,12 +122,12 @@ class MixingModel:
             chosen = slice(start, start + _BYTES_AT_ONCE)
             bits = self._observe(spelled.events(examples[chosen]), unseen=False)
             against = self._predict(bits)[-1] * (1 - 2 * bits.values)
-            nats[chosen] = np.log1p(np.exp(against)).sum(axis=0, dtype=float)
+            nats[chosen] = np.log1p(np.exp(against)).sum(axis=1, dtype=float)
         return np.bincount(spelled.owner, nats[codes], len(fragments)) / math.log(2)
 
     def _predict(self, bits: _Bits) -> tuple[np.ndarray, ...]:
         """The mixed log-odds, the knot below and the distance from it, and the refined log-odds."""
-        mixed = sum(weights[bits.gates] * inputs for weights, inputs in zip(self.weights, bits.inputs))
+        mixed = sum(own[bits.gates] * inputs for own, inputs in zip(self.weights, bits.inputs))
         mixed = np.clip(mixed, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         below = np.floor(mixed)
         knots = bits.earlier_bits * _MAP_KNOTS + below.astype(np.intp) + _MAX_LOG_ODDS
@@ -139,17 +137,51 @@ class MixingModel:
 
     def _observe(self, events: list[np.ndarray], unseen: bool) -> _Bits:
         inputs, gates = [], 0
-        for rank, own in enumerate(events, start=1):
-            distinct, codes = np.unique(own, return_inverse=True)
-            zeros, ones = self._bit_counts(distinct, unseen)
-            inputs.append(np.log((ones + 0.4) / (zeros + 0.4)).take(codes, axis=1))
-            confidence = np.minimum(np.frexp(zeros + ones)[1] // 2, _CONFIDENCE_LEVELS - 1)
-            gate = (rank * _CONFIDENCE_LEVELS + confidence) * 2 + (zeros * ones == 0)
-            gates = np.maximum(gates, (gate * (zeros + ones > 0)).take(codes, axis=1))
-        so_far = ((events[0] & 0xFF).astype(np.intp) | 0x100) >> np.arange(7, -1, -1)[:, None]
+        for rank, own in enumerate(events):
+            log_odds, trust = self._opinions(own, unseen) if unseen else self._looked_up(own)
+            inputs.append(log_odds)
+            gates = np.maximum(gates, (trust + rank * _TRUST_LEVELS) * (trust > 0))
+        so_far = ((events[0] & 0xFF).astype(np.intp) | 0x100)[:, None] >> np.arange(7, -1, -1)
         values = (so_far & 1).astype(np.float32)
         return _Bits(np.stack(inputs), gates.astype(np.intp), so_far >> 1, values)
 
+    def _opinions(self, events: np.ndarray, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """For each bit of the events, its log-odds and a level of trust, 0 if nothing is known.
+
+        The level tells roughly how many bits were seen there, and whether they all agreed.
+        """
+        distinct, codes = np.unique(events, return_inverse=True)
+        zeros, ones = self._bit_counts(distinct, unseen).transpose(0, 2, 1)
+        size = np.minimum(np.frexp(zeros + ones)[1] // 2, _TRUST_LEVELS // 2 - 1)
+        trust = (_TRUST_LEVELS + 2 * size + (zeros * ones == 0)) * (zeros + ones > 0)
+        return np.log((ones + 0.4) / (zeros + 0.4))[codes], trust.astype(np.uint8)[codes]
+
+    def _looked_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_opinions``, worked out only where the event is not at hand but its context may be."""
+        stored, log_odds, trust, places, contexts = self._at_hand
+        place = places.take(_slot(scramble(events), places))
+        place *= stored.take(place) == events
+        log_odds, trust = log_odds.take(place, axis=0), trust.take(place, axis=0)
+        rest = np.flatnonzero(place == 0)
+        rest = rest[contexts.take(_slot(events[rest], contexts))]
+        log_odds[rest], trust[rest] = self._opinions(events[rest])
+        return log_odds, trust
+
+    @cached_property
+    def _at_hand(self) -> tuple[np.ndarray, ...]:
+        """The events and opinions from row 1, their rows by slot, and their contexts' slots."""
+        stored = np.append(np.uint64(0), self.events)
+        log_odds, trust = (np.zeros((len(stored), 8), kind) for kind in (np.float32, np.uint8))
+        for start in range(1, len(stored), _BYTES_AT_ONCE):
+            rows = slice(start, start + _BYTES_AT_ONCE)
+            log_odds[rows], trust[rows] = self._opinions(stored[rows])
+        places = np.zeros(4 << len(stored).bit_length(), np.int32)
+        rare_first = np.argsort(np.diff(self.counts_below))
+        places[_slot(scramble(self.events[rare_first]), places)] = rare_first + 1
+        contexts = np.zeros(2 * len(places), bool)
+        contexts[_slot(self.events, contexts)] = True
+        return stored, log_odds, trust, places, contexts
+
     def _bit_counts(self, events: np.ndarray, unseen: bool) -> np.ndarray:
         """How many zeros and ones followed the context and the earlier bits of the event's byte.
 
@@ -172,78 +204,8 @@ class MixingModel:
         return counts.astype(np.float32)
 
 
-def train_mixing_model(
-    docs: DataFrame,
-    *,
-    text: str = "text",
-    max_events: int = 1 << 20,
-    mixer_fragments: int = 100_000,
-) -> MixingModel:
-    """Count every event of all ``docs``, then learn how to mix the counts.
-
-    The model, which is broadcast, holds the ``max_events`` most frequent events at 16 bytes each;
-    where a long context was too rare for that, the shorter ones predict. The mixer, a classifier
-    of bits, learns from about ``mixer_fragments`` fragments drawn evenly from all the text. A null
-    text is empty, repeated rows count again, and without rows every byte costs 8 bits.
-    """
-    with short_lived_shuffles(docs.sparkSession):
-        texts = docs.select(text_or_empty(text))
-        ddl = "fragment binary, count bigint"
-        fragments = _added_up(map_slices(texts, _count_fragments, ddl, WORD_SLICE_BYTES))
-        # Neighbours in this order share most of their events, which then leave a task only once.
-        alike = fragments.orderBy("fragment")
-        events = _added_up(map_slices(alike, _count_events, "event bigint, count bigint"))
-    lowest = lowest_kept_count(events, max_events)
-    kept = events.where(F.col("count") >= lowest).toArrow()
-    model = MixingModel(kept["event"].to_numpy().view(np.uint64), kept["count"].to_numpy(), lowest)
-
-    if total := fragments.agg(F.sum("count")).first()[0]:
-        expected = F.col("count") * min(1.0, mixer_fragments / total)
-        drawn = fragments.withColumn("count", F.floor(expected + hashed_fraction("fragment")))
-        drawn = drawn.where("count > 0").toArrow().sort_by("fragment")
-        copies = np.repeat(np.arange(len(drawn)), drawn["count"].to_numpy())
-        model.learn(drawn["fragment"].combine_chunks().take(copies))
-    return model
-
-
-def score_texts(docs: DataFrame, model: MixingModel, *, text: str = "text") -> DataFrame:
-    """Add ``bits``, ``bits_per_byte`` and ``score``, the log10 probability of the whole text.
-
-    Bytes are those of the spelled tokens, so a null or empty text has one, its end. Rows are
-    scored each on its own, without a shuffle.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array):
-        tokens = Tokens.of(texts)
-        costs = (shared.value.cost(fragments)[codes] for fragments, codes in _fragments_of(tokens))
-        bits = tokens.sum_by_text(sum(costs))
-        sizes = pc.binary_length(tokens.vocabulary).to_numpy()[tokens.codes] + 1
-        return bits, bits / tokens.sum_by_text(sizes), -bits * math.log10(2)
-
-    ddl = "bits double, bits_per_byte double, score double"
-    return with_computed(docs, score, ddl, text_or_empty(text), slice_size=WORD_SLICE_BYTES)
-
-
-def _fragments_of(tokens: Tokens) -> list[tuple[pa.Array, np.ndarray]]:
-    """The distinct starts and the distinct rests of the tokens, each with every token's code."""
-    padded = pc.binary_join_element_wise(b"  ", tokens.vocabulary.cast(pa.binary()), b" ", b"")
-    ends = pc.binary_slice(padded, -LEAD, 1 << 31).dictionary_encode()
-    heads = pc.binary_slice(padded, 2, LEAD + 1).dictionary_encode()
-    # A text's first token follows the end token of another, which reads as three spaces.
-    before = ends.indices.to_numpy().astype(np.int64)[np.roll(tokens.codes, 1)]
-    pairs = pa.array(before << 32 | heads.indices.to_numpy()[tokens.codes]).dictionary_encode()
-    end, head = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
-    starts = pc.binary_join_element_wise(ends.dictionary.take(end), heads.dictionary.take(head), b"")
-    return [(starts, pairs.indices.to_numpy()), (pc.binary_slice(padded, 1, 1 << 31), tokens.codes)]
-
-
-def _count_fragments(texts: pa.Array):
-    fragments, codes = zip(*_fragments_of(Tokens.of(texts)))
-    return pa.concat_arrays(fragments), np.concatenate(list(map(np.bincount, codes)))
-
-
-def _count_events(fragments: pa.Array, counts: pa.Array):
+def count_events(fragments: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of fragments that occur ``counts`` times, and how often each occurs."""
     spelled = _Fragments(fragments)
     examples, codes = spelled.distinct()
     weights = np.bincount(codes, counts.to_numpy()[spelled.owner])
@@ -251,8 +213,9 @@ def _count_events(fragments: pa.Array, counts: pa.Array):
     return events.view(np.int64), np.bincount(codes, np.tile(weights, PREDICTORS)).astype(np.int64)
 
 
-def _added_up(counts: DataFrame) -> DataFrame:
-    return materialize(counts.groupBy(counts[0]).agg(F.sum("count").alias("count")))
+def _slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The place that the highest bits name in a table whose length is a power of two."""
+    return (hashes >> 65 - len(table).bit_length()).view(np.int64)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

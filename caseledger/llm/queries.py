@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm.context_mixing import score_texts, train_mixing_model
 from caseledger.llm.exact_dedup import find_exact_duplicates
 from caseledger.llm.hashing import as_hex
 from caseledger.llm.language import identify_languages, train_languages
 from caseledger.llm.licences import scan_licences
 from caseledger.llm.line_dedup import remove_repeated_lines
+from caseledger.llm.lm_scoring import score_texts, train_text_model
 from caseledger.llm.packing import cut_into_pieces, pack_pieces
 from caseledger.llm.piece_sampling import decode_pieces, sample_pieces
 from caseledger.llm.simhash import near_duplicate_groups
 from caseledger.llm.toxicity import score_toxicity, train_toxicity
-from caseledger.llm.unigrams import count_tokens, score_unigrams
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,8 +47,7 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability by words and by context mixing; a seventh is held out."""
     docs = read_documents(spark, sf_dir).select("doc_id", in_fold(2, 7).alias("held_out"), "text")
-    training = docs.where(~F.col("held_out"))
-    scored = score_unigrams(score_texts(docs, train_mixing_model(training)), count_tokens(training))
+    scored = score_texts(docs, train_text_model(docs.where(~F.col("held_out"))))
     counts = "n_tokens", "n_known", "train_tokens"
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
