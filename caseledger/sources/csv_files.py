@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caseledger.operators.skew import lookup
-from caseledger.sources.quotes import has_line_breaks, splits_at_line_feeds
+from caseledger.sources.quotes import checked_files, splits_at_line_feeds
 from caseledger.sources.scratch import materialize
 from caseledger.sources.versions import UNIQUE_NAMES, VersionLog, unique_name
 
@@ -59,13 +59,15 @@ def read_csv(
     """Read files with a header: by ``schema``, or every field as text under its header name.
 
     A file whose header differs fails the read rather than shifting its fields, and so does a quote
-    that is never closed. Large files are split among tasks, unless a field holds a line break.
+    that is never closed. Large files are split among tasks, even if fields hold line breaks.
     """
-    whole = csv.multiline and has_line_breaks(spark, str(path), csv.separator, csv.encoding)
+    path, whole = str(path), False
+    if csv.multiline:
+        path, whole = checked_files(spark, path, csv.separator, csv.encoding)
     reader = _reader(spark, csv, whole or not splits_at_line_feeds(spark, csv.encoding))
     if schema is None:
-        schema = text_schema(reader.csv(str(path)).columns)
-    return reader.schema(schema).csv(str(path))
+        schema = text_schema(reader.csv(path).columns)
+    return reader.schema(schema).csv(path)
 
 
 def _reader(spark: SparkSession, csv: CsvFormat, whole_files: bool) -> DataFrameReader:

@@ -1,46 +1,100 @@
-"""A parallel check of the quotes in CSV files.
+"""Finding, in parallel, where the records of CSV files begin.
 
 Spark splits a CSV file among tasks only if told that no field holds a line break. Told otherwise,
-it takes everything after an unclosed quote for one field, and the later records vanish unnoticed.
+it reads each file in one task, and takes everything after an unclosed quote for one field, so that
+the later records vanish unnoticed. Following the quotes beforehand avoids both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.operators.skew import lookup
+from caseledger.sources.scratch import materialize, scratch_folder
+
 # Where a line leaves the reader: between records, inside a quoted field, or lost.
 _OUTSIDE, _INSIDE, _BROKEN = range(3)
 
+_STRETCH = ["file", "start", "stretch"]
 _STRETCH_BITS = 18
 
+# Cutting a file costs about as much as reading this many partitions of it in one task.
+_PARTITIONS_PER_FILE = 4
+
 
 class UnclosedQuote(ValueError):
     """A quoted field of a CSV file does not end before a separator or the end of a line."""
 
 
-def has_line_breaks(spark: SparkSession, path: str, separator: str, encoding: str) -> bool:
-    """Whether a quoted field runs over several lines; raises if one is not closed properly."""
-    lines, text = _lines(spark, path, encoding), F.col("text")
-    quoted, from_outside = text.contains('"'), _state_after(text, separator)
-    if lines.where(quoted & (from_outside == _INSIDE)).isEmpty():
-        return False
+def checked_files(
+    spark: SparkSession, path: str, separator: str, encoding: str
+) -> tuple[str, bool]:
+    """The files to read for those at ``path``, and whether fields in them hold line breaks.
+
+    If so, and a file is large, they are copies in the same order, cut between records.
+    """
+    text, splittable = F.col("text"), splits_at_line_feeds(spark, encoding)
+    opening = text.contains('"') & (_state_after(text, separator) == _INSIDE)
+    if _lines(spark, path, encoding, line_end=None).where(opening).isEmpty():
+        return path, False
+
+    lines = _lines(spark, path, encoding, line_end="\n")
+    partition = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = spark.read.text(path).where(f"_metadata.file_size > {_PARTITIONS_PER_FILE * partition}")
+    if not splittable or large.isEmpty():
+        list(_follow_quotes(lines, separator))
+        return path, True
+    lines = materialize(lines)
+    return _cut_between_records(lines, _follow_quotes(lines, separator), encoding), True
 
-    # A task cannot know the state that its stretch of lines begins in, so it follows both.
-    outcomes = F.array(from_outside, _state_after(F.concat(F.lit('"'), text), separator))
-    turns = F.sort_array(F.collect_list(F.when(quoted, F.struct("row", outcomes.alias("after")))))
-    stretches = lines.groupBy("file", "start", F.shiftright("row", _STRETCH_BITS)).agg(
+
+def splits_at_line_feeds(spark: SparkSession, encoding: str) -> bool:
+    """Whether the encoding, unlike UTF-16, ends lines with the byte that Spark looks for."""
+    charset = spark._jvm.java.nio.charset.Charset.forName(encoding)
+    return charset.encode("\n").remaining() == 1
+
+
+def _lines(spark: SparkSession, path: str, encoding: str, line_end: str | None) -> DataFrame:
+    """The files' lines, in order by ``_STRETCH`` and ``row``. By default, any break ends one."""
+    splittable, text = splits_at_line_feeds(spark, encoding), F.col("value")
+    if encoding.upper() != "UTF-8":
+        text = F.decode(text.cast("binary"), encoding)
+    scan = spark.read.text(path, wholetext=not splittable, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        (text if splittable else F.explode(F.split(text, line_end or "[\r\n]"))).alias("text"),
+    )
+    numbered = scan.withColumn("row", F.monotonically_increasing_id())
+    return numbered.withColumn("stretch", F.shiftright("row", _STRETCH_BITS))
+
+
+def _follow_quotes(lines: DataFrame, separator: str) -> Iterator[tuple[Row, int]]:
+    """Each stretch of lines with the state that it begins in; raises at an unclosed quote.
+
+    A task cannot know that state, so it follows both, and only one row per stretch is fetched.
+    """
+    text, quoted = F.col("text"), F.col("text").contains('"')
+    from_inside = _state_after(F.concat(F.lit('"'), text), separator)
+    outcomes = F.array(_state_after(text, separator), from_inside)
+    lines = lines.withColumn("after", F.when(quoted, outcomes))
+    turns = F.sort_array(F.collect_list(F.when(quoted, F.struct("row", "after"))))
+    is_record = text.rlike(r"\S") & (~quoted | (F.col("after")[_OUTSIDE] == _OUTSIDE))
+    stretches = lines.groupBy(_STRETCH).agg(
         F.min("row").alias("first_row"),
         F.count("*").alias("lines"),
+        F.min_by(F.when((F.col("start") == 0) & is_record, text), "row").alias("header"),
+        F.min(F.when(F.col("after")[_INSIDE] == _OUTSIDE, F.col("row"))).alias("closing_row"),
         F.array(_follow(turns, _OUTSIDE), _follow(turns, _INSIDE)).alias("after"),
     )
-    in_order = sorted(stretches.collect(), key=itemgetter("file", "start", "first_row"))
-    for file, own in groupby(in_order, itemgetter("file")):
+    for file, own in groupby(sorted(stretches.collect()), itemgetter("file")):
         state, lines_before, record_start = _OUTSIDE, 0, None
         for stretch in own:
+            yield stretch, state
             state, row = stretch.after[state]
             if row is not None:
                 record_start = lines_before + row - stretch.first_row + 1
@@ -49,32 +103,44 @@ def has_line_breaks(spark: SparkSession, path: str, separator: str, encoding: st
             lines_before += stretch.lines
         if state != _OUTSIDE:
             raise UnclosedQuote(f"{file}: the record on line {record_start} has an unclosed quote.")
-    return True
 
 
-def splits_at_line_feeds(spark: SparkSession, encoding: str) -> bool:
-    """Whether the encoding, unlike UTF-16, ends lines with the byte that Spark looks for."""
-    charset = spark._jvm.java.nio.charset.Charset.forName(encoding)
-    return charset.encode("\n").remaining() == 1
-
-
-def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The lines of the files, in order by ``file``, the ``start`` of their piece and ``row``."""
-    splittable = splits_at_line_feeds(spark, encoding)
-    text = F.col("value")
-    if encoding.upper() != "UTF-8":
-        text = F.decode(text.cast("binary"), encoding)
-    scan = spark.read.text(path, wholetext=not splittable).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        (text if splittable else F.explode(F.split(text, "\r\n|\r|\n"))).alias("text"),
+def _cut_between_records(
+    lines: DataFrame, stretches: Iterator[tuple[Row, int]], encoding: str
+) -> str:
+    """Write the records that begin in each stretch as a file with a header; return their pattern.
+
+    A file whose first line is not its whole header stays in one piece.
+    """
+    plan, headers, file, part = [], [], None, 0
+    for stretch, state in stretches:
+        before, cut_after = part, -1 if state == _OUTSIDE else stretch.closing_row
+        if stretch.file != file:
+            file, header, part = stretch.file, stretch.header, part + 1
+        elif header and cut_after is not None:
+            part += 1
+            headers.append((part, -1, -1, header))
+        plan.append((*stretch[: len(_STRETCH)], cut_after, before, part))
+
+    spark, folder = lines.sparkSession, scratch_folder(lines.sparkSession, "records")
+    ddl = "file string, start bigint, stretch bigint, cut_after bigint, before int, part int"
+    placed = lookup(lines, materialize(spark.createDataFrame(plan, ddl)), _STRETCH, "inner", "row")
+    (
+        placed.selectExpr("if(row > cut_after, part, before) AS part", "start", "row", "text")
+        .union(spark.createDataFrame(headers, "part int, start bigint, row bigint, text string"))
+        .withColumn("part", F.format_string("%09d", "part"))
+        .repartition("part")
+        .sortWithinPartitions("part", "start", "row")
+        .select("part", F.encode(F.make_valid_utf8("text"), encoding).cast("string"))
+        .write.partitionBy("part")
+        .text(folder)
     )
-    return scan.withColumn("row", F.monotonically_increasing_id())
+    return f"{folder}/*/*.txt"
 
 
 def _state_after(line: Column, separator: str) -> Column:
     """The state after a line that begins a record."""
-    comma, opened = rf"\Q{separator}\E", '"[^"]*+(?:""[^"]*+)*+'
+    comma, opened = rf"(?:\Q{separator}\E|\r)", '"[^"]*+(?:""[^"]*+)*+'
     field = f'(?:{opened}"|(?!")(?:(?!{comma}).)*+)'
     earlier = rf"(?s)\A(?:{field}{comma})*+"
     return (

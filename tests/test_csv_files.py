@@ -144,6 +144,22 @@ def test_a_quoted_field_may_span_many_splits(small_splits, tmp_path):
     assert scan.where("line = 5").first().note == note
 
 
+@pytest.mark.parametrize(("encoding", "line_end"), [("UTF-8", "\r\n"), ("ISO-8859-1", "\n")])
+def test_large_files_with_line_breaks_are_cut_between_records(
+    small_splits, tmp_path, encoding, line_end
+):
+    notes = ["".join(text) for text in product('",\r\né', repeat=4)] + ["long\n" * 1500, "end"]
+    rows = [(str(at), note) for at, note in enumerate(notes * 2, start=1)]
+    for name, own in (("a.csv", rows[:700]), ("b.csv", rows[700:])):
+        lines = [("at", "note"), *own]
+        write_csv_file(tmp_path / name, lines, encoding, lineterminator=line_end)
+    scan = read_csv(small_splits, tmp_path, CsvFormat(encoding=encoding))
+    assert scan.columns == ["at", "note"] and scan.rdd.getNumPartitions() > 6
+    found = rows_of(numbered(scan, fields_named(scan, ["at", "note"])))
+    # Cut or not, Spark reads a file's own line ending as a line feed within quotes too.
+    assert found == [(int(at), at, note.replace(line_end, "\n")) for at, note in rows]
+
+
 @pytest.mark.parametrize(
     ("notes", "line"),
     [
