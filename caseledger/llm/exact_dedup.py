@@ -79,6 +79,7 @@ class TextStore:
             raise ValueError("No batch has been added to this store.")
 
         def of_all(table: str) -> DataFrame:
+            # Spark 4.1 fails to join a union of bucketed scans, so the files are read plainly.
             parts = (store.files[f"{table}_{number}"] for number in numbers)
             parts = (self.spark.read.schema(part.ddl).parquet(*part.folders) for part in parts)
             tagged = (part.withColumn("batch", F.lit(number)) for number, part in enumerate(parts))

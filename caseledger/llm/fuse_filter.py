@@ -33,11 +33,11 @@ class FuseFilter:
         n_cells = max(math.ceil(size * load / segment_length), 3) * segment_length
         for seed in count():
             slots, fingerprints = _locate(keys, seed, segment_length, n_cells)
-            rounds = _peel(slots, n_cells)
-            if sum(len(peeled) for peeled, _ in rounds) == len(keys):
+            layers = _peel(slots, n_cells)
+            if sum(len(peeled) for peeled, _ in layers) == len(keys):
                 break
         cells = np.zeros(n_cells, np.uint8)
-        for peeled, own in reversed(rounds):
+        for peeled, own in reversed(layers):
             cells[own] = fingerprints[peeled] ^ np.bitwise_xor.reduce(cells[slots[:, peeled]])
         return cls(seed, segment_length, cells.tobytes())
 
@@ -56,15 +56,15 @@ def _locate(keys: np.ndarray, seed: int, segment_length: int, n_cells: int):
 
 
 def _peel(slots: np.ndarray, n_cells: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Round by round, take out the keys that are alone in a cell; return them with these cells."""
+    """Layer by layer, take out the keys that are alone in a cell; return them with these cells."""
     users = np.bincount(slots.ravel(), minlength=n_cells)
     user_sum = np.zeros(n_cells, np.intp)
     np.add.at(user_sum, slots.ravel(), np.tile(np.arange(slots.shape[1]), 3))
-    rounds, touched = [], np.arange(n_cells)
+    layers, touched = [], np.arange(n_cells)
     while len(alone := touched[users[touched] == 1]):
         peeled, first = np.unique(user_sum[alone], return_index=True)
-        rounds.append((peeled, alone[first]))
+        layers.append((peeled, alone[first]))
         touched = slots[:, peeled].ravel()
         np.subtract.at(users, touched, 1)
         np.subtract.at(user_sum, touched, np.tile(peeled, 3))
-    return rounds
+    return layers
