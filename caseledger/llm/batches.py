@@ -64,11 +64,18 @@ def map_slices(
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings end to end, and where each begins, with the total length last."""
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``: the binary values between consecutive ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _in_slices(spark: SparkSession, compute: Compute, schema: StructType, slice_size: int):
     let_workers_import(spark)
     output = to_arrow_schema(schema)

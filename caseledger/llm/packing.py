@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, pairwise
 from struct import pack
 
 import numpy as np
@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from caseledger.llm.batches import map_slices, text_or_empty, unused_name
+from caseledger.llm.batches import cut_bytes, flat_bytes, map_slices, text_or_empty, unused_name
 from caseledger.llm.vocabularies import read_vocabulary
 from caseledger.operators.skew import sums_before
 from caseledger.sources.scratch import materialize
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED_BYTES = 96 << 20
+_SLICE_BYTES = 8 << 20
+_REMEMBERED_BYTES = 12 << 20
 _ID_BYTES = 4
 
 
@@ -54,7 +52,7 @@ def cut_into_pieces(
 
     def cut(texts: pa.Array, keys: pa.Array):
         pieces = []
-        for row, ids in enumerate(_encoder(shared.value).encode(texts.to_pylist())):
+        for row, ids in enumerate(_encoder(shared.value).encode(texts)):
             ids += pack("<I", end_id)
             bounds = [0, *reversed(range(len(ids) // _ID_BYTES, 0, -capacity))]
             for piece, (start, stop) in enumerate(pairwise(bounds)):
@@ -65,7 +63,7 @@ def cut_into_pieces(
 
     rows = docs.select(text_or_empty(text), key)
     ddl = f"`{key}` {rows.dtypes[1][1]}, piece int, start bigint, length bigint, ids binary"
-    return map_slices(rows, cut, ddl)
+    return map_slices(rows, cut, ddl, _SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, *, key: str = "doc_id", capacity: int = 2048) -> DataFrame:
@@ -169,27 +167,55 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
+            and all(re.fullmatch("[!-~]+", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
+            and None not in map(self._tokenizer.token_to_id, ByteLevel.alphabet())
         )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = self._word_ids = pa.array([], pa.binary())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return list(self._encode_anew(texts))
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = list(map(_WORD.findall, texts))
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
-        self._known.update(zip(new, self._encode_anew(new)))
-        self._known_bytes += 120 * len(new) + 3 * sum(map(len, new))
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
-
-    def _encode_anew(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 512):
-            some = texts[start : start + 512]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
+            return [np.array(ids, "<u4").tobytes() for ids in self._encode_each(texts)]
+        data, bounds = flat_bytes(texts)
+        is_cut = _word_ends(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = pa.concat_arrays([self._words, cut_bytes(data, cuts)]).dictionary_encode()
+        words, known = coded.dictionary, len(self._words)
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words[known:])])
+        ids, id_bounds = flat_bytes(word_ids.take(coded.indices[known:]))
+
+        # Frequent words tend to come first, so it is the later half that makes room.
+        sizes = flat_bytes(words)[1][1:]
+        full = len(sizes) and sizes[-1] > _REMEMBERED_BYTES
+        kept = sizes.searchsorted(_REMEMBERED_BYTES // 2) if full else len(words)
+        self._words, self._word_ids = words[:kept], word_ids[:kept]
+        return cut_bytes(ids, id_bounds[cuts.searchsorted(bounds)]).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words go in end to end where they come apart again."""
+        data, bounds = flat_bytes(words)
+        breaks = bounds[~_word_ends(data)[bounds] | (np.arange(len(bounds)) % 64 == 0)]
+        runs = self._encode_each(cut_bytes(data, breaks).cast(pa.string()))
+        ids = np.fromiter(chain.from_iterable(runs), "<u4")
+        firsts = np.cumsum(self._token_bytes[ids]).searchsorted(bounds, "right")
+        return cut_bytes(ids, firsts * _ID_BYTES)
+
+    def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
+        for text in texts.to_pylist():
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space or line feed follows printable ASCII or U+00C0 to U+07FF."""
+    gaps = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1
+    last, lead = data[gaps - 1], data[np.maximum(gaps - 2, 0)]
+    ends = np.zeros(len(data) + 1, bool)
+    ends[gaps] = (0x20 < last) & (last < 0x7F) | (0xC3 <= lead) & (lead <= 0xDF)
+    return ends
 
 
 @lru_cache(maxsize=1)

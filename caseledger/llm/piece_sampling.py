@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from caseledger.llm.batches import flat_bytes, with_computed
+from caseledger.llm.batches import cut_bytes, flat_bytes, with_computed
 from caseledger.llm.hashing import scramble
 from caseledger.llm.vocabularies import read_vocabulary
 
@@ -114,7 +114,8 @@ class Pieces:
         nothing = len(self.spellings) - 1
         ids = lists.flatten().fill_null(_NONE).to_numpy()
         ids = np.where((ids < 0) | (ids > nothing), nothing, ids)
-        offsets = pa.array(np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()]), pa.int32())
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
         parts = pa.ListArray.from_arrays(offsets, self._spelled.take(ids), mask=lists.is_null())
         texts = pc.binary_join(parts, b"").to_pylist()
         return [text and text.removeprefix(self.prefix) for text in texts]
@@ -125,8 +126,7 @@ class Pieces:
         is_cut = np.concatenate([[True], ~spanned, [True]])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        stretches = cut_bytes(data, cuts).dictionary_encode()
         distinct, distinct_bounds = flat_bytes(stretches.dictionary)
         first_edge, ids, sizes, thresholds = self._filter_forward(distinct, distinct_bounds, alpha)
 
