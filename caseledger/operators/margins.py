@@ -1,9 +1,9 @@
-"""The Poisson model of district factor times group factor, fitted by Newton's method.
+"""The Poisson model of district factor times group factor, fitted until its totals match.
 
 Given the group factors, each district's factor follows from its total, so only the former are
-unknown. They stay in a table, and every Newton step is found by conjugate gradients, each a pass
-over the cells. Scaling districts and groups in turn is simpler, but all but stalls where the
-totals force a cell towards zero.
+unknown. They stay in a table. Scaling each group to its total is cheap and usually settles fast,
+but stalls where the totals force a cell towards zero. Newton steps then take over, each found by
+conjugate gradients in a few passes over the cells.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def fit_margins(cells: DataFrame, tolerance: float) -> DataFrame:
         raise ValueError(f"A tolerance under {10 * _RIDGE} is lost in rounding.")
     groups = cells.groupBy("bev").agg(*totals("faelle", "anzahl")).where("faelle > 0")
     crude = groups.selectExpr("bev", "faelle AS observed", "faelle / anzahl AS factor")
-    groups = materialize(crude)
+    groups, before, scaling = materialize(crude), math.inf, True
     while True:
         weighted = lookup(cells, groups, ["bev"], "left", "krs")
         weight = F.col("anzahl") * F.col("factor")
@@ -45,7 +45,12 @@ def fit_margins(cells: DataFrame, tolerance: float) -> DataFrame:
             return fitted
         if not math.isfinite(size):
             raise ArithmeticError("The group factors left the range of floating-point numbers.")
-        groups = _newton_step(fitted, groups, size, size * max(min(worst, 0.01), 1e-6))
+        scaling, before = scaling and worst < before / 4, worst
+        if scaling:
+            factor = F.expr("factor * observed / (observed - gap)")
+            groups = groups.withColumn("factor", factor).drop("gap")
+        else:
+            groups = _newton_step(fitted, groups, size, size * max(min(worst, 0.01), 1e-6))
 
 
 def _newton_step(fitted: DataFrame, groups: DataFrame, size: float, goal: float) -> DataFrame:

@@ -16,10 +16,6 @@ from tests.support import (
 )
 
 
-def test_case_rates_match_sql(spark, folder):
-    assert_matches_sql(models.case_rate_model(spark, folder), models_sql.FITTED_CASE_RATES, folder)
-
-
 def assert_equal_totals(fitted):
     for margin in ("krs", "bev"):
         totals = fitted.groupBy(margin).sum("faelle", "expected_faelle")
@@ -27,8 +23,10 @@ def assert_equal_totals(fitted):
             assert expected == pytest.approx(observed, rel=1e-10, abs=0)
 
 
-def test_expected_and_observed_totals_are_equal(spark, folder):
-    assert_equal_totals(models.case_rate_model(spark, folder))
+def test_case_rates_match_sql_and_the_observed_totals(spark, folder):
+    fitted = models.case_rate_model(spark, folder)
+    assert_matches_sql(fitted, models_sql.FITTED_CASE_RATES, folder)
+    assert_equal_totals(fitted)
 
 
 def test_totals_are_equal_where_they_force_a_cell_to_zero(spark, tmp_path):
