@@ -48,7 +48,7 @@ def remove_repeated_lines(
     identity = F.struct(
         F.isnull(key).alias("unkeyed"), F.col(key).alias("key"), F.xxhash64(text).alias("version")
     )
-    texts = docs.select(identity.alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(_once(identity).alias("doc"), F.col(text).alias("text"))
     doc, numbers = unused_name(), unused_name()
     with short_lived_shuffles(docs.sparkSession):
         suspects = materialize(_suspect_lines(texts, max_edits, min_chars))
@@ -60,20 +60,24 @@ def remove_repeated_lines(
         by_doc = repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.number")))
         by_doc = materialize(by_doc.toDF(doc, numbers))
 
-    lines = F.split(text, "\n")
     removed = F.coalesce(numbers, F.array().cast("array<int>"))
-    n_lines = F.coalesce(F.array_size(lines), F.lit(0))
+    n_lines = F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0))
     staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), removed)
-    # Binding the lines to a lambda's argument splits the text once, not once per line.
-    rebuilt = F.transform(F.array(lines), lambda own: F.transform(staying, lambda at: own[at]))[0]
+    rebuilt = F.array_join(_lines_at(text, staying), "\n")
     results = {
-        text: F.when(F.isnull(numbers), F.col(text)).otherwise(F.array_join(rebuilt, "\n")),
+        text: F.when(F.isnull(numbers), F.col(text)).otherwise(rebuilt),
         "n_lines": n_lines,
         "removed_lines": removed,
     }
     return docs.join(by_doc, identity == F.col(doc), "left").withColumns(results).drop(doc, numbers)
 
 
+def _lines_at(text: str, numbers: Column | str) -> Column:
+    """The lines with these numbers. As a lambda's argument, the text is split once for all."""
+    split_once = F.array(F.split(text, "\n"))
+    return F.transform(split_once, lambda lines: F.transform(numbers, lambda at: lines[at]))[0]
+
+
 def _suspect_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``(place, line)`` of at least those lines that have an equal or near one anywhere."""
     place = F.struct("doc", "number").alias("place")
@@ -88,9 +92,9 @@ def _suspect_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFram
         hashed = lines.withColumn("hash", F.xxhash64("line"))
     shared = _with_partner(hashed.select(place, "hash"), "place")
     wanted = shared.groupBy("place.doc").agg(F.collect_set("place.number").alias("numbers"))
-    found = texts.join(materialize(wanted), "doc").withColumn("lines", F.split("text", "\n"))
-    found = found.withColumn("number", F.explode("numbers"))
-    return found.select(place, F.col("lines")[F.col("number")].alias("line"))
+    found = F.explode(F.map_from_arrays("numbers", _lines_at("text", "numbers")))
+    lines = texts.join(materialize(wanted), "doc").select("doc", found.alias("number", "line"))
+    return lines.select(place, "line")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -98,30 +102,56 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     sized = lines.withColumn("size", F.length("line"))
     if max_edits == 1:
         blocks = _without_one_block(sized, _fine_blocks).select("id", "start", "stop", "hash")
-        spots = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "stop"))))
-        spots = _with_partner(blocks, "id").groupBy("id").agg(spots.alias("spots"))
-        open_lines = sized.join(materialize(spots), "id")
+        blocks = sized.join(materialize(_with_partner(blocks, "id")), "id")
     else:
-        open_lines = sized.withColumn("spots", F.sequence(F.lit(0), "size"))
+        blocks = sized.withColumns({"start": F.lit(0), "stop": F.col("size"), "hash": F.lit(0)})
 
-    variants = _with_partner(_variants(open_lines, max_edits).select("place", "hash"), "place")
+    variants = _with_partner(_variants(blocks, max_edits), "place")
     met = over_group(materialize(variants), ["hash"], "place", earliest=(F.min, "place"))
-    pairs = met.where("earliest < place").select("place", "earliest").distinct()
-    pairs = materialize(pairs.join(lines, "place"))
+    pairs = met.where("earliest < place").groupBy("place", "earliest")
+    pairs = materialize(pairs.agg(F.max("ends").alias("ends")).join(lines, "place"))
     earlier = lines.select(F.col("place").alias("earliest"), F.col("line").alias("earlier_line"))
     compared = lookup(pairs, earlier, ["earliest"], "inner", "place")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+    return compared.where(_within("line", "earlier_line", max_edits)).select("place")
+
 
+def _variants(blocks: DataFrame, max_edits: int) -> DataFrame:
+    """``(place, hash, ends)`` of each variant whose marks lie in one of the blocks.
 
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """A row for each variant whose marks are among ``spots``, with the ``hash`` of its parts."""
-    rows = lines.withColumns({"hash": F.lit(0), "done": F.lit(0)})
-    done, spot = F.col("done"), F.col("spot")
+    Its hash continues that of the line around the block. ``ends`` tells how many characters stand
+    before its first mark and after its last.
+    """
+    start, done, spot = F.col("start"), F.col("done"), F.col("spot")
+    width = F.col("stop") - start
+    rows = blocks.withColumn("block", _once(F.substr("line", start + 1, width)))
+    rows = rows.withColumns({"done": F.lit(0), "head": F.col("stop")})
     for _ in range(max_edits):
-        rows = rows.withColumn("spot", F.explode("spots")).where(spot >= done)
-        rows = rows.withColumn("hash", F.xxhash64("hash", F.substr("line", done + 1, spot - done)))
-        rows = rows.withColumn("done", F.explode(F.array(spot, spot + 1))).where("done <= size")
-    return rows.withColumn("hash", F.xxhash64("hash", F.substr("line", done + 1)))
+        rows = rows.withColumn("spot", F.explode(F.sequence(done, width)))
+        hashed = F.xxhash64("hash", F.substr("block", done + 1, spot - done))
+        rows = rows.withColumns({"hash": hashed, "head": F.least("head", start + spot)})
+        rows = rows.withColumn("done", F.explode(F.array(spot, spot + 1))).where(done <= width)
+    return rows.select(
+        "place",
+        F.xxhash64("hash", F.substr("block", done + 1)).alias("hash"),
+        F.struct("head", (F.col("size") - start - done).alias("tail")).alias("ends"),
+    )
+
+
+def _once(value: Column) -> Column:
+    """The value, computed once; generated code would do so for each row that is made later."""
+    return F.explode(F.array(value))
+
+
+def _within(one: str, other: str, max_edits: int) -> Column:
+    """Whether two lines are equal at the ``ends`` and within the bound between them.
+
+    Even with a bound, Spark's edit distance of the whole lines would take quadratic time.
+    """
+    head, tail = F.col("ends.head"), F.col("ends.tail")
+    outer = [F.concat(F.left(line, head), F.right(line, tail)) for line in (one, other)]
+    inner = [F.substr(line, head + 1, F.length(line) - head - tail) for line in (one, other)]
+    long_enough = F.length(other) >= head + tail
+    return long_enough & (outer[0] == outer[1]) & (F.levenshtein(*inner, max_edits) >= 0)
 
 
 def _halves(size: Column) -> Column:

@@ -93,6 +93,11 @@ def test_odd_rows(spark):
     assert_clashes_kept(result, *clashes)
 
 
+def test_a_text_of_very_many_lines(spark):
+    docs = documents(spark, [(1, "the same line\n" * 100_000 + "and another")])
+    assert remove_repeated_lines(docs).select("text").first().text == "the same line\nand another"
+
+
 def test_of_two_texts_under_one_id_only_one_keeps_a_line(spark):
     docs = documents(spark, [(1, "shared line\nnorth"), (1, "shared line\nwest")])
     texts = [row.text for row in remove_repeated_lines(docs).collect()]
