@@ -27,8 +27,8 @@ from caseledger.llm.vocabularies import read_vocabulary
 from caseledger.operators.skew import sums_before
 from caseledger.sources.scratch import materialize
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 12 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 5 << 20
 _ID_BYTES = 4
 
 
