@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -79,30 +78,69 @@ class _Bits:
         return _Bits(*(array[..., chosen, :] for array in vars(self).values()))
 
 
-class MixingModel:
-    """Counts of events, with the weights and the probability map that combine them."""
+class ContextCounts:
+    """Which bytes followed some contexts, from rows of ``context`` and ``followers``.
 
-    def __init__(self, events: np.ndarray, counts: np.ndarray, lowest_count: int):
+    A follower is its count times 256 plus the byte. A context without a row was never seen.
+    """
+
+    def __init__(self, rows: pa.Table):
+        lists = rows["followers"].combine_chunks()
+        followers = lists.flatten().to_numpy()
+        contexts = np.repeat(rows["context"].to_numpy(), lists.value_lengths().to_numpy())
+        events = (contexts << 8 | followers & 0xFF).view(np.uint64)
         order = np.argsort(events)
-        self.events = events[order]
-        self.counts_below = np.append(0, np.cumsum(counts[order]))
-        self.lowest_count = lowest_count
+        self._events = events[order]
+        self._totals = np.append(0, np.cumsum(followers[order] >> 8))
+
+    def opinions(self, events: np.ndarray, unseen: bool) -> tuple[np.ndarray, np.ndarray]:
+        """For each bit of the events, its log-odds and a level of trust, 0 if nothing is known.
+
+        The level tells roughly how many bits were seen there, and whether they all agreed.
+        """
+        distinct, codes = np.unique(events, return_inverse=True)
+        zeros, ones = self._bit_counts(distinct, unseen).transpose(0, 2, 1)
+        size = np.minimum(np.frexp(zeros + ones)[1] // 2, _TRUST_LEVELS // 2 - 1)
+        trust = (_TRUST_LEVELS + 2 * size + (zeros * ones == 0)) * (zeros + ones > 0)
+        return np.log((ones + 0.4) / (zeros + 0.4))[codes], trust.astype(np.uint8)[codes]
+
+    def _bit_counts(self, events: np.ndarray, unseen: bool) -> np.ndarray:
+        """How many zeros and ones followed the context and the earlier bits of the event's byte.
+
+        Sorted events that agree up to a bit lie together, so each count is a difference of two
+        running totals. With ``unseen``, they are as if this one occurrence had not been counted;
+        the mixer would otherwise learn to trust contexts that know nothing but the answer.
+        """
+        counts = np.empty((2, 8, len(events)), np.int64)
+        taken = np.empty((8, len(events)), bool)
+        low = self._totals[self._events.searchsorted(events >> 8 << 8)]
+        high = self._totals[self._events.searchsorted(events | 0xFF, "right")]
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle = self._totals[self._events.searchsorted((events >> shift | 1) << shift)]
+            counts[0, bit], counts[1, bit] = middle - low, high - middle
+            taken[bit] = events >> shift & 1
+            low, high = np.where(taken[bit], middle, low), np.where(taken[bit], high, middle)
+        if unseen:
+            counts -= np.stack([~taken, taken])
+        return counts.astype(np.float32)
+
+
+class Mixer:
+    """The weights and the probability map that combine the predictors; some 30 kB in all."""
+
+    def __init__(self):
         self.weights = np.full((PREDICTORS, _GATES), 1 / PREDICTORS, np.float32)
         # For each start of a byte, what to add to mixed log-odds that lie at a knot.
         self.corrections = np.zeros(256 * _MAP_KNOTS, np.float32)
 
-    def __getstate__(self) -> dict:
-        """The large tables that ``cost`` derives are cheaper to make again than to send."""
-        return {name: value for name, value in vars(self).items() if name != "_at_hand"}
-
-    def learn(self, fragments: pa.Array) -> None:
-        """One online pass of gradient steps, whose sizes adapt as in AdaGrad."""
+    def learn(self, fragments: pa.Array, counts: ContextCounts) -> None:
+        """One online pass over counted fragments, in steps whose sizes adapt as in AdaGrad."""
         sample = _Fragments(fragments)
         order = np.argsort(scramble(np.arange(len(sample.places))))
         weight_energy, map_energy = np.ones_like(self.weights), np.ones_like(self.corrections)
         for start in range(0, len(order), _BYTES_AT_ONCE):
             chosen = order[start : start + _BYTES_AT_ONCE]
-            block = self._observe(sample.events(chosen), unseen=True)
+            block = _observe(counts, sample.events(chosen), unseen=True)
             for step in range(0, len(chosen), _BYTES_PER_STEP):
                 bits = block[step : step + _BYTES_PER_STEP]
                 mixed, knots, beyond, refined = self._predict(bits)
@@ -113,14 +151,14 @@ class MixingModel:
                 shares = np.stack([error * (1 - beyond), error * beyond])
                 _ascend(self.corrections, map_energy, np.stack([knots, knots + 1]), shares)
 
-    def cost(self, fragments: pa.Array) -> np.ndarray:
+    def cost(self, fragments: pa.Array, counts: ContextCounts) -> np.ndarray:
         """The bits that each fragment's predicted bytes take."""
         spelled = _Fragments(fragments)
         examples, codes = spelled.distinct()
         nats = np.empty(len(examples))
         for start in range(0, len(examples), _BYTES_AT_ONCE):
             chosen = slice(start, start + _BYTES_AT_ONCE)
-            bits = self._observe(spelled.events(examples[chosen]), unseen=False)
+            bits = _observe(counts, spelled.events(examples[chosen]), unseen=False)
             against = self._predict(bits)[-1] * (1 - 2 * bits.values)
             nats[chosen] = np.log1p(np.exp(against)).sum(axis=1, dtype=float)
         return np.bincount(spelled.owner, nats[codes], len(fragments)) / math.log(2)
@@ -135,74 +173,6 @@ class MixingModel:
         correction = self.corrections[knots] * (1 - beyond) + self.corrections[knots + 1] * beyond
         return mixed, knots, beyond, mixed + correction
 
-    def _observe(self, events: list[np.ndarray], unseen: bool) -> _Bits:
-        inputs, gates = [], 0
-        for rank, own in enumerate(events):
-            log_odds, trust = self._opinions(own, unseen) if unseen else self._looked_up(own)
-            inputs.append(log_odds)
-            gates = np.maximum(gates, (trust + rank * _TRUST_LEVELS) * (trust > 0))
-        so_far = ((events[0] & 0xFF).astype(np.intp) | 0x100)[:, None] >> np.arange(7, -1, -1)
-        values = (so_far & 1).astype(np.float32)
-        return _Bits(np.stack(inputs), gates.astype(np.intp), so_far >> 1, values)
-
-    def _opinions(self, events: np.ndarray, unseen: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """For each bit of the events, its log-odds and a level of trust, 0 if nothing is known.
-
-        The level tells roughly how many bits were seen there, and whether they all agreed.
-        """
-        distinct, codes = np.unique(events, return_inverse=True)
-        zeros, ones = self._bit_counts(distinct, unseen).transpose(0, 2, 1)
-        size = np.minimum(np.frexp(zeros + ones)[1] // 2, _TRUST_LEVELS // 2 - 1)
-        trust = (_TRUST_LEVELS + 2 * size + (zeros * ones == 0)) * (zeros + ones > 0)
-        return np.log((ones + 0.4) / (zeros + 0.4))[codes], trust.astype(np.uint8)[codes]
-
-    def _looked_up(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``_opinions``, worked out only where the event is not at hand but its context may be."""
-        stored, log_odds, trust, places, contexts = self._at_hand
-        place = places.take(_slot(scramble(events), places))
-        place *= stored.take(place) == events
-        log_odds, trust = log_odds.take(place, axis=0), trust.take(place, axis=0)
-        rest = np.flatnonzero(place == 0)
-        rest = rest[contexts.take(_slot(events[rest], contexts))]
-        log_odds[rest], trust[rest] = self._opinions(events[rest])
-        return log_odds, trust
-
-    @cached_property
-    def _at_hand(self) -> tuple[np.ndarray, ...]:
-        """The events and opinions from row 1, their rows by slot, and their contexts' slots."""
-        stored = np.append(np.uint64(0), self.events)
-        log_odds, trust = (np.zeros((len(stored), 8), kind) for kind in (np.float32, np.uint8))
-        for start in range(1, len(stored), _BYTES_AT_ONCE):
-            rows = slice(start, start + _BYTES_AT_ONCE)
-            log_odds[rows], trust[rows] = self._opinions(stored[rows])
-        places = np.zeros(4 << len(stored).bit_length(), np.int32)
-        rare_first = np.argsort(np.diff(self.counts_below))
-        places[_slot(scramble(self.events[rare_first]), places)] = rare_first + 1
-        contexts = np.zeros(2 * len(places), bool)
-        contexts[_slot(self.events, contexts)] = True
-        return stored, log_odds, trust, places, contexts
-
-    def _bit_counts(self, events: np.ndarray, unseen: bool) -> np.ndarray:
-        """How many zeros and ones followed the context and the earlier bits of the event's byte.
-
-        Sorted events that agree up to a bit lie together, so each count is a difference of two
-        running totals. With ``unseen``, they are as if this one occurrence had not been counted;
-        the mixer would otherwise learn to trust contexts that know nothing but the answer.
-        """
-        counts = np.empty((2, 8, len(events)), np.int64)
-        taken = np.empty((8, len(events)), bool)
-        low = self.counts_below[self.events.searchsorted(events >> 8 << 8)]
-        high = self.counts_below[self.events.searchsorted(events | 0xFF, "right")]
-        for bit, shift in enumerate(range(7, -1, -1)):
-            middle = self.counts_below[self.events.searchsorted((events >> shift | 1) << shift)]
-            counts[0, bit], counts[1, bit] = middle - low, high - middle
-            taken[bit] = events >> shift & 1
-            low, high = np.where(taken[bit], middle, low), np.where(taken[bit], high, middle)
-        if unseen:
-            own = np.where(high - low > self.lowest_count, 1, high - low)
-            counts -= np.stack([~taken, taken]) * own
-        return counts.astype(np.float32)
-
 
 def count_events(fragments: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events of fragments that occur ``counts`` times, and how often each occurs."""
@@ -213,9 +183,22 @@ def count_events(fragments: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.
     return events.view(np.int64), np.bincount(codes, np.tile(weights, PREDICTORS)).astype(np.int64)
 
 
-def _slot(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The place that the highest bits name in a table whose length is a power of two."""
-    return (hashes >> 65 - len(table).bit_length()).view(np.int64)
+def contexts_of(fragments: pa.Array) -> np.ndarray:
+    """The distinct contexts whose counts it takes to predict the fragments."""
+    spelled = _Fragments(fragments)
+    events = np.concatenate(spelled.events(spelled.distinct()[0]))
+    return pa.array(events.view(np.int64) >> 8).unique().to_numpy()
+
+
+def _observe(counts: ContextCounts, events: list[np.ndarray], unseen: bool) -> _Bits:
+    inputs, gates = [], 0
+    for rank, own in enumerate(events):
+        log_odds, trust = counts.opinions(own, unseen)
+        inputs.append(log_odds)
+        gates = np.maximum(gates, (trust + rank * _TRUST_LEVELS) * (trust > 0))
+    so_far = ((events[0] & 0xFF).astype(np.intp) | 0x100)[:, None] >> np.arange(7, -1, -1)
+    values = (so_far & 1).astype(np.float32)
+    return _Bits(np.stack(inputs), gates.astype(np.intp), so_far >> 1, values)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

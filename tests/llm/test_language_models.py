@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from caseledger.llm import queries
-from caseledger.llm.context_mixing import MixingModel
+from caseledger.llm import lm_scoring, queries
+from caseledger.llm.context_mixing import ContextCounts, Mixer
 from caseledger.llm.lm_scoring import score_texts, train_text_model
 from tests.llm.support import ODD_ROWS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support import assert_same_rows, in_fixed_order, rows_of
@@ -65,9 +65,9 @@ def model(spark):
 
 def test_scores_depend_neither_on_what_is_broadcast_nor_on_other_rows(spread_out, model):
     rows, scores = TRAINING[:20] + ODD_ROWS, []
-    for common_words, order in ((0, rows), (30, rows[::-1]), (10_000, rows)):
+    for common, order in ((0, rows), (30, rows[::-1]), (10_000, rows)):
         docs = with_clashes(documents(spread_out, order), "bits", "count", "n_known", "score")
-        scored = score_texts(docs, model, common_words=common_words)
+        scored = score_texts(docs, model, common_fragments=common)
         found = scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
         assert_same_rows(rows_of(found), unigram_scores(rows, TRAINING))
         scores.append(rows_of(scored.select("doc_id", "score")))
@@ -76,7 +76,9 @@ def test_scores_depend_neither_on_what_is_broadcast_nor_on_other_rows(spread_out
     assert_clashes_kept(scored, "bits", "count")
 
 
-def test_mixing_equals_predicting_bit_by_bit(spark, model):
+@pytest.mark.parametrize("block_bytes", [20, 1 << 18])
+def test_mixing_equals_predicting_bit_by_bit(spark, model, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_scoring, "_FRAGMENT_BYTES", block_bytes)
     counts = Counter(
         (context, so_far, bit)
         for _, text in TRAINING
@@ -92,20 +94,21 @@ def test_mixing_equals_predicting_bit_by_bit(spark, model):
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
+    counts = ContextCounts(model.contexts.toArrow())
     for context in (b" re", b"   ", b"\xff\0q"):
-        costs = model.mixer.cost(pa.array([context + bytes([byte]) for byte in range(256)]))
+        costs = model.mixer.cost(pa.array([context + bytes([byte]) for byte in range(256)]), counts)
         assert np.sum(2**-costs) == pytest.approx(1, abs=1e-4)
 
 
 def test_learned_weights_beat_equal_ones_on_unseen_text(model):
-    mixer, words = model.mixer, pa.array([b" %s " % token for token in tokens(prose(500, 2000))])
-    equal = MixingModel(mixer.events, np.diff(mixer.counts_below), mixer.lowest_count)
-    assert mixer.cost(words).sum() < 0.95 * equal.cost(words).sum()
+    counts = ContextCounts(model.contexts.toArrow())
+    words = pa.array([b" %s " % token for token in tokens(prose(500, 2000))])
+    assert model.mixer.cost(words, counts).sum() < 0.95 * Mixer().cost(words, counts).sum()
 
 
-def test_the_model_keeps_to_its_bound(spark):
-    bounded = train_text_model(documents(spark, TRAINING), max_events=500)
-    assert 100 < len(bounded.mixer.events) <= 500
+def test_the_model_has_every_context_of_the_training_text(model):
+    bits = (bit for _, text in TRAINING for bit in bits_in_context(text))
+    assert model.contexts.count() == len({context for own, _, _ in bits for context in own})
 
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):
