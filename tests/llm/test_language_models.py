@@ -12,7 +12,9 @@ from caseledger.llm.lm_scoring import score_texts, train_text_model
 from tests.llm.support import ODD_ROWS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support import assert_same_rows, in_fixed_order, rows_of
 
-TRAINING = [(at, prose(at, 80) + " The remarkable end") for at in range(60)] + ODD_ROWS[:-1]
+# Its last word is frequent, but too long to be broadcast.
+ENDING = " The remarkable end " + "z" * 70
+TRAINING = [(at, prose(at, 80) + ENDING) for at in range(60)] + ODD_ROWS[:-1]
 
 
 def tokens(text):
