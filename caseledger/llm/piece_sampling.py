@@ -27,6 +27,8 @@ from caseledger.llm.vocabularies import read_vocabulary
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 _SLICE_BYTES = 1 << 19
 _NONE = -1
+# With no more stretches left than this, a step for all of them costs more than it saves.
+_FEW_STRETCHES = 16
 
 
 def sample_pieces(
@@ -130,22 +132,31 @@ class Pieces:
         distinct, distinct_bounds = flat_bytes(stretches.dictionary)
         first_edge, ids, sizes, thresholds = self._filter_forward(distinct, distinct_bounds, alpha)
 
-        place, before = cuts[1:] - 1, cuts[:-1] - 1
-        to_node = distinct_bounds[1:][stretches.indices.to_numpy()] - cuts[1:]
-        to_counter = np.repeat(seeds - bounds[:-1], np.diff(cuts.searchsorted(bounds)))
-        while len(place):
+        def drawn_edges(place, to_node, to_counter) -> np.ndarray:
             draws = (scramble(place + to_counter) >> 11) * 2.0**-53
             edge = first_edge[place + to_node]
             onward = np.flatnonzero(draws >= thresholds[edge])
             while len(onward):
                 edge[onward] += 1
                 onward = onward[draws[onward] >= thresholds[edge[onward]]]
+            return edge
+
+        place, before = cuts[1:] - 1, cuts[:-1] - 1
+        to_node = distinct_bounds[1:][stretches.indices.to_numpy()] - cuts[1:]
+        to_counter = np.repeat(seeds - bounds[:-1], np.diff(cuts.searchsorted(bounds)))
+        while len(place) > _FEW_STRETCHES:
+            edge = drawn_edges(place, to_node, to_counter)
             chosen[place] = ids[edge]
             place -= sizes[edge]
             going = np.flatnonzero(place > before)
             place, before, to_node, to_counter = (
                 values[going] for values in (place, before, to_node, to_counter)
             )
+        # A draw depends only on its byte, so the rest are made for all bytes and then followed.
+        for first, last, *shifts in zip(before + 1, place, to_node, to_counter):
+            edge = drawn_edges(np.arange(first, last + 1), *shifts)
+            path = _walk_back(sizes[edge].tolist())
+            chosen[first + path] = ids[edge[path]]
 
     def _filter_forward(self, data: np.ndarray, bounds: np.ndarray, alpha: float):
         """The forward pass over some stretches.
@@ -236,6 +247,14 @@ class Pieces:
         return children, piece_at
 
 
+def _walk_back(steps: list[int]) -> np.ndarray:
+    """The places visited from the last one, going back by the step that each place holds."""
+    path = [len(steps) - 1]
+    while (place := path[-1] - steps[path[-1]]) >= 0:
+        path.append(place)
+    return np.array(path)
+
+
 @lru_cache(maxsize=1)
 def _pieces(definition: bytes) -> Pieces:
     return Pieces(definition)

@@ -56,6 +56,12 @@ def test_any_text_decodes_to_itself(pieces, texts, seed):
     assert pieces.decode(ids) == [text if text is None else text.encode() for text in texts]
 
 
+def test_a_long_run_is_drawn_alike_alone_and_among_many(pieces):
+    text = "a" * 3000 + " remarkable"
+    alone, among_many = (pieces.sample(pa.array([text] * n), np.full(n, 5), 0.2) for n in (1, 40))
+    assert among_many.to_pylist() == alone.to_pylist() * 40
+
+
 def test_sentencepiece_itself_decodes_the_ids(pieces, definition):
     texts = [prose(1, 200), " Größe:\t12 📋  漢字\n"]
     ids = pieces.sample(pa.array(texts), np.arange(2), 0.2).to_pylist()
