@@ -5,14 +5,15 @@ predictors say how often the next bit was a one after the last 1, 2, 3 and 5 byt
 whole fragment so far. A gate picks one set of weights by how much the longest known context has
 seen, the weighted log-odds are added, and an adaptive probability map refines the result.
 
-Weights and map are learned online, each step predicting its bits before it learns from them. They
-then stay fixed, so a score does not depend on what was scored before, and held-out text teaches
-nothing.
+Weights and map are learned online, each step predicting its bits before it learns from them.
+Mixers that have learned from different text can be averaged. They then stay fixed, so a score does
+not depend on what was scored before, and held-out text teaches nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +28,15 @@ PREDICTORS = len(ORDERS) + 1
 
 _TRUST_LEVELS = 16
 _GATES = (PREDICTORS + 1) * _TRUST_LEVELS
+_ROWS = np.arange(PREDICTORS)[:, None, None] * _GATES
 _MAX_LOG_ODDS = 12
 _MAP_KNOTS = 2 * _MAX_LOG_ODDS + 2
 _BYTES_PER_STEP = 128
 _BYTES_AT_ONCE = 128 * _BYTES_PER_STEP
+# A frequent byte is learned in portions, each at most one in so many of all occurrences.
+_PORTIONS = 1 << 15
+# So many distinct bytes are held at once to be learned in a shuffled order.
+_BYTES_SHUFFLED = 4 * _BYTES_AT_ONCE
 
 
 class _Fragments:
@@ -74,8 +80,8 @@ class _Bits:
     earlier_bits: np.ndarray
     values: np.ndarray
 
-    def __getitem__(self, chosen: slice) -> _Bits:
-        return _Bits(*(array[..., chosen, :] for array in vars(self).values()))
+    def __getitem__(self, chosen: np.ndarray) -> _Bits:
+        return _Bits(*(array.take(chosen, axis=-2) for array in vars(self).values()))
 
 
 class ContextCounts:
@@ -133,23 +139,43 @@ class Mixer:
         # For each start of a byte, what to add to mixed log-odds that lie at a knot.
         self.corrections = np.zeros(256 * _MAP_KNOTS, np.float32)
 
-    def learn(self, fragments: pa.Array, counts: ContextCounts) -> None:
-        """One online pass over counted fragments, in steps whose sizes adapt as in AdaGrad."""
-        sample = _Fragments(fragments)
-        order = np.argsort(scramble(np.arange(len(sample.places))))
+    @property
+    def parameters(self) -> np.ndarray:
+        """The weights and then the map, end to end."""
+        return np.append(self.weights, self.corrections)
+
+    @parameters.setter
+    def parameters(self, values: np.ndarray) -> None:
+        self.weights.flat, self.corrections[:] = np.split(values, [self.weights.size])
+
+    def learn(self, fragments: pa.Array, times: np.ndarray, counts: ContextCounts) -> np.ndarray:
+        """One online pass over every byte of counted fragments that occur so many ``times``.
+
+        Step sizes adapt as in AdaGrad. Returns from how many bits each of ``parameters`` learned.
+        """
+        spelled = _Fragments(fragments)
+        examples, codes = spelled.distinct()
+        occurrences = np.bincount(codes, times[spelled.owner])
+        portions = np.ceil(occurrences / max(occurrences.sum() / _PORTIONS, 1)).astype(np.intp)
+        usual = occurrences.sum() / max(portions.sum(), 1)
+        sizes = (occurrences / portions / usual).astype(np.float32)
+
         weight_energy, map_energy = np.ones_like(self.weights), np.ones_like(self.corrections)
-        for start in range(0, len(order), _BYTES_AT_ONCE):
-            chosen = order[start : start + _BYTES_AT_ONCE]
-            block = _observe(counts, sample.events(chosen), unseen=True)
-            for step in range(0, len(chosen), _BYTES_PER_STEP):
-                bits = block[step : step + _BYTES_PER_STEP]
+        gate_uses, map_uses = np.zeros(_GATES), np.zeros(len(self.corrections))
+        for own, turns in _shuffled(portions):
+            observed = _observe(counts, spelled.events(examples[own]), unseen=True)
+            for start in range(0, len(turns), _BYTES_PER_STEP):
+                step = turns[start : start + _BYTES_PER_STEP]
+                bits, size = observed[step], sizes[own][step, None].repeat(8, axis=1)
                 mixed, knots, beyond, refined = self._predict(bits)
-                error = bits.values - _squash(mixed)
-                for weights, energy, inputs in zip(self.weights, weight_energy, bits.inputs):
-                    _ascend(weights, energy, bits.gates, error * inputs)
+                error = (bits.values - _squash(mixed)) * size
+                _ascend(self.weights, weight_energy, bits.gates + _ROWS, error * bits.inputs)
                 error = bits.values - _squash(refined)
-                shares = np.stack([error * (1 - beyond), error * beyond])
-                _ascend(self.corrections, map_energy, np.stack([knots, knots + 1]), shares)
+                around, shares = np.array([knots, knots + 1]), np.array([1 - beyond, beyond]) * size
+                _ascend(self.corrections, map_energy, around, error * shares)
+                gate_uses += np.bincount(bits.gates.ravel(), size.ravel(), _GATES)
+                map_uses += np.bincount(around.ravel(), shares.ravel(), len(map_uses))
+        return np.append(np.tile(gate_uses, PREDICTORS), map_uses) * usual
 
     def cost(self, fragments: pa.Array, counts: ContextCounts) -> np.ndarray:
         """The bits that each fragment's predicted bytes take."""
@@ -190,6 +216,15 @@ def contexts_of(fragments: pa.Array) -> np.ndarray:
     return pa.array(events.view(np.int64) >> 8).unique().to_numpy()
 
 
+def _shuffled(portions: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Even parts of all bytes, each with an order in which a byte comes once for each portion."""
+    parts = math.ceil(len(portions) / _BYTES_SHUFFLED)
+    for part in range(parts):
+        own = slice(part, None, parts)
+        turns = np.repeat(np.arange(len(portions[own])), portions[own])
+        yield own, turns[np.argsort(scramble(np.arange(len(turns))))]
+
+
 def _observe(counts: ContextCounts, events: list[np.ndarray], unseen: bool) -> _Bits:
     inputs, gates = [], 0
     for rank, own in enumerate(events):
@@ -206,6 +241,7 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _ascend(values: np.ndarray, energy: np.ndarray, places: np.ndarray, pulls: np.ndarray) -> None:
-    gradient = np.bincount(places.ravel(), pulls.ravel(), len(values))
+    gradient = np.bincount(places.ravel(), pulls.ravel(), values.size)
+    gradient = gradient.astype(np.float32).reshape(values.shape)
     energy += gradient**2
     values += 0.1 * gradient / np.sqrt(energy)

@@ -9,12 +9,13 @@ token, and a *word*, the token between spaces, for its rest. Fragments repeat a
 counted first, and the costly work on bits is done once for each distinct one.
 
 No count is pruned. The counts stay in tables that grow with the corpus, and each block of fragments
-is joined to just those of its own contexts.
+is joined to just those of its own contexts, both to learn the mixer and to score.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,6 @@ from xxhash import xxh64_intdigest
 from caseledger.functions.arithmetic import or_zero, total
 from caseledger.llm.batches import map_slices, text_or_empty, unused_name, with_computed
 from caseledger.llm.context_mixing import LEAD, ContextCounts, Mixer, contexts_of, count_events
-from caseledger.llm.hashing import hashed_fraction
 from caseledger.operators.skew import lookup, shuffle_partitions
 from caseledger.sources.scratch import materialize, short_lived_shuffles
 
@@ -35,7 +35,7 @@ from caseledger.sources.scratch import materialize, short_lived_shuffles
 _SLICE_BYTES = 4 << 20
 # A byte of fragments takes over a hundred while its events are worked on.
 _FRAGMENT_BYTES = 1 << 18
-# Keeps the mixer's sample and the broadcast bounded in bytes, even where huge words are frequent.
+# Keeps the broadcast bounded in bytes, even where huge words are frequent.
 _SHORT_BYTES = 64
 
 
@@ -48,27 +48,18 @@ class TextModel:
     contexts: DataFrame
 
 
-def train_text_model(
-    docs: DataFrame, *, text: str = "text", mixer_fragments: int = 100_000
-) -> TextModel:
+def train_text_model(docs: DataFrame, *, text: str = "text") -> TextModel:
     """Count every word and every byte in its contexts in all ``docs``, then learn how to mix.
 
-    The mixer, a classifier of bits, learns from about ``mixer_fragments`` fragments drawn evenly
-    from all the text, each up to its 64th byte. A null text is empty, repeated rows count again,
-    and without rows every byte costs 8 bits.
+    The mixer, a classifier of bits, learns from every byte too, weighted by how often it occurs.
+    A null text is empty, repeated rows count again, and without rows every byte costs 8 bits.
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark):
         texts, ddl = docs.select(text_or_empty(text)), "fragment binary, word boolean, count bigint"
         fragments = materialize(_added_up(map_slices(texts, _count_fragments, ddl, _SLICE_BYTES)))
         contexts = materialize(_count_contexts(fragments.drop("word")))
-
-    mixer, sample = Mixer(), _draw(fragments, mixer_fragments)
-    if len(sample):
-        wanted = spark.createDataFrame(pa.table({"context": contexts_of(sample)}))
-        seen = contexts.join(F.broadcast(wanted), "context", "left_semi")
-        mixer.learn(sample, ContextCounts(seen.toArrow()))
-    return TextModel(mixer, fragments, contexts)
+        return TextModel(_learn_mixer(fragments, contexts), fragments, contexts)
 
 
 def score_texts(
@@ -143,14 +134,40 @@ def _count_contexts(fragments: DataFrame) -> DataFrame:
     return events.groupBy("context").agg(followers.alias("followers"))
 
 
-def _draw(fragments: DataFrame, size: int) -> pa.Array:
-    """The beginnings of about ``size`` fragments, each as often as its share of the text asks."""
-    share = size / max(size, fragments.agg(total("count")).first()[0], 1)
-    copies = F.floor(F.col("count") * share + hashed_fraction("fragment")).alias("copies")
-    drawn = fragments.select(F.substring("fragment", 1, _SHORT_BYTES).alias("head"), copies)
-    drawn = drawn.where("copies > 0").toArrow().sort_by("head")
-    rows = np.repeat(np.arange(len(drawn)), drawn["copies"].to_numpy())
-    return drawn["head"].combine_chunks().take(rows)
+def _learn_mixer(fragments: DataFrame, contexts: DataFrame) -> Mixer:
+    """Let a mixer learn from each block, and average each parameter by the bits it learned from."""
+    blocks = _learning_blocks(fragments.select("fragment", "count"))
+    learned = _per_block(blocks, contexts, _learn_block, "place bigint, value float, bits double")
+    mean = F.sum(F.col("value") * F.col("bits")) / F.sum("bits")
+    means = learned.groupBy("place").agg(mean.alias("value")).toArrow()
+    mixer = Mixer()
+    parameters = mixer.parameters
+    parameters[means["place"].to_numpy()] = means["value"].to_numpy()
+    mixer.parameters = parameters
+    return mixer
+
+
+def _learning_blocks(fragments: DataFrame) -> DataFrame:
+    """Add a ``block`` that depends on the text alone, so that every cluster learns the same mixer.
+
+    Fragments with the same lead share most contexts, and stay together unless they are too many.
+    """
+    size, piece = F.length("fragment"), _FRAGMENT_BYTES / 4
+    blocks = fragments.agg(total(size)).first()[0] // _FRAGMENT_BYTES + 1
+    led = fragments.withColumn("lead", F.xxhash64(F.substring("fragment", 1, LEAD)))
+    crowded = led.groupBy("lead").agg(F.ceil(F.sum(size) / piece).alias("ways")).where("ways > 1")
+    led = lookup(led, materialize(crowded), ["lead"], "left", "fragment")
+    way = F.pmod(F.xxhash64("fragment"), F.coalesce("ways", F.lit(1)))
+    block = F.pmod(F.xxhash64("lead", way), F.lit(blocks))
+    return led.select("fragment", "count", block.alias("block"))
+
+
+def _learn_block(block: pa.Table, seen: pa.Table) -> pa.Table:
+    block, mixer = block.sort_by("fragment"), Mixer()
+    fragments, times = block["fragment"].combine_chunks(), block["count"].to_numpy()
+    bits = mixer.learn(fragments, times, ContextCounts(seen))
+    used = np.flatnonzero(bits)
+    return pa.table({"place": used, "value": mixer.parameters[used], "bits": bits[used]})
 
 
 def _sum_rare_fragments(uses: DataFrame, counts: DataFrame, model: TextModel) -> DataFrame:
@@ -177,10 +194,17 @@ def _with_bits(fragments: DataFrame, model: TextModel) -> DataFrame:
     ddl = "fragment binary, count bigint"
     alike = _alike_together(fragments)
     blocks = materialize(map_slices(alike, _as_block, f"{ddl}, block bigint", _FRAGMENT_BYTES))
+    return materialize(_per_block(blocks, model.contexts, cost, f"{ddl}, bits double"))
+
+
+def _per_block(
+    blocks: DataFrame, contexts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], ddl: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each block of fragments and the counts of its contexts."""
     wanted = blocks.groupBy("block").applyInArrow(_wanted_contexts, "block bigint, context bigint")
-    seen = wanted.join(model.contexts, "context")
+    seen = wanted.join(contexts, "context")
     both = blocks.groupBy("block").cogroup(seen.groupBy("block"))
-    return materialize(both.applyInArrow(cost, f"{ddl}, bits double"))
+    return both.applyInArrow(work, ddl)
 
 
 def _alike_together(fragments: DataFrame) -> DataFrame:

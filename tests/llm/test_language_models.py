@@ -108,6 +108,36 @@ def test_learned_weights_beat_equal_ones_on_unseen_text(model):
     assert model.mixer.cost(words, counts).sum() < 0.95 * Mixer().cost(words, counts).sum()
 
 
+def test_the_mixer_learns_from_the_far_end_of_a_long_word(spark):
+    mixer = train_text_model(documents(spark, [(1, "z" * 70 + "é")])).mixer
+    after_a_high_bit = mixer.corrections.reshape(256, -1)[0b11]
+    assert after_a_high_bit.any()
+
+
+def test_the_mixer_learns_from_every_rare_word_among_many_common_ones(spark):
+    rare = " ".join(f"ab{chr(code)}" for code in range(33, 2048, 37))
+    rows = [*enumerate(["ab " * 50_000] * 20), (20, rare)]
+    mixer = train_text_model(documents(spark, rows)).mixer
+    taught = np.flatnonzero(mixer.corrections.reshape(256, -1).any(axis=1))
+    assert set(taught) == {so_far for _, so_far, _ in bits_in_context(rare)}
+
+
+def test_every_occurrence_of_a_bit_has_its_weight_in_learning(model):
+    rows, counts = model.fragments.toArrow(), ContextCounts(model.contexts.toArrow())
+    mixer = Mixer()
+    bits = mixer.learn(rows["fragment"].combine_chunks(), rows["count"].to_numpy(), counts)
+    expected = sum(8 * (len(token) + 1) for _, text in TRAINING for token in tokens(text))
+    assert bits[mixer.weights.size :].sum() == pytest.approx(expected)
+
+
+def test_a_mixer_of_many_blocks_does_not_depend_on_partitions(spread_out, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_FRAGMENT_BYTES", 200)
+    docs = documents(spread_out, TRAINING)
+    one, other = (train_text_model(docs.repartition(parts)).mixer for parts in (1, 5))
+    assert one.parameters == pytest.approx(other.parameters, abs=1e-6)
+    assert one.parameters != pytest.approx(Mixer().parameters, abs=1e-2)
+
+
 def test_the_model_has_every_context_of_the_training_text(model):
     bits = (bit for _, text in TRAINING for bit in bits_in_context(text))
     assert model.contexts.count() == len({context for own, _, _ in bits for context in own})
