@@ -17,6 +17,12 @@ STREAM_KEY_WAYS = 64
 # ``over_group`` splits a group up to this many ways. Slices without rows cost nothing.
 GROUP_SLICES = 4096
 
+# ``aggregate_by`` and ``without_parent`` let a task hold up to about this many keys.
+GROUPS_PER_TASK = 500_000
+
+# Keys are counted in this many bins per shuffle partition, so a hot key shares its bin with few.
+_BINS_PER_PARTITION = 256
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within the session's limit for broadcast joins.
@@ -61,6 +67,40 @@ def flag_known(
     return lookup(rows, known, [key], "left", spread_by).withColumn(flag, F.col(flag).isNotNull())
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """``groupBy(*keys).agg(*values)`` in bounded memory, even if most rows have their own key.
+
+    Spark aggregates before it shuffles, so a task holds every key of its piece of a file, and well
+    packed files have millions. Where keys are that many, the rows are shuffled first, to as many
+    tasks as their number asks for. Only hot keys are still thinned out before the shuffle.
+    """
+    size, groups = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+    if groups <= GROUPS_PER_TASK:
+        return rows.groupBy(*keys).agg(*values)
+    tasks, ways = _tasks_for(rows.sparkSession, size), _ways_to_split(rows, keys)
+    cold = rows if ways is None else rows.where(ways == 1)
+    found = cold.repartition(tasks, *keys).groupBy(*keys).agg(*values)
+    return found if ways is None else found.union(rows.where(ways > 1).groupBy(*keys).agg(*values))
+
+
+def without_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Those ``rows``, few per key, whose ``key`` the ``parent`` lacks.
+
+    The parent is judged by its number of rows, not by its files. Ids pack so well that Spark would
+    broadcast millions of them, at many times their stored size.
+    """
+    if (size := parent.count()) > GROUPS_PER_TASK:
+        tasks = _tasks_for(rows.sparkSession, size)
+        rows = rows.repartition(tasks, key)
+        parent = parent.select(key).repartition(tasks, key).hint("merge")
+    return rows.join(parent, key, "left_anti")
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """Rounded up to a power of two, so that tables of like size join without another shuffle."""
+    return max(shuffle_partitions(spark), 1 << (rows // GROUPS_PER_TASK).bit_length())
+
+
 def over_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -109,10 +149,12 @@ def _ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many slices each key's rows are split; None if no key is hot.
 
     A hot key fills over half a partition, so there are few enough of them to fetch. Its slices are
-    much smaller, since chance puts several into one partition.
+    much smaller, since chance puts several into one partition. Keys are counted by bin, which
+    bounds memory and shuffle however many they are; those in a hot key's bin are split with it.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
+    hashed = F.xxhash64(*[F.col(name).cast("string") for name in keys])
+    key = F.pmod(hashed, F.lit(_BINS_PER_PARTITION * partitions))
     counts = rows.select(key.alias("key")).rollup("key").count()
     sizes = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
     total = sizes.pop(None, 0)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import or_zero
 from caseledger.functions.parsing import parse_integer
-from caseledger.operators.skew import over_group
+from caseledger.operators.skew import aggregate_by, over_group, without_parent
 from caseledger.plans.feed import check_lines, is_readable, resolve_reports
+from caseledger.schema import ForeignKey, Table
+from caseledger.session import run_together
 from caseledger.sources.database import open_tables
 from caseledger.sources.scratch import materialize
 
@@ -21,23 +23,20 @@ def audit_stored_references(spark: SparkSession, folder: str) -> DataFrame:
     A sound database gives no rows.
     """
     tables = open_tables(spark, folder)
-    orphans = (
-        tables[table.name]
-        .where(F.isnotnull(link.column))
-        .groupBy(link.column)
-        .agg(F.count("*").alias("row_count"))
-        .join(tables[link.parent], link.column, "left_anti")
-        .select(
+
+    def orphans(table: Table, link: ForeignKey) -> DataFrame:
+        references = tables[table.name].where(F.isnotnull(link.column))
+        values = aggregate_by(references, [link.column], F.count("*").alias("row_count"))
+        return without_parent(values, tables[link.parent], link.column).select(
             F.lit(table.name).alias("table_name"),
             F.lit(link.column).alias("column_name"),
             F.col(link.column).cast("string").alias("missing_value"),
             "row_count",
         )
-        for table in tables.declared.values()
-        if table.name in tables
-        for link in table.foreign_keys
-    )
-    return reduce(DataFrame.unionByName, orphans)
+
+    present = [table for table in tables.declared.values() if table.name in tables]
+    audits = [partial(orphans, table, link) for table in present for link in table.foreign_keys]
+    return reduce(DataFrame.unionByName, run_together(spark, audits))
 
 
 def postcode_file_conflicts(spark: SparkSession, folder: str) -> DataFrame:

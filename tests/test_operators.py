@@ -9,11 +9,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caseledger.operators import skew
 from caseledger.operators.arrival import with_latest_so_far
 from caseledger.operators.calendar import Calendar
 from caseledger.operators.changes import apply_changes, change_set
 from caseledger.operators.series import dense_series
-from caseledger.operators.skew import lookup, over_group, sums_before
+from caseledger.operators.skew import aggregate_by, lookup, over_group, sums_before
 from tests.support import in_fixed_order, physical_plan, rows_of
 
 few_examples = settings(
@@ -119,3 +120,17 @@ def test_a_lookup_without_hot_keys_copies_no_dimension_row(spread_out):
     rows = spread_out.range(8000).selectExpr("id", "id % 100 AS key")
     joined = lookup(rows, spread_out.range(8000).toDF("key"), ["key"], "inner", "id")
     assert "Generate" not in physical_plan(joined)
+
+
+@pytest.mark.parametrize("groups_per_task", [300, 1000])
+def test_many_groups_beside_a_hot_and_a_null_key(spark, monkeypatch, groups_per_task):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", groups_per_task)
+    rows = spark.range(8000).selectExpr("id", "array(id, id, 1, NULL)[id % 4] AS key")
+    values = F.count("*").alias("size"), F.min("id").alias("first")
+    found, plain = aggregate_by(rows, ["key"], *values), rows.groupBy("key").agg(*values)
+    assert rows_of(found) == rows_of(plain)
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= groups_per_task
+
+    others = spark.range(10, 8000).toDF("key").hint("merge")
+    assert rows_of(found.join(others, "key", "anti")) == rows_of(plain.join(others, "key", "anti"))
