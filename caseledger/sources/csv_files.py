@@ -18,6 +18,9 @@ from caseledger.sources.versions import UNIQUE_NAMES, VersionLog, unique_name
 # null and a quoted empty field stays the empty string.
 _NO_FIELD = "\0null\0"
 
+# A file with quoted line breaks is read by one task, so files must not grow with the table.
+_RECORDS_PER_FILE = 500_000
+
 _EXPORTED_FILES = f"{UNIQUE_NAMES}-{'[0-9]' * 6}.csv"
 
 
@@ -50,7 +53,8 @@ def write_csv(
 ) -> None:
     """Write a new folder of files, each with a header. Read by name, they keep the rows' order."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**csv.options, **keep_spaces, extension=extension).csv(folder)
+    files = {"extension": extension, "maxRecordsPerFile": _RECORDS_PER_FILE}
+    rows.write.options(**csv.options, **keep_spaces, **files).csv(folder)
 
 
 def read_csv(

@@ -179,3 +179,10 @@ def test_an_unclosed_quote_fails_with_its_file_and_line(small_splits, tmp_path,
 def test_a_wide_encoding_is_checked_and_read(spark, tmp_path):
     path = write_csv_file(tmp_path / "a.csv", [["a", "b"], ["Süd", "x\ny"]], encoding="utf-16")
     assert rows_of(read_csv(spark, path, CsvFormat(encoding="UTF-16"))) == [("Süd", "x\ny")]
+
+
+def test_one_large_partition_is_written_as_several_files_in_order(spark, tmp_path):
+    export_csv(spark.range(500_002, numPartitions=1), tmp_path)
+    lines = [part.read_text().count("\n") for part in sorted(tmp_path.glob("*.csv"))]
+    assert lines == [1 + 500_000, 1 + 2]
+    assert plainly_read(tmp_path) == [*map(str, range(500_002))]
