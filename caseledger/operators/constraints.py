@@ -7,14 +7,17 @@ check fills the ``reason`` of the rows that fail it, unless an earlier check alr
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.functions.parsing import parse_integer
-from caseledger.operators.skew import flag_known
+from caseledger.operators.skew import flag_known, lookup
 from caseledger.schema import Table
+from caseledger.sources.scratch import materialize
 
 
 class Admission(NamedTuple):
@@ -29,10 +32,11 @@ def reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def conform(offers: DataFrame, table: Table) -> DataFrame:
+def conform(offers: DataFrame, table: Table, terse: bool = False) -> DataFrame:
     """The table's columns with their types, beside ``line_no``, ``offered`` and ``reason``.
 
-    ``offered`` keeps the values as they came, in JSON. Nulls pass outside the key.
+    ``offered`` keeps the values as they came, in JSON. With ``terse``, it is null where the typed
+    values still tell exactly how they came. Nulls pass outside the key.
     """
     typed = {
         name: F.col(name).try_cast(sql_type)
@@ -55,10 +59,19 @@ def conform(offers: DataFrame, table: Table) -> DataFrame:
             for name, limit in table.max_lengths.items()
         ],
     ]
+    offered = F.to_json(F.struct(*table.columns))
+    if terse:
+        unchanged = [
+            typed[name].cast(kind).eqNullSafe(F.col(name))
+            if kind == "string"
+            else F.lit(kind == table.columns[name])
+            for name, kind in _offered_types(offers, table).items()
+        ]
+        offered = F.when(~reduce(and_, unchanged), offered)
     return offers.select(
         "line_no",
         *[value.alias(name) for name, value in typed.items()],
-        F.to_json(F.struct(*table.columns)).alias("offered"),
+        offered.alias("offered"),
         F.coalesce(*faults).alias("reason"),
     )
 
@@ -72,14 +85,16 @@ def check_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame
     return rows
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The row with the lowest ``line_no`` of each key.
+def first_per_key(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
+    """The row with the lowest ``line_no`` of each key, with any ``totals`` over the key's rows.
 
     As an aggregate, this thins out a much repeated key in every task before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*key, "line_no")]
     firsts = [F.min_by(name, "line_no").alias(name) for name in others]
-    return rows.groupBy(*key).agg(F.min("line_no").alias("line_no"), *firsts).select(*rows.columns)
+    more = [value.alias(name) for name, value in totals.items()]
+    found = rows.groupBy(*key).agg(F.min("line_no").alias("line_no"), *firsts, *more)
+    return found.select(*rows.columns, *totals)
 
 
 def admit(
@@ -91,16 +106,40 @@ def admit(
     """Decide which offers enter ``table``: the first valid one of each key not yet ``stored``.
 
     An invalid offer never claims its key. Every offer is either accepted or rejected.
+
+    One pass decides both, into a scratch table with the first offer of each key and reason. Only
+    if some have several are the offers read again, to list those too.
     """
-    checked = check_parents(conform(offers, table), table, parents)
-    valid = checked.where(F.isnull("reason")).select("line_no", *table.columns)
-    winners = first_per_key(valid, table.key)
+    key, alike = list(table.key), [*table.key, "reason"]
+    checked = check_parents(conform(offers, table, terse=True), table, parents)
+    firsts = materialize(first_per_key(checked, alike, _offers=F.count("*")))
+    winners, losers = firsts.where(F.isnull("reason")), firsts.where(F.isnotnull("reason"))
     if stored is not None:
-        winners = winners.join(stored, list(table.key), "left_anti")
-    rejected = checked.join(winners, [*table.key, "line_no"], "left_anti").select(
+        losers = losers.unionByName(winners.join(stored, key, "left_semi"))
+        winners = winners.join(stored, key, "left_anti")
+
+    several = F.col("_offers") > 1
+    losers = losers.where(~several).drop("_offers")
+    if not firsts.where(several).isEmpty():
+        # Inside a struct, null equals null.
+        group = F.struct(*alike).alias("_group")
+        repeated = materialize(firsts.where(several).select(group))
+        rivals = lookup(checked.select("*", group), repeated, ["_group"], "left_semi", "line_no")
+        beaten = rivals.join(winners.where(several), [*key, "line_no"], "left_anti")
+        losers = losers.unionByName(beaten.drop("_group"))
+
+    as_offered = [
+        F.col(name).cast(kind).alias(name) if kind == "string" else name
+        for name, kind in _offered_types(offers, table).items()
+    ]
+    rejected = losers.select(
         F.lit(table.name).alias("table_name"),
         "line_no",
         F.coalesce("reason", F.lit("duplicate_key")).alias("reason"),
-        "offered",
+        F.coalesce("offered", F.to_json(F.struct(*as_offered))).alias("offered"),
     )
     return Admission(winners.select(*table.columns), rejected)
+
+
+def _offered_types(offers: DataFrame, table: Table) -> dict[str, str]:
+    return dict(offers.select(*table.columns).toDF(*table.columns).dtypes)

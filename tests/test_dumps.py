@@ -1,6 +1,10 @@
+import json
+
 from caseledger import Database, open_tables
 from caseledger.jobs import dumps, dumps_sql
-from tests.support import rows_of, write_tables
+from caseledger.operators.constraints import admit
+from caseledger.schema import TABLES
+from tests.support import physical_plan, rows_of, write_tables
 
 
 def test_matches_sql(compare):
@@ -18,3 +22,40 @@ def test_values_survive_exactly_and_a_second_restore_adds_nothing(spark, tmp_pat
         with database.transaction() as changes:
             assert rows_of(dumps.restore_tables(changes, tmp_path / "dump")["kreis"]) == expected
     assert rows_of(database.snapshot()["kreis"]) == districts
+
+
+def admit_cases(spark, lines, stored=None):
+    offers = spark.createDataFrame(lines, "line_no bigint, ref string, anzahl string")
+    return admit(offers, TABLES["fall"], {"meldung": spark.range(1, 6).toDF("ref")}, stored)
+
+
+def test_offers_with_distinct_keys_are_not_shuffled_again_for_either_result(spread_out):
+    accepted, rejected = admit_cases(spread_out, [(1, "1", "5"), (2, "9", "6"), (3, "2", "x")])
+    assert "Exchange" not in physical_plan(accepted) + physical_plan(rejected)
+    assert rows_of(accepted) == [(1, 5)]
+    assert rows_of(rejected) == [
+        ("fall", 2, "unknown_ref", '{"ref":"9","anzahl":"6"}'),
+        ("fall", 3, "non_integer_anzahl", '{"ref":"2","anzahl":"x"}'),
+    ]
+
+
+def test_every_loser_of_a_repeated_or_stored_key_is_logged_as_it_came(spark):
+    offers = [
+        ("1", "x", "non_integer_anzahl"),
+        ("1", "5", None),
+        ("01", "6", "duplicate_key"),
+        ("2", None, "duplicate_key"),
+        ("3", "1", "duplicate_key"),
+        ("3", "+2", "duplicate_key"),
+        ("4", " 7", None),
+        (None, "1", "missing_ref"),
+        (None, "2", "missing_ref"),
+        ("9", "1", "unknown_ref"),
+        ("9", "1", "unknown_ref"),
+    ]
+    lines = [(at, ref, count) for at, (ref, count, _) in enumerate(offers)]
+    accepted, rejected = admit_cases(spark, lines, stored=spark.range(2, 4).toDF("ref"))
+    assert rows_of(accepted) == [(1, 5), (4, 7)]
+    logged = [(at, json.loads(offered), reason) for _, at, reason, offered in rows_of(rejected)]
+    found = [(at, (own.get("ref"), own.get("anzahl"), reason)) for at, own, reason in logged]
+    assert found == [(at, offer) for at, offer in enumerate(offers) if offer[-1]]
