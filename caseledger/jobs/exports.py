@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.arithmetic import totals
 from caseledger.operators.changes import stack
-from caseledger.operators.skew import over_group
+from caseledger.operators.skew import aggregate_by, over_group
 from caseledger.plans.reports import FIRST_WEEK_OF_APRIL, ReportRequest, case_report
 from caseledger.schema import MEASURE_FIELDS
 from caseledger.sources.catalog import run_query
@@ -146,7 +146,7 @@ def store_distinct_lines(changes: Transaction, feed: DataFrame) -> DataFrame:
     """Store as ``distinct_feed_lines`` the first of each set of word-for-word ``copies``."""
     fields = feed.drop("line_no").columns
     firsts = F.min("line_no").alias("line_no"), F.count("*").alias("copies")
-    lines = feed.groupBy(*fields).agg(*firsts).select("line_no", *fields, "copies")
+    lines = aggregate_by(feed, fields, *firsts).select("line_no", *fields, "copies")
     return changes.replace(DISTINCT_LINES, lines)
 
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from caseledger import open_tables
+from caseledger import Database, open_tables
 from caseledger.jobs import exports, exports_sql
+from caseledger.operators import skew
 from caseledger.plans import reports_sql
 from caseledger.plans.report_steps_sql import ALL_RUNNING_CASES
 from caseledger.sources.catalog import NotReadOnly, run_query
@@ -87,3 +88,15 @@ def test_a_failing_query_raises_its_own_error(tables):
         run_query(tables, "SELEKT 1")
     with pytest.raises(AnalysisException, match="no_such_column"):
         run_query(tables, "SELECT no_such_column FROM land")
+
+
+def test_no_task_holds_many_distinct_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 50)
+    singles = [feed_line(at, str(at)) for at in range(300)]
+    copies = [feed_line(at, None, note=[None, ""][at % 2]) for at in range(300, 500)]
+    folder = write_tables(tmp_path, case_feed=[*singles, *copies, feed_line(500, "0")])
+    with Database(spark, folder).transaction() as changes:
+        lines = exports.store_distinct_lines(changes, changes["case_feed"])
+    expected = zip([*singles, *copies[:2]], [2, *[1] * 299, 100, 100], strict=True)
+    assert rows_of(lines) == [(*line, count) for line, count in expected]
+    assert max(size for _, size in lines.groupBy("_metadata.file_path").count().collect()) <= 50
