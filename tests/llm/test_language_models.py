@@ -110,8 +110,8 @@ def test_learned_weights_beat_equal_ones_on_unseen_text(model):
 
 def test_the_mixer_learns_from_the_far_end_of_a_long_word(spark):
     mixer = train_text_model(documents(spark, [(1, "z" * 70 + "é")])).mixer
-    after_a_high_bit = mixer.corrections.reshape(256, -1)[0b11]
-    assert after_a_high_bit.any()
+    after_two_high_bits = mixer.corrections.reshape(256, -1)[0b111]
+    assert after_two_high_bits.any()
 
 
 def test_the_mixer_learns_from_every_rare_word_among_many_common_ones(spark):
